@@ -78,21 +78,6 @@ state AS (
     FROM daily_flows
 )"""
 
-# End-of-day balance of every product on every day from its first movement day
-# to 2026-06-30, the last day of the data; quiet days carry the balance over.
-DENSE_BALANCE_CTE = """
-product_days AS (
-    SELECT product_id, CAST(d AS DATE) AS day
-    FROM (SELECT product_id, MIN(day) AS first_day FROM state GROUP BY 1) f,
-         generate_series(CAST(f.first_day AS TIMESTAMP), TIMESTAMP '2026-06-30', INTERVAL 1 DAY) g(d)
-),
-dense AS (
-    SELECT p.product_id, p.day,
-           CAST(COALESCE(SUM(s.qty_in - s.qty_out) OVER (PARTITION BY p.product_id ORDER BY p.day
-                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS on_hand
-    FROM product_days p LEFT JOIN state s ON s.product_id = p.product_id AND s.day = p.day
-)"""
-
 
 def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",".join(ctes) + "\n" + body
