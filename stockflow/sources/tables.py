@@ -72,3 +72,30 @@ def append_rows(df: DataFrame, path: str) -> str:
     """Append rows to the Parquet table at ``path`` (created if missing)."""
     df.write.mode("append").parquet(path)
     return path
+
+
+class AppendableTable:
+    """A table made of its original files plus the rows jobs appended to it.
+
+    The original files may be read-only; appended rows go to a folder of their
+    own, which Spark's append commit extends atomically per write.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, base_path: str, additions_path: str):
+        self.spark = spark
+        self.name = name
+        self.base_path = base_path
+        self.additions_path = additions_path
+
+    def _has_additions(self) -> bool:
+        from stockflow.sources.snapshots import path_exists
+        return path_exists(self.spark, f"{self.additions_path}/_SUCCESS")
+
+    def current(self) -> DataFrame:
+        base = load_table(self.spark, self.base_path, self.name)
+        if not self._has_additions():
+            return base
+        return base.unionByName(load_table(self.spark, self.additions_path, self.name))
+
+    def append(self, df: DataFrame) -> None:
+        append_rows(conform(df, self.name), self.additions_path)
