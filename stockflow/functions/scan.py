@@ -9,6 +9,13 @@ slices. Each slice is scanned locally by a window partitioned by
 most ``keys + slices`` rows) are scanned across slices and joined back. The
 result equals the plain window over the whole key.
 
+The slice of each row is fixed once: the range partitioner picks its bounds
+from a sample whose rows depend on the order in which shuffle blocks arrive,
+so two evaluations of the same plan may cut different slices. The sliced rows
+are therefore written as a reliable checkpoint in the session's shared
+folder, and the local scans and the per-slice summaries both read that one
+copy (which also survives the loss of an executor).
+
 The order columns must form a total order within each key (add a unique
 tie-breaker), or the result is not deterministic.
 """
@@ -20,6 +27,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.session import shared_dir
+
 _SLICE = "_scan_slice"
 _ROW = "_scan_row"
 
@@ -47,7 +56,9 @@ def ordered_scan(df: DataFrame, partition_cols: Sequence[str],
     keys = [F.col(c) for c in partition_cols]
     part = [*partition_cols, _SLICE]
 
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *keys, *order) \
+        .withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
     w_ord = Window.partitionBy(*part).orderBy(*order)
     w_run = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_all = w_ord.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
