@@ -29,7 +29,9 @@ def daily_flows(movements: DataFrame) -> DataFrame:
 
 
 def _with_balance(flows: DataFrame, opening: str | None = None) -> DataFrame:
-    w = Window.partitionBy("product_id").orderBy("day") \
+    # A movement without a time cannot be placed in the day order; it is
+    # counted after every dated day, so it never shifts a dated balance.
+    w = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.sum(F.col("qty_in") - F.col("qty_out")).over(w)
     if opening is not None:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.plans.common import LEDGER_CTE, Run, Tables, with_ctes
+from stockflow.plans.common import Run, Tables
 from stockflow.plans.floor_reports import _GOOD_EVENTS
+from stockflow.plans.purchasing import _VERDICT_SQL
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.tables import table_path
 from stockflow.streaming import floor_feed, requests
@@ -114,3 +115,23 @@ def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   run.root))
     job.flush()
     return job.results().select("order_id", "outcome", F.col("total").cast("decimal(18,2)"))
+
+
+# A request row is late when some row of any order arrived more than seven
+# days after the order's previous row and before this one; the order was
+# decided then, on the rows before it.
+STREAM_PLACE_ORDERS_SQL = _VERDICT_SQL.replace("FROM order_requests", "FROM kept").replace(
+    "WITH per_order AS (", """WITH times AS (SELECT DISTINCT submitted_at FROM order_requests),
+prev AS (SELECT r.*, LAG(submitted_at) OVER (PARTITION BY order_id ORDER BY submitted_at, line_no) AS p
+         FROM order_requests r),
+tripped AS (SELECT prev.*, CASE WHEN p IS NOT NULL AND EXISTS (
+                SELECT 1 FROM times t WHERE t.submitted_at > p + INTERVAL 7 DAY
+                                        AND t.submitted_at < prev.submitted_at) THEN 1 ELSE 0 END AS trip
+            FROM prev),
+marked AS (SELECT *, MAX(trip) OVER (PARTITION BY order_id ORDER BY submitted_at, line_no
+                                     ROWS UNBOUNDED PRECEDING) AS late FROM tripped),
+kept AS (SELECT order_id, line_no, customer_id, product_id, quantity, ordered_at, submitted_at
+         FROM marked WHERE late = 0),
+per_order AS (""", 1) + """
+SELECT order_id, outcome, CASE WHEN outcome = 'accepted' THEN CAST(total AS DECIMAL(18, 2)) END AS total
+FROM verdicts"""

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("goods", "persons", "person_requests", "placed_orders", "order_lines",
@@ -27,15 +28,17 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        if math.isnan(value):
+            return None
+        return int(value) if value.is_integer() and abs(value) < 2 ** 53 else round(value, 6)
     if isinstance(value, Decimal):
         return float(value)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
-    if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-        return tuple(value.tolist())
-    if isinstance(value, list):
-        return tuple(value)
+    if isinstance(value, np.generic):
+        return _norm(value.item())
+    if isinstance(value, (np.ndarray, list, tuple)):
+        return tuple(_norm(v) for v in list(value))
     try:
         if pd.isna(value):
             return None
