@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators import fulfilment
 from stockflow.operators import orders as ord_ops
 from stockflow.plans.common import Run, Tables
 from stockflow.sources.tables import AppendableTable, table_path, write_new
@@ -66,6 +67,14 @@ def place_orders_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     return ord_ops.rejected_orders(verdicts)
 
 
+def stock_checked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted orders of the batch fulfilled one at a time while stock on hand covers them."""
+    t, verdicts = _decide(spark, data_dir)
+    return fulfilment.stock_checked_orders(ord_ops.accepted_orders(verdicts),
+                                           ord_ops.accepted_lines(t.order_requests, t.goods, verdicts),
+                                           t.ledger)
+
+
 def order_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected orders per day of submission and outcome."""
     _, verdicts = _decide(spark, data_dir)

@@ -84,3 +84,42 @@ def test_order_decisions(spark):
     replay_placed = placed.unionByName(orders)
     _, _, again = ord_ops.place_orders(order_rows(spark, rows), replay_placed, reg, goods)
     assert again.filter(F.col("order_id") == 106).first().reason == "already_exists"
+
+
+def test_stock_checked_orders_match_sequential(spark):
+    import random
+    from collections import defaultdict
+    from datetime import timedelta
+
+    from stockflow.operators.fulfilment import stock_checked_orders
+
+    rng = random.Random(4)
+    base = datetime(2026, 5, 1)
+    ledger = [(f"R:{i}", rng.choice([1, 1, 2, 3]), base + timedelta(hours=rng.randint(0, 200)),
+               rng.randint(1, 12)) for i in range(40)]
+    orders, lines = [], []
+    for o in range(60):
+        t = base + timedelta(hours=rng.randint(0, 300))
+        orders.append((1000 + o, 1, t, Decimal("1.00")))
+        for ln, p in enumerate(rng.sample([1, 2, 3], rng.randint(1, 2)), start=1):
+            lines.append((1000 + o, ln, p, rng.randint(1, 6), Decimal("1.00")))
+    got = stock_checked_orders(
+        spark.createDataFrame(orders, SCHEMAS["placed_orders"]),
+        spark.createDataFrame(lines, SCHEMAS["order_lines"]),
+        spark.createDataFrame(ledger, "movement_id string, product_id bigint, "
+                                      "moved_at timestamp_ntz, delta bigint")).collect()
+    taken = defaultdict(int)
+    want = {}
+    for oid, _, t, _ in sorted(orders, key=lambda r: (r[2], r[0])):
+        need = defaultdict(int)
+        for lo, _, p, q, _ in lines:
+            if lo == oid:
+                need[p] += q
+        short = [p for p, q in need.items()
+                 if q > sum(d for _, pp, mt, d in ledger if pp == p and mt <= t) - taken[p]]
+        want[oid] = (not short, len(short))
+        if not short:
+            for p, q in need.items():
+                taken[p] += q
+    assert {r.order_id: (r.fulfilled, r.short_products) for r in got} == want
+    assert any(not f for f, _ in want.values()) and any(f for f, _ in want.values())
