@@ -110,3 +110,19 @@ def fifo_stock_age(movements: DataFrame, as_of: date) -> DataFrame:
         "product_id", left.alias("units"),
         age_bucket(F.datediff(F.lit(as_of), day_of("moved_at"))).alias("age_bucket"))
     return held.groupBy("product_id", "age_bucket").agg(F.sum("units").alias("units"))
+
+
+def fifo_dwell_time(allocation: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per product: sold units matched to a receipt and the mean, shortest and longest
+    days they spent in the warehouse (sale time minus receipt time), unit-weighted."""
+    times = movements.select("movement_id", "moved_at")
+    matched = allocation.filter(F.col("receipt_id").isNotNull()) \
+        .join(times.withColumnRenamed("movement_id", "sale_id").withColumnRenamed("moved_at", "_sold"),
+              "sale_id") \
+        .join(times.withColumnRenamed("movement_id", "receipt_id").withColumnRenamed("moved_at", "_in"),
+              "receipt_id")
+    days = F.timestamp_diff("MICROSECOND", F.col("_in"), F.col("_sold")) / F.lit(86_400_000_000.0)
+    return matched.groupBy("product_id").agg(
+        F.sum("units").alias("units_matched"),
+        (F.sum(days * F.col("units")) / F.sum("units")).alias("mean_dwell_days"),
+        F.min(days).alias("min_dwell_days"), F.max(days).alias("max_dwell_days"))

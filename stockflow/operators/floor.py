@@ -61,3 +61,14 @@ def reconcile_floor_vs_ledger(ledger: DataFrame, events: DataFrame) -> DataFrame
         F.sum("book").alias("book_net"), F.sum("floor").alias("floor_net"))
     return nets.filter(F.col("book_net") != F.col("floor_net")) \
         .withColumn("difference", F.col("floor_net") - F.col("book_net"))
+
+
+def returns_rate_monthly(events: DataFrame) -> DataFrame:
+    """Per product and month of movement: units picked, units returned, and their ratio."""
+    month = F.trunc(day_of("moved_at"), "month")
+    monthly = events.filter(F.col("kind").isin("pick", "return")).groupBy("product_id", month.alias("month")) \
+        .agg(F.sum(F.when(F.col("kind") == "pick", F.abs("delta")).otherwise(F.lit(0))).alias("units_picked"),
+             F.sum(F.when(F.col("kind") == "return", F.abs("delta")).otherwise(F.lit(0)))
+             .alias("units_returned"))
+    return monthly.withColumn("return_rate", F.when(F.col("units_picked") > 0,
+                                                    F.col("units_returned") / F.col("units_picked")))

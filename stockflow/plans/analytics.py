@@ -113,3 +113,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor events with unusual size, sign, hour or arrival delay for their product and kind."""
     return anomalies.unusual_movements(good_events(Tables(spark, data_dir).stock_events))
+
+
+def fifo_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days sold units spent in the warehouse per product, by first-in-first-out matching."""
+    ledger = Tables(spark, data_dir).ledger
+    return fifo.fifo_dwell_time(fifo.fifo_receipt_allocation(ledger), ledger)

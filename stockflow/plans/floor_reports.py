@@ -112,3 +112,19 @@ nets AS (SELECT product_id, day, CAST(SUM(book) AS BIGINT) AS book_net,
                 CAST(SUM(floor) AS BIGINT) AS floor_net FROM sides GROUP BY 1, 2)""", body="""
 SELECT product_id, day, book_net, floor_net, floor_net - book_net AS difference
 FROM nets WHERE book_net <> floor_net""")
+
+
+def returns_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units picked and returned on the floor per product and month, and the return rate."""
+    return floor.returns_rate_monthly(_events(spark, data_dir))
+
+
+RETURNS_RATE_MONTHLY_SQL = f"""
+WITH e AS ({_GOOD_EVENTS})
+SELECT product_id, CAST(date_trunc('month', moved_at) AS DATE) AS month,
+       CAST(SUM(CASE WHEN kind = 'pick' THEN abs(delta) ELSE 0 END) AS BIGINT) AS units_picked,
+       CAST(SUM(CASE WHEN kind = 'return' THEN abs(delta) ELSE 0 END) AS BIGINT) AS units_returned,
+       CASE WHEN SUM(CASE WHEN kind = 'pick' THEN abs(delta) ELSE 0 END) > 0
+            THEN SUM(CASE WHEN kind = 'return' THEN abs(delta) ELSE 0 END)
+                 / SUM(CASE WHEN kind = 'pick' THEN abs(delta) ELSE 0 END) END AS return_rate
+FROM e WHERE kind IN ('pick', 'return') GROUP BY 1, 2"""

@@ -81,3 +81,13 @@ def test_fifo_stock_age(spark):
     got = fifo_stock_age(spark.createDataFrame(rows, LEDGER), datetime(2025, 5, 31).date())
     assert sorted((r.product_id, r.age_bucket, r.units) for r in got.collect()) == \
         [(1, "0-30", 3), (3, "366+", 2)]
+
+
+def test_fifo_dwell_time(spark):
+    from stockflow.operators.fifo import fifo_dwell_time
+    rows = [("R:a", 1, datetime(2025, 1, 1), 2), ("R:b", 1, datetime(2025, 1, 3), 2),
+            ("O:1:1", 1, datetime(2025, 1, 5), -3)]
+    m = spark.createDataFrame(rows, LEDGER)
+    r = fifo_dwell_time(fifo_receipt_allocation(m), m).first()
+    assert (r.units_matched, r.min_dwell_days, r.max_dwell_days) == (3, 2.0, 4.0)
+    assert abs(r.mean_dwell_days - (2 * 4 + 1 * 2) / 3) < 1e-9
