@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import name_key, trimmed_name
 from stockflow.functions.scan import running_sum
+from stockflow.session import shared_dir
 
 ADDED = "added"
 INVALID_NAME = "invalid_name"
@@ -118,7 +119,9 @@ def similar_customer_names(persons: DataFrame) -> DataFrame:
     the shorter key among its variants. Each join group holds only keys that
     do pair up, so the work follows the size of the answer.
     """
-    named = keyed_names(persons)
+    # The name key needs Python (Unicode NFC); compute it once for all three uses.
+    shared_dir(persons.sparkSession)
+    named = keyed_names(persons).checkpoint(eager=True)
     keys = named.select(F.col("name_key").alias("key")).distinct().filter(F.col("key").isNotNull())
     dels = _deletions(keys)
     a, b = dels.alias("a"), dels.alias("b")
