@@ -17,4 +17,13 @@ Layout:
 * ``streaming``  Structured Streaming versions of the ingest and upkeep jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (the Arrow name
+# normalizer, the heavy-hitter summary) are shipped by value, so executors
+# need not have the package installed or on their path.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

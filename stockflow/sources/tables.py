@@ -33,14 +33,44 @@ def check_columns(found: list[str], schema: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what} lacks declared column(s): {', '.join(missing)}")
 
 
+def file_columns(spark: SparkSession, path: str) -> list[str]:
+    """Top-level column names of the Parquet data at ``path`` (a file or a folder).
+
+    The footer of one data file is read on the driver through Hadoop's file
+    system API, so the check costs no Spark job and works on any storage
+    Hadoop can reach; if that fails, Spark's own schema inference is used.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        target = hpath
+        if fs.getFileStatus(hpath).isDirectory():
+            files = [st.getPath() for st in fs.listStatus(hpath)
+                     if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+            if not files:
+                raise FileNotFoundError(path)
+            target = sorted(files, key=lambda p: p.getName())[0]
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(target, conf))
+        try:
+            fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+            return [fields.get(i).getName() for i in range(fields.size())]
+        finally:
+            reader.close()
+    except Exception:
+        return spark.read.parquet(path).columns
+
+
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet table at ``path`` with the declared schema of ``name``.
 
-    Only file footers are read for the check; the data scan itself keeps
+    Only a file footer is read for the check; the data scan itself keeps
     column pruning and filter push-down.
     """
     schema = SCHEMAS[name]
-    check_columns(spark.read.parquet(path).columns, schema, f"table {name} at {path}")
+    check_columns(file_columns(spark, path), schema, f"table {name} at {path}")
     return spark.read.schema(schema).parquet(path)
 
 

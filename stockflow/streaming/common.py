@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.sources import snapshots
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.sources.tables import check_columns
+from stockflow.sources.tables import check_columns, file_columns
 
 
 def _stream_path(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -42,7 +42,7 @@ def file_stream(spark: SparkSession, path: str, name: str,
     a source lacking one is refused instead of streaming nulls.
     """
     schema = SCHEMAS[name]
-    check_columns(spark.read.parquet(path).columns, schema, f"stream {name} at {path}")
+    check_columns(file_columns(spark, path), schema, f"stream {name} at {path}")
     source, base = _stream_path(spark, path)
     return (spark.readStream.schema(schema).option("basePath", base)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
