@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import fulfilment
@@ -26,20 +29,23 @@ def run_purchases(spark: SparkSession, t: Tables, book: OrderBook, requests: Dat
     """Decide a batch and record it: verdicts first, then lines, then headers.
 
     Lines are appended before their headers, so an interrupted run leaves only
-    header-less lines, which the ledger's join leaves out; a replay of the
-    batch rejects the orders that made it in as already existing.
+    header-less lines, which the ledger's join leaves out. A rerun of the
+    batch decides the same orders again (their headers are not in yet), finds
+    the batch's lines already appended and appends only the headers; a rerun
+    after success rejects every order as already existing.
     """
+    attempt = run.path("purchases", f"{batch}@{uuid.uuid4().hex[:8]}")
     verdicts = ord_ops.order_verdicts(requests, book.headers.current(), t.persons, t.goods)
-    verdict_path = write_new(verdicts, run.path("purchases", batch, "verdicts"))
-    verdicts = spark.read.parquet(verdict_path)
-    lines_path = write_new(ord_ops.accepted_lines(requests, t.goods, verdicts),
-                           run.path("purchases", batch, "lines"))
-    orders_path = write_new(ord_ops.accepted_orders(verdicts), run.path("purchases", batch, "orders"))
-    write_new(ord_ops.rejected_orders(verdicts), run.path("purchases", batch, "rejected"))
-    lines, orders = spark.read.parquet(lines_path), spark.read.parquet(orders_path)
-    book.lines.append(lines)
-    book.headers.append(orders)
-    return orders, lines, spark.read.parquet(run.path("purchases", batch, "rejected"))
+    verdicts = spark.read.parquet(write_new(verdicts, os.path.join(attempt, "verdicts")))
+    lines = spark.read.parquet(write_new(ord_ops.accepted_lines(requests, t.goods, verdicts),
+                                         os.path.join(attempt, "lines")))
+    orders = spark.read.parquet(write_new(ord_ops.accepted_orders(verdicts),
+                                          os.path.join(attempt, "orders")))
+    rejected = spark.read.parquet(write_new(ord_ops.rejected_orders(verdicts),
+                                            os.path.join(attempt, "rejected")))
+    book.lines.append(lines, batch)
+    book.headers.append(orders, batch)
+    return orders, lines, rejected
 
 
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +24,16 @@ def run_registration(spark: SparkSession, persons: AppendableTable, requests: Da
     """Decide one batch, store its outcomes, append the new clients to the registry.
 
     Added and rejected requests are written first, so the numbering is fixed
-    once; the registry append then copies the written rows.
+    once; the registry append then copies the written rows. A rerun of the
+    same batch after success registers nothing new, since every name it
+    added is then registered.
     """
+    attempt = run.path("registrations", f"{batch}@{uuid.uuid4().hex[:8]}")
     added, rejected = cust.register_customers(persons.current(), requests)
-    added_path = write_new(added, run.path("registrations", batch, "added"))
-    rejected_path = write_new(rejected, run.path("registrations", batch, "rejected"))
-    added = spark.read.parquet(added_path)
-    persons.append(cust.as_registry_rows(added))
-    return added, spark.read.parquet(rejected_path)
+    added = spark.read.parquet(write_new(added, os.path.join(attempt, "added")))
+    rejected = spark.read.parquet(write_new(rejected, os.path.join(attempt, "rejected")))
+    persons.append(cust.as_registry_rows(added), batch)
+    return added, rejected
 
 
 def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ been published is never replaced in place.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,17 +99,15 @@ def write_new(df: DataFrame, path: str) -> str:
     return path
 
 
-def append_rows(df: DataFrame, path: str) -> str:
-    """Append rows to the Parquet table at ``path`` (created if missing)."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 class AppendableTable:
-    """A table made of its original files plus the rows jobs appended to it.
-
-    The original files may be read-only; appended rows go to a folder of their
-    own, which Spark's append commit extends atomically per write.
+    """A table made of its original files plus the batches jobs appended to it.
+
+    The original files may be read-only. Each append names its batch and
+    writes a folder of its own, ``<batch>@<token>``, committed by Spark with
+    ``_SUCCESS``. Readers take one finished folder per batch, and a batch that
+    already finished is not written again, so a job that is rerun after a
+    crash (for example between appending order lines and their headers) does
+    not append the same rows twice. Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, name: str, base_path: str, additions_path: str):
@@ -117,15 +116,28 @@ class AppendableTable:
         self.base_path = base_path
         self.additions_path = additions_path
 
-    def _has_additions(self) -> bool:
-        from stockflow.sources.snapshots import path_exists
-        return path_exists(self.spark, f"{self.additions_path}/_SUCCESS")
+    def batches(self) -> dict[str, str]:
+        """Finished batches and the folder holding each."""
+        from stockflow.sources.snapshots import list_names, path_exists
+        found: dict[str, str] = {}
+        for entry in sorted(list_names(self.spark, self.additions_path)):
+            label, sep, _ = entry.rpartition("@")
+            folder = f"{self.additions_path.rstrip('/')}/{entry}"
+            if sep and label not in found and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                found[label] = folder
+        return found
 
     def current(self) -> DataFrame:
         base = load_table(self.spark, self.base_path, self.name)
-        if not self._has_additions():
+        folders = list(self.batches().values())
+        if not folders:
             return base
-        return base.unionByName(load_table(self.spark, self.additions_path, self.name))
-
-    def append(self, df: DataFrame) -> None:
-        append_rows(conform(df, self.name), self.additions_path)
+        return base.unionByName(self.spark.read.schema(SCHEMAS[self.name]).parquet(*folders))
+
+    def append(self, df: DataFrame, batch: str) -> None:
+        if "@" in batch or "/" in batch:
+            raise ValueError(f"batch label {batch!r} may not contain '@' or '/'")
+        if batch in self.batches():
+            return
+        token = uuid.uuid4().hex[:8]
+        write_new(conform(df, self.name), f"{self.additions_path.rstrip('/')}/{batch}@{token}")

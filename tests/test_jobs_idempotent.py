@@ -66,3 +66,18 @@ def test_snapshots_never_overwrite(spark, scratch):
     snapshots.publish(spark.range(5), root, 1)
     assert snapshots.latest_version(spark, root) == 1
     assert spark.read.parquet(snapshots.version_folder(spark, root, 0)).count() == 3
+
+
+def test_rerun_after_crash_between_lines_and_headers(spark, small_dir, scratch):
+    from stockflow.operators import orders as ord_ops
+    t = Tables(spark, small_dir)
+    run = Run(spark, "test", root=os.path.join(scratch, "crash"))
+    book = OrderBook(spark, small_dir, run)
+    verdicts = ord_ops.order_verdicts(t.order_requests, t.placed_orders, t.persons, t.goods)
+    # The first attempt got as far as appending the batch's lines.
+    book.lines.append(ord_ops.accepted_lines(t.order_requests, t.goods, verdicts), "day")
+    orders, lines, _ = run_purchases(spark, t, book, t.order_requests, run, "day")
+    assert orders.count() > 0
+    appended = book.lines.current().join(lines.select("order_id").distinct(), "order_id")
+    assert appended.count() == lines.count()
+    assert appended.groupBy("order_id", "line_no").count().filter("count > 1").count() == 0
