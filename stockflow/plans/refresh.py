@@ -14,6 +14,8 @@ then rejected as already existing, so there are no new movements.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators.ledger import receipt_movements, sale_movements
@@ -21,10 +23,20 @@ from stockflow.operators.store_state import build_store_state, update_store_stat
 from stockflow.plans.common import LEDGER_CTE, STATE_CTE, Run, Tables, with_ctes
 from stockflow.plans.purchasing import _VERDICT_SQL, OrderBook, run_purchases
 from stockflow.sources import snapshots
+from stockflow.sources.schemas import SCHEMAS
+from stockflow.sources.tables import load_table, write_new
 
 
 class DailyRefresh:
-    """One warehouse's saved state and order book, refreshed batch by batch."""
+    """One warehouse's saved state and order book, refreshed batch by batch.
+
+    Before a batch is applied, the state version it will produce is recorded
+    under the batch's name. A rerun of a batch whose version is published
+    returns that version unchanged; a rerun after a crash recomputes the same
+    version from the version before it, taking the batch's movements from the
+    order headers appended under the batch's name. So each batch's purchases
+    enter the state exactly once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, run: Run):
         self.spark = spark
@@ -32,25 +44,42 @@ class DailyRefresh:
         self.run = run
         self.book = OrderBook(spark, data_dir, run)
         self.state_root = run.path("store_state")
+        self.markers = run.path("applied_batches")
 
     def ledger(self) -> DataFrame:
         return receipt_movements(self.t.receipts).unionByName(
             sale_movements(self.book.lines.current(), self.book.headers.current()))
 
-    def saved_state(self) -> DataFrame:
-        state = snapshots.read_latest(self.spark, self.state_root, "store_state")
-        if state is None:
-            snapshots.publish(build_store_state(self.ledger()), self.state_root, 0)
-            state = snapshots.read_latest(self.spark, self.state_root, "store_state")
-        return state
+    def _state(self, version: int) -> DataFrame:
+        return load_table(self.spark, snapshots.version_folder(self.spark, self.state_root, version),
+                          "store_state")
+
+    def _marked_version(self, batch: str) -> int | None:
+        for entry in sorted(snapshots.list_names(self.spark, self.markers)):
+            label, _, _ = entry.rpartition("@")
+            folder = f"{self.markers}/{entry}"
+            if label == batch and snapshots.path_exists(self.spark, f"{folder}/_SUCCESS"):
+                return int(self.spark.read.parquet(folder).first()["version"])
+        return None
 
     def apply(self, requests: DataFrame, batch: str) -> DataFrame:
-        state = self.saved_state()
-        orders, _, _ = run_purchases(self.spark, self.t, self.book, requests, self.run, batch)
-        new_movements = sale_movements(self.book.lines.current(), orders)
-        version = snapshots.latest_version(self.spark, self.state_root) + 1
-        folder = snapshots.publish(update_store_state(state, new_movements), self.state_root, version)
-        return self.spark.read.parquet(folder)
+        version = self._marked_version(batch)
+        if version is not None and snapshots.is_finished(self.spark, self.state_root, version):
+            return self._state(version)
+        if snapshots.latest_version(self.spark, self.state_root) is None:
+            snapshots.publish(build_store_state(self.ledger()), self.state_root, 0)
+        if version is None:
+            version = snapshots.latest_version(self.spark, self.state_root) + 1
+            write_new(self.spark.createDataFrame([(version,)], "version int"),
+                      f"{self.markers}/{batch}@{uuid.uuid4().hex[:8]}")
+        prior = self._state(version - 1)
+        run_purchases(self.spark, self.t, self.book, requests, self.run, batch)
+        folder = self.book.headers.batches().get(batch)
+        headers = load_table(self.spark, folder, "placed_orders") if folder else \
+            self.spark.createDataFrame([], SCHEMAS["placed_orders"])
+        new_movements = sale_movements(self.book.lines.current(), headers)
+        snapshots.publish(update_store_state(prior, new_movements), self.state_root, version)
+        return self._state(version)
 
 
 def daily_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,18 @@ def test_rerun_after_crash_between_lines_and_headers(spark, small_dir, scratch):
     appended = book.lines.current().join(lines.select("order_id").distinct(), "order_id")
     assert appended.count() == lines.count()
     assert appended.groupBy("order_id", "line_no").count().filter("count > 1").count() == 0
+
+
+def test_daily_refresh_recovers_after_crash_before_state(spark, small_dir, scratch):
+    run = Run(spark, "test", root=os.path.join(scratch, "day-crash"))
+    job = DailyRefresh(spark, small_dir, run)
+    job.apply(job.t.order_requests.limit(0), "warmup")
+    # Made-up crash for the test: a first attempt recorded the batch's version and
+    # appended its orders, then stopped before publishing the state.
+    from stockflow.sources.tables import write_new
+    write_new(spark.createDataFrame([(2,)], "version int"), f"{job.markers}/day@crashed1")
+    run_purchases(spark, job.t, job.book, job.t.order_requests, run, "day")
+    after = job.apply(job.t.order_requests, "day")
+    rebuilt = build_store_state(stock_movements(job.t.receipts, job.book.lines.current(),
+                                                job.book.headers.current()))
+    assert spark_rows(after) == spark_rows(rebuilt.select(*after.columns))
