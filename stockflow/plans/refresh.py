@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators.ledger import receipt_movements, sale_movements
 from stockflow.operators.store_state import build_store_state, update_store_state
-from stockflow.plans.common import LEDGER_CTE, STATE_CTE, Run, Tables, with_ctes
+from stockflow.plans.common import LEDGER_CTE, STATE_CTE, Run, Tables
 from stockflow.plans.purchasing import _VERDICT_SQL, OrderBook, run_purchases
 from stockflow.sources import snapshots
 from stockflow.sources.schemas import SCHEMAS
