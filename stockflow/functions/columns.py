@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def col_or(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A timestamp-without-time-zone literal, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trimmed_name(c: Column | str) -> Column:
     """A typed name without leading or trailing spaces, tabs, CR or LF."""
     return F.trim(col_or(c), F.lit(NAME_TRIM_CHARS))

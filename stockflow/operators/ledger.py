@@ -12,6 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import ntz_literal
+
 RECEIPT_PREFIX = "R:"
 ORDER_PREFIX = "O:"
 LEDGER_COLUMNS = ("movement_id", "product_id", "moved_at", "delta")
@@ -77,10 +79,11 @@ def split_by_load_time(receipts: DataFrame, order_lines: DataFrame, placed_order
     was placed (``ordered_at``). Receipts received before the cutoff but loaded
     later belong to the later part, as back-dated movements.
     """
-    known_receipts = receipts.filter(F.col("loaded_at") < F.lit(cutoff))
-    late_receipts = receipts.filter(~(F.col("loaded_at") < F.lit(cutoff)))
-    early_orders = placed_orders.filter(F.col("ordered_at") < F.lit(cutoff))
-    late_orders = placed_orders.filter(~(F.col("ordered_at") < F.lit(cutoff)))
+    at = ntz_literal(cutoff)
+    known_receipts = receipts.filter(F.col("loaded_at") < at)
+    late_receipts = receipts.filter(~(F.col("loaded_at") < at))
+    early_orders = placed_orders.filter(F.col("ordered_at") < at)
+    late_orders = placed_orders.filter(~(F.col("ordered_at") < at))
     prior = receipt_movements(known_receipts).unionByName(sale_movements(order_lines, early_orders))
     batch = receipt_movements(late_receipts).unionByName(sale_movements(order_lines, late_orders))
     return prior, batch

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.functions.columns import trimmed_name
+from stockflow.functions.columns import ntz_literal, trimmed_name
 from stockflow.functions.scan import ordered_scan, running_sum
 from stockflow.operators import customers as cust
 from stockflow.operators import orders as ord_ops
@@ -240,7 +240,7 @@ class StreamPurchases:
 
         times = ordered_scan(rows.select("submitted_at").distinct(), [], [F.col("submitted_at")],
                              previous={"_before": "submitted_at"})
-        seen_before = F.greatest(F.col("_before"), F.lit(prev_max)) if prev_max is not None \
+        seen_before = F.greatest(F.col("_before"), ntz_literal(prev_max)) if prev_max is not None \
             else F.col("_before")
         times = times.select("submitted_at", seen_before.alias("_seen_before"))
         marked = pending.withColumn("_new", F.lit(False)).unionByName(
@@ -262,7 +262,7 @@ class StreamPurchases:
             ready_ids = kept.select("order_id").limit(0)
         else:
             ready_ids = kept.groupBy("order_id").agg(F.max("submitted_at").alias("_latest")) \
-                .filter(F.col("_latest") + grace < F.lit(max_seen)).select("order_id")
+                .filter(F.col("_latest") + grace < ntz_literal(max_seen)).select("order_id")
         self._decide(kept.join(ready_ids, "order_id", "left_semi"), batch_id)
         self.pending.publish(kept.join(ready_ids, "order_id", "left_anti"), batch_id)
         self.progress.publish(self.spark.createDataFrame([(max_seen,)], "max_seen timestamp_ntz"),
