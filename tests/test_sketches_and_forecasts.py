@@ -2,7 +2,6 @@
 forecasts judged on held-out days against their naive baselines."""
 
 import math
-import os
 import random
 from datetime import date
 
@@ -47,6 +46,19 @@ def test_bernoulli_sample_is_reproducible(spark):
     assert abs(len(a) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n)
 
 
+def test_audit_sample_within_monthly_bounds(spark, mid_dir):
+    orders = Tables(spark, mid_dir).placed_orders
+    month = F.trunc(F.to_date("ordered_at"), "month")
+    sample = analytics.order_audit_sample(spark, mid_dir)
+    assert sample.columns == orders.columns
+    n = {r.m: r.c for r in orders.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("c")).collect()}
+    drawn = {r.m: r.c for r in sample.groupBy(month.alias("m")).agg(F.count(F.lit(1)).alias("c")).collect()}
+    for m, count in n.items():
+        assert abs(drawn.get(m, 0) - 0.01 * count) <= 4 * math.sqrt(0.0099 * count)
+    again = analytics.order_audit_sample(spark, mid_dir)
+    assert sorted(r.order_id for r in again.collect()) == sorted(r.order_id for r in sample.collect())
+
+
 def test_approx_queries_within_bounds(spark, mid_dir):
     t = Tables(spark, mid_dir)
     sold = sold_lines(t.order_lines, t.placed_orders)
@@ -119,4 +131,3 @@ def test_unusual_movements_reasons(spark, small_dir):
     wrong_sign = flagged.filter("reason = 'sign'").collect()
     assert all((r.kind in ("receive", "return") and r.delta < 0) or
                (r.kind in ("pick", "scrap") and r.delta > 0) for r in wrong_sign)
-    assert os.path.isdir(small_dir)
