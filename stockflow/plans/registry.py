@@ -113,12 +113,23 @@ def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.similar_customer_names(Tables(spark, data_dir).persons)
 
 
+# Brute force over pairs of keys, by the definition in code points: equal
+# length and equal except at one position, or one code point longer and equal
+# once that code point is removed. (DuckDB's levenshtein counts bytes.)
 SIMILAR_CUSTOMER_NAMES_SQL = f"""
 WITH k AS (SELECT customer_id, name, {_NAME_KEY_SQL} AS name_key FROM persons)
 SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, a.name AS name_a, b.name AS name_b
-FROM k a JOIN k b ON a.customer_id < b.customer_id
+FROM k a JOIN k b ON a.customer_id < b.customer_id AND a.name_key <> b.name_key
  AND abs(length(a.name_key) - length(b.name_key)) <= 1
- AND a.name_key <> b.name_key AND levenshtein(a.name_key, b.name_key) = 1"""
+WHERE EXISTS (
+    SELECT 1 FROM range(1, greatest(length(a.name_key), length(b.name_key)) + 1) t(i)
+    WHERE (length(a.name_key) = length(b.name_key)
+           AND substr(a.name_key, 1, CAST(i AS INTEGER) - 1) = substr(b.name_key, 1, CAST(i AS INTEGER) - 1)
+           AND substr(a.name_key, CAST(i AS INTEGER) + 1) = substr(b.name_key, CAST(i AS INTEGER) + 1))
+       OR (length(a.name_key) = length(b.name_key) + 1
+           AND substr(a.name_key, 1, CAST(i AS INTEGER) - 1) || substr(a.name_key, CAST(i AS INTEGER) + 1) = b.name_key)
+       OR (length(b.name_key) = length(a.name_key) + 1
+           AND substr(b.name_key, 1, CAST(i AS INTEGER) - 1) || substr(b.name_key, CAST(i AS INTEGER) + 1) = a.name_key))"""
 
 
 def goods_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
