@@ -1,6 +1,6 @@
 """Forecasts of product demand and of warehouse load.
 
-Both are judged by absolute error. For daily product demand, which is
+Both are measured by absolute error. For daily product demand, which is
 zero-inflated and spiky (bulk lines of hundreds), the median minimizes
 absolute error, so each product's forecast is the median of its daily units
 over the trailing weeks, quiet days counted as zero. For the warehouse's

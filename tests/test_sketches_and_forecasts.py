@@ -1,5 +1,5 @@
 """Approximate answers within their error bounds, reproducible sampling, and
-forecasts judged on held-out days against their naive baselines."""
+forecasts scored on held-out days against their naive baselines."""
 
 import math
 import random
