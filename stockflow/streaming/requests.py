@@ -24,9 +24,10 @@ class StreamRegistration:
     client's name in the registry as it stood before the stream started),
     ``duplicate_request`` (an earlier request, in ``requested_at`` then
     ``request_id`` order, asked for it, in this or an earlier micro-batch), or
-    ``added`` with the next free customer id. Per batch, the names asked for,
-    the new registry rows and the outcomes are published as version
-    ``batch_id``; the outcomes go last and mark the batch done.
+    ``added`` with the next free customer id. Each batch publishes, as version
+    ``batch_id``: the cumulative set of names asked for so far and the next
+    free id (so a batch reads one snapshot, not every earlier batch), the new
+    registry rows, and last the outcomes, which mark the batch done.
     """
 
     def __init__(self, spark: SparkSession, persons: DataFrame, out_root: str):
@@ -34,6 +35,7 @@ class StreamRegistration:
         self.registered = persons.select(trimmed_name("name").alias("_name")).distinct()
         self.first_id = cust.next_customer_id(persons)
         self.names = VersionedTable(spark, os.path.join(out_root, "requested_names"))
+        self.next_ids = VersionedTable(spark, os.path.join(out_root, "next_id"))
         self.added = VersionedTable(spark, os.path.join(out_root, "persons_added"))
         self.outcomes = VersionedTable(spark, os.path.join(out_root, "outcomes"))
 
@@ -42,11 +44,10 @@ class StreamRegistration:
             return
         req = batch.withColumn("_name", trimmed_name("name"))
         invalid = F.col("_name").isNull() | (F.col("_name") == F.lit(""))
-        earlier = self.names.all_rows(upto=batch_id)
+        earlier = self.names.latest_before(batch_id)
         registered = self.registered.withColumn("_registered", F.lit(True))
-        fresh = req.filter(~invalid).join(registered, "_name", "left_anti")
-        if earlier is not None:
-            fresh = fresh.join(earlier, "_name", "left_anti")
+        asked = req.filter(~invalid).join(registered, "_name", "left_anti")
+        fresh = asked.join(earlier, "_name", "left_anti") if earlier is not None else asked
         firsts = fresh.groupBy("_name").agg(
             F.min_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")) \
             .select("request_id", F.lit(True).alias("_first"))
@@ -56,16 +57,21 @@ class StreamRegistration:
                    .when(F.col("_first").isNull(), F.lit(cust.DUPLICATE_REQUEST))
                    .otherwise(F.lit(cust.ADDED)))
         labeled = labeled.withColumn("outcome", outcome)
-        added_before = self.added.all_rows(upto=batch_id)
-        next_id = self.first_id + (added_before.count() if added_before is not None else 0)
+        prior_next = self.next_ids.latest_before(batch_id)
+        next_id = prior_next.first()["next_id"] if prior_next is not None else self.first_id
         new = labeled.filter(F.col("outcome") == F.lit(cust.ADDED))
         numbered = running_sum(new, [], [F.col("requested_at"), F.col("request_id")], F.lit(1), "_seq") \
             .withColumn("customer_id", (F.col("_seq") + F.lit(next_id - 1)).cast("bigint"))
-        self.names.publish(req.filter(~invalid).join(registered, "_name", "left_anti")
-                           .select("_name").distinct(), batch_id)
+        names = asked.select("_name")
+        if earlier is not None:
+            names = earlier.unionByName(names)
+        self.names.publish(names.distinct(), batch_id)
         self.added.publish(numbered.select("customer_id", F.col("_name").alias("name"), "phone",
                                            F.lit(None).cast("string").alias("email"),
                                            F.col("requested_at").alias("registered_at")), batch_id)
+        added_now = self.spark.read.parquet(self.added.versions()[batch_id]).count()
+        self.next_ids.publish(self.spark.createDataFrame([(next_id + added_now,)], "next_id bigint"),
+                              batch_id)
         ids = numbered.select("request_id", "customer_id")
         self.outcomes.publish(labeled.join(ids, "request_id", "left")
                               .select("request_id", "outcome", "customer_id"), batch_id)
@@ -123,7 +129,9 @@ class StreamPurchases:
 
         The verdicts are published first and the other outputs derived from
         that copy; each publish is skipped when already done, so a replay
-        after a crash finishes the missing outputs only. ``decided`` goes last.
+        after a crash finishes the missing outputs only. ``decided`` goes last
+        and holds every order decided so far, so a later batch reads one
+        snapshot instead of every earlier batch.
         """
         if not self.verdicts.done(version):
             self.verdicts.publish(
@@ -132,96 +140,11 @@ class StreamPurchases:
         self.lines.publish(ord_ops.accepted_lines(rows, self.goods, verdicts), version)
         self.headers.publish(ord_ops.accepted_orders(verdicts), version)
         self.rejected.publish(ord_ops.rejected_orders(verdicts), version)
-        self.decided.publish(verdicts.select("order_id"), version)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.outcomes.done(batch_id):
-            return
-        req = batch.withColumn("_name", trimmed_name("name"))
-        invalid = F.col("_name").isNull() | (F.col("_name") == F.lit(""))
-        earlier = self.names.all_rows(upto=batch_id)
-        registered = self.registered.withColumn("_registered", F.lit(True))
-        fresh = req.filter(~invalid).join(registered, "_name", "left_anti")
+        decided = verdicts.select("order_id")
+        earlier = self.decided.latest_before(version)
         if earlier is not None:
-            fresh = fresh.join(earlier, "_name", "left_anti")
-        firsts = fresh.groupBy("_name").agg(
-            F.min_by("request_id", F.struct("requested_at", "request_id")).alias("request_id")) \
-            .select("request_id", F.lit(True).alias("_first"))
-        labeled = req.join(registered, "_name", "left").join(firsts, "request_id", "left")
-        outcome = (F.when(invalid, F.lit(cust.INVALID_NAME))
-                   .when(F.col("_registered"), F.lit(cust.ALREADY_EXISTS))
-                   .when(F.col("_first").isNull(), F.lit(cust.DUPLICATE_REQUEST))
-                   .otherwise(F.lit(cust.ADDED)))
-        labeled = labeled.withColumn("outcome", outcome)
-        added_before = self.added.all_rows(upto=batch_id)
-        next_id = self.first_id + (added_before.count() if added_before is not None else 0)
-        new = labeled.filter(F.col("outcome") == F.lit(cust.ADDED))
-        numbered = running_sum(new, [], [F.col("requested_at"), F.col("request_id")], F.lit(1), "_seq") \
-            .withColumn("customer_id", (F.col("_seq") + F.lit(next_id - 1)).cast("bigint"))
-        self.names.publish(req.filter(~invalid).join(registered, "_name", "left_anti")
-                           .select("_name").distinct(), batch_id)
-        self.added.publish(numbered.select("customer_id", F.col("_name").alias("name"), "phone",
-                                           F.lit(None).cast("string").alias("email"),
-                                           F.col("requested_at").alias("registered_at")), batch_id)
-        ids = numbered.select("request_id", "customer_id")
-        self.outcomes.publish(labeled.join(ids, "request_id", "left")
-                              .select("request_id", "outcome", "customer_id"), batch_id)
-
-
-def start_register_customers(spark: SparkSession, persons: DataFrame, source: str, out_root: str,
-                             files_per_trigger: int = 1, trigger: dict | None = None
-                             ) -> StreamingQuery:
-    job = StreamRegistration(spark, persons, out_root)
-    stream = file_stream(spark, source, "person_requests", files_per_trigger)
-    return (stream.writeStream.foreachBatch(job.apply)
-            .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "registration"))
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-class StreamPurchases:
-    """Decide purchase requests as their lines arrive, once each order is complete.
-
-    Requests arrive in ``submitted_at`` order. An order is decided as soon as
-    the latest ``submitted_at`` seen is more than ``grace`` past the order's
-    own latest row; a row of an order decided before it arrived is late and
-    goes to quarantine. Lateness inside a micro-batch is found without
-    replaying rows one by one: a new row is late when the latest time seen
-    before it (the previous distinct time of the stream, or the end of the
-    previous batch) is more than ``grace`` past the order's previous row; so
-    the outcome does not depend on how the stream is cut into batches.
-    Verdicts follow the bulk rules against the placed orders as they stood
-    before the stream. Undecided rows wait in a pending snapshot, which only
-    ever holds about one grace period of requests.
-    """
-
-    def __init__(self, spark: SparkSession, placed_orders: DataFrame, persons: DataFrame,
-                 goods: DataFrame, out_root: str, grace: timedelta = timedelta(days=7)):
-        self.spark = spark
-        self.placed, self.persons, self.goods = placed_orders, persons, goods
-        self.grace = grace
-        self.out_root = out_root
-        self.pending = self._table("pending")
-        self.decided = self._table("decided")
-        self.verdicts = self._table("verdicts")
-        self.lines = self._table("order_lines_added")
-        self.headers = self._table("placed_orders_added")
-        self.rejected = self._table("rejected")
-        self.late = self._table("late_rows")
-        self.progress = self._table("progress")
-
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.out_root, name))
-
-    def _empty_requests(self) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS["order_requests"])
-
-    def _decide(self, rows: DataFrame, version: int) -> None:
-        verdicts = ord_ops.order_verdicts(rows, self.placed, self.persons, self.goods)
-        self.lines.publish(ord_ops.accepted_lines(rows, self.goods, verdicts), version)
-        self.headers.publish(ord_ops.accepted_orders(verdicts), version)
-        self.rejected.publish(ord_ops.rejected_orders(verdicts), version)
-        self.decided.publish(verdicts.select("order_id"), version)
-        self.verdicts.publish(verdicts.select("order_id", "outcome", "total"), version)
+            decided = earlier.unionByName(decided)
+        self.decided.publish(decided, version)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.progress.done(batch_id):
@@ -232,7 +155,7 @@ class StreamPurchases:
         pending = self.pending.latest_before(batch_id)
         if pending is None:
             pending = self._empty_requests()
-        decided = self.decided.all_rows(upto=batch_id)
+        decided = self.decided.latest_before(batch_id)
         rows = batch.select(*[f.name for f in SCHEMAS["order_requests"].fields])
         known_late = rows.join(decided, "order_id", "left_semi") if decided is not None \
             else rows.limit(0)
@@ -273,8 +196,7 @@ class StreamPurchases:
         versions = self.progress.versions()
         if not versions:
             return
-        last = max(versions)
-        final = last + 1
+        final = max(versions) + 1
         if self.decided.done(final):
             return
         pending = self.pending.latest_before(final)
