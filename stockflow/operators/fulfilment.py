@@ -46,32 +46,45 @@ def _available(claims: DataFrame, movements: DataFrame) -> DataFrame:
         F.col("_avail").alias("available"))
 
 
+def _short_flags(claims: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per claim: does the product fall short, given the decisions of earlier orders?"""
+    taken = claims.join(decisions, "order_id").withColumn(
+        "_take", F.when(F.col("fulfilled"), F.col("qty")).otherwise(F.lit(0)))
+    scanned = ordered_scan(taken, ["product_id"], [F.col("ordered_at"), F.col("order_id")],
+                           sums={"_taken_through": "_take"})
+    return scanned.select(
+        "order_id", "product_id",
+        (F.col("qty") > F.col("available") - (F.col("_taken_through") - F.col("_take")))
+        .alias("short"))
+
+
 def stock_checked_orders(orders: DataFrame, lines: DataFrame, movements: DataFrame) -> DataFrame:
     """``order_id, fulfilled, short_products`` for every accepted order of a batch.
 
     The rounds always end, after at most one more round than there are
-    orders; each round's decisions are checkpointed, which also cuts the
-    lineage so the plan does not grow with the rounds.
+    orders. A claim's shortfall depends only on the decisions of earlier
+    orders for the same product, so after the first round only the products
+    of orders whose decision changed are scanned again; the flags of the
+    others carry over. Flags and decisions are checkpointed each round, which
+    also keeps the plan from growing with the rounds.
     """
     claims = _available(_claims(orders, lines), movements)
     decisions = orders.select("order_id", F.lit(True).alias("fulfilled"))
+    flags = _short_flags(claims, decisions).checkpoint(eager=True)
     while True:
-        taken = claims.join(decisions, "order_id").withColumn(
-            "_take", F.when(F.col("fulfilled"), F.col("qty")).otherwise(F.lit(0)))
-        scanned = ordered_scan(taken, ["product_id"], [F.col("ordered_at"), F.col("order_id")],
-                               sums={"_taken_through": "_take"})
-        short = scanned.withColumn(
-            "_short", F.col("qty") > F.col("available") - (F.col("_taken_through") - F.col("_take")))
-        per_order = short.groupBy("order_id").agg(
-            F.count(F.when(F.col("_short"), F.lit(1))).alias("short_products"))
+        per_order = flags.groupBy("order_id").agg(
+            F.count(F.when(F.col("short"), F.lit(1))).alias("short_products"))
         result = orders.select("order_id").join(per_order, "order_id", "left") \
-            .select("order_id", (F.coalesce("short_products", F.lit(0)) == 0).alias("fulfilled"),
-                    F.coalesce("short_products", F.lit(0)).cast("bigint").alias("short_products")) \
-            .checkpoint(eager=True)
+            .select("order_id", F.coalesce("short_products", F.lit(0)).cast("bigint")
+                    .alias("short_products")) \
+            .withColumn("fulfilled", F.col("short_products") == 0).checkpoint(eager=True)
         changed = result.join(decisions.withColumnRenamed("fulfilled", "_before"), "order_id") \
-            .filter(F.col("fulfilled") != F.col("_before")).count()
+            .filter(F.col("fulfilled") != F.col("_before")).select("order_id")
+        if changed.count() == 0:
+            return result.select("order_id", "fulfilled", F.when(F.col("fulfilled"), F.lit(0))
+                                 .otherwise(F.col("short_products")).cast("bigint")
+                                 .alias("short_products"))
         decisions = result.select("order_id", "fulfilled")
-        if changed == 0:
-            return result.withColumn("short_products",
-                                     F.when(F.col("fulfilled"), F.lit(0).cast("bigint"))
-                                     .otherwise(F.col("short_products")))
+        dirty = claims.join(changed, "order_id", "left_semi").select("product_id").distinct()
+        redo = _short_flags(claims.join(dirty, "product_id", "left_semi"), decisions)
+        flags = flags.join(dirty, "product_id", "left_anti").unionByName(redo).checkpoint(eager=True)
