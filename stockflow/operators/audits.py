@@ -117,3 +117,20 @@ def event_arrival_lag_daily(unique_events: DataFrame) -> DataFrame:
         .filter(F.col("_pos") == F.ceil(F.col("events") / 2)) \
         .select("day", F.col("lag").alias("median_lag_seconds"))
     return stats.join(medians, "day")
+
+
+def supplier_receipt_quality(receipts: DataFrame) -> DataFrame:
+    """Per supplier and month of receipt: receipts (each id once), bad ones (no
+    product, or no or non-positive quantity), ones delivered more than once,
+    and the share of bad receipts."""
+    per_receipt = receipts.groupBy("receipt_id").agg(
+        F.first("supplier").alias("supplier"), F.first("received_at").alias("received_at"),
+        F.first("product_id", ignorenulls=False).alias("product_id"),
+        F.first("quantity", ignorenulls=False).alias("quantity"),
+        F.count(F.lit(1)).alias("_copies"))
+    bad = F.col("product_id").isNull() | F.col("quantity").isNull() | (F.col("quantity") <= 0)
+    return per_receipt.groupBy("supplier", month_of("received_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count(F.when(bad, F.lit(1))).alias("bad_receipts"),
+        F.count(F.when(F.col("_copies") > 1, F.lit(1))).alias("redelivered"),
+        F.avg(bad.cast("double")).alias("bad_share"))

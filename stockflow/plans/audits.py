@@ -127,3 +127,19 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY lag, event_id) AS p
 SELECT day, COUNT(*) AS events, COUNT(*) FILTER (WHERE lag > 3600) AS late_events,
        MAX(lag) AS max_lag_seconds, MAX(CASE WHEN pos = CAST(ceil(n / 2.0) AS BIGINT) THEN lag END) AS median_lag_seconds
 FROM r GROUP BY day"""
+
+
+def supplier_receipt_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad and redelivered receipts per supplier and month, for supplier reviews."""
+    return audits.supplier_receipt_quality(Tables(spark, data_dir).receipts)
+
+
+SUPPLIER_RECEIPT_QUALITY_SQL = """
+WITH r AS (SELECT receipt_id, any_value(supplier) AS supplier, any_value(received_at) AS received_at,
+                  any_value(product_id) AS product_id, any_value(quantity) AS quantity, COUNT(*) AS copies
+           FROM receipts GROUP BY receipt_id),
+b AS (SELECT *, product_id IS NULL OR quantity IS NULL OR quantity <= 0 AS bad FROM r)
+SELECT supplier, CAST(date_trunc('month', received_at) AS DATE) AS month, COUNT(*) AS receipts,
+       COUNT(*) FILTER (WHERE bad) AS bad_receipts, COUNT(*) FILTER (WHERE copies > 1) AS redelivered,
+       AVG(CASE WHEN bad THEN 1.0 ELSE 0.0 END) AS bad_share
+FROM b GROUP BY 1, 2"""
