@@ -46,17 +46,27 @@ class RunHasher:
     def __init__(self) -> None:
         self._up = self._down = np.ones(1, U64)
 
-    def __call__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _sums(self, values: np.ndarray) -> np.ndarray:
         if len(self._up) <= len(values):
-            size = len(values) + 1 + len(values) // 4
+            size = len(values) + 2 + len(values) // 4
             up, down = np.full(size, self._base, U64), np.full(size, pow(self._base, -1, 1 << 64), U64)
             up[0] = down[0] = 1
             self._up, self._down = np.cumprod(up), np.cumprod(down)
         total = np.zeros(len(values) + 1, U64)
         np.cumsum(values * self._up[:len(values)], out=total[1:])
+        return total
+
+    def __call__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        total = self._sums(values)
         runs = (total[ends] - total[starts]) * self._down[starts]
         return mix(runs + (ends - starts).astype(U64))
 
+    def without_each(self, values: np.ndarray) -> np.ndarray:
+        """For every ``i``, the hash of all of ``values`` but the ``i``-th."""
+        total = self._sums(values)
+        runs = total[:-1] + (total[-1] - total[1:]) * self._down[1]
+        return mix(runs + U64(len(values) - 1))
+
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text, to bound memory.
