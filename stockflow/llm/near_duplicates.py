@@ -5,8 +5,8 @@ exponential scale, the smallest of the set's random arrival times (Ertl,
 "SetSketch", 2021). Equal sets have equal registers and similar sets share many,
 so documents that agree on a whole band of registers become candidates. The
 candidates' similarity is then estimated from both sketches at once by maximum
-likelihood, and those that may reach the threshold are compared on their full
-shingle sets.
+likelihood, and families of documents that may reach the threshold are compared on their
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import components, stored
+from stockflow.llm.tables import components, in_blocks, spanning_links, stored
 from stockflow.llm.text import U64, RunHasher, Words, mix, signed, slices, windows
 from stockflow.sources.tables import table_path
 
@@ -27,7 +27,9 @@ SHINGLE_WORDS = 5
 BANDS, BAND_SIZE = 32, 6
 REGISTERS = BANDS * BAND_SIZE
 #: Ratio between neighbouring register values, and the arrival rate of each element.
-BASE, RATE = 1.001, 20.0
+BASE, RATE = 1.08, 20.0
+#: Sketches, and shingles, of which a group of documents compared in one task has about twice as many at most.
+BLOCK_SKETCHES, BLOCK_SHINGLES = 1000, 500_000
 #: Standard errors by which an estimate may fall short before a pair is given up.
 MARGIN = 5.0
 
@@ -53,7 +55,7 @@ def registers(elements: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
         elements, owner, time = elements[going], owner[going], time[going]
     with np.errstate(divide="ignore"):
         scale = 1 - np.log(earliest / (RATE * REGISTERS)) / np.log(BASE)
-    return np.clip(np.floor(scale), 0, 65535).astype(np.uint16).reshape(sets, REGISTERS)
+    return np.clip(np.floor(scale), 0, 255).astype(np.uint8).reshape(sets, REGISTERS)
 
 
 def estimated_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
@@ -117,47 +119,61 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
-def _may_link(threshold: int):
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pairs in batches:
-            if len(pairs):
-                left, right = (np.frombuffer(b"".join(pairs[c]), np.uint16).reshape(-1, REGISTERS)
-                               for c in ("sketch_a", "sketch_b"))
-                goal = threshold / 100
-                slack = MARGIN * np.sqrt(goal * (1 - goal) / REGISTERS)
-                found = estimated_similarity(left, right, pairs.n_a.to_numpy(float), pairs.n_b.to_numpy(float))
-                yield pairs.loc[found >= goal - slack, ["a", "b"]]
-    return keep
+def _may_link(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray,
+              threshold: int) -> np.ndarray:
+    """Which pairs may reach the threshold, by their sketches and sizes."""
+    goal = threshold / 100
+    slack = MARGIN * np.sqrt(goal * (1 - goal) / REGISTERS)
+    near = np.minimum(n_left, n_right) >= goal * np.maximum(n_left, n_right) - 1e-9
+    near[near] = (left[near] == right[near]).mean(axis=1) >= goal - 1.5 * slack
+    near[near] = estimated_similarity(left[near], right[near], n_left[near], n_right[near]) >= goal - slack
+    return near
 
 
-def _confirmed(threshold: int):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RunHasher()
-        for batch in (part for whole in batches for part in slices(whole, "text_a")):
-            left, at = _shingles(batch["text_a"], hasher)
-            right, to = _shingles(batch["text_b"], hasher)
-            linked = []
-            for i in range(batch.num_rows):
-                a, b = _distinct(left[at[i]:at[i + 1]]), _distinct(right[to[i]:to[i + 1]])
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * both >= threshold * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+def _likely_pairs(threshold: int):
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in batches:
+            left, right = (np.frombuffer(b"".join(pairs[c]), np.uint8).reshape(-1, REGISTERS)
+                           for c in ("sketch_a", "sketch_b"))
+            yield pairs.loc[_may_link(left, right, pairs.n_a.to_numpy(float), pairs.n_b.to_numpy(float), threshold),
+                            ["a", "b"]]
     return keep
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
-    one = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"),
-                          F.col("sketch").alias("sketch_a"))
-    other = one.toDF("b", "n_b", "sketch_b")
-    likely = stored(pairs.join(one, "a").join(other, "b")
-                    .where(100 * F.least("n_a", "n_b") >= threshold * F.greatest("n_a", "n_b"))
-                    .mapInPandas(_may_link(threshold), "a long, b long"), "likely-pairs")
-    ends = likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    needed = texts.join(ends, "doc_id", "left_semi").select("doc_id", "text")
-    return (likely.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirmed(threshold), "a long, b long"))
+def _likely_in_block(threshold: int):
+    def links(block: pa.Table) -> pa.Table:
+        ids, sizes = block["doc_id"].to_numpy(), block["n_shingles"].to_numpy().astype(float)
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        linked = np.zeros((len(ids), len(ids)), bool)
+        for i in range(len(ids) - 1):
+            rest = slice(i + 1, None)
+            linked[i, rest] = _may_link(np.broadcast_to(sketches[i], sketches[rest].shape), sketches[rest],
+                                        np.full(len(ids) - i - 1, sizes[i]), sizes[rest], threshold)
+        return spanning_links(linked | linked.T, ids)
+    return links
+
+
+def _links_in_block(threshold: int):
+    """Compare the full shingle sets of all documents in a block."""
+    def links(block: pa.Table) -> pa.Table:
+        column = block["text"].combine_chunks()
+        shingles, bounds = _shingles(column, RunHasher())
+        sets = [_distinct(shingles[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        sizes = np.array([len(s) for s in sets])
+        known, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        column_of = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[at]
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        order = np.argsort(column_of, kind="stable")
+        column_of, owner = column_of[order], owner[order]
+        for start in range(0, int((count > 1).sum()), 2048):
+            a, b = np.searchsorted(column_of, [start, start + 2048])
+            has = np.zeros((len(sets), 2048), np.float32)
+            has[owner[a:b], column_of[a:b] - start] = 1
+            both += has @ has.T
+        union = sizes[:, None] + sizes[None, :] - both
+        return spanning_links(100 * both >= threshold * union, block["doc_id"].to_numpy())
+    return links
 
 
 def near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
@@ -175,9 +191,10 @@ def near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
     not read.
 
     Documents with equal sets form one class, so copies are never compared with each
-    other. Within a band's bucket all members are compared with a few pivots first;
-    after each round only buckets that still hold unconnected members go on, with
-    more pivots, until every pair in them is either compared or connected.
+    other. Within a band's bucket all members are first compared with one of them. Only
+    in buckets that this leaves unconnected are all sketches compared, in blocks of
+    bounded size. What is connected so far forms a family, in which full sets are
+    compared, in blocks again. Blocks return just enough links to connect what they found.
     """
     texts = documents.select("doc_id", "text")
     features = stored(texts.mapInArrow(_sketch, _SKETCH), "sketches")
@@ -186,43 +203,42 @@ def near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
     sketches = stored(features.where("sketch is not null")
                       .join(classes.select("set_key", F.col("first_id").alias("doc_id")),
                             ["set_key", "doc_id"], "left_semi")
-                      .select("doc_id", "n_shingles", "bands", "sketch"), "class-sketches")
-
-    rows = sketches.select(F.explode("bands").alias("band"), "doc_id")
-    crowded = rows.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    open_rows = stored(rows.join(crowded.where("low < high").select("band"), "band")
-                       .withColumn("component", F.col("doc_id")), "band-rows")
-    links, groups, pivots_per_bucket = None, None, 1
-    while open_rows.take(1):
-        pivots = (open_rows.groupBy("band", F.pmod(F.xxhash64("doc_id"), F.lit(pivots_per_bucket)).alias("part"))
-                  .agg(F.min("doc_id").alias("pivot"), F.min_by("component", "doc_id").alias("pivot_component"))
-                  .drop("part"))
-        pairs = (open_rows.join(pivots, "band").where("component <> pivot_component")
-                 .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-                 .distinct())
-        found = stored(_links(pairs, sketches, texts, threshold), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        left = (open_rows.join(pivots.select("band", F.col("pivot").alias("doc_id")), ["band", "doc_id"], "left_anti")
-                .select("band", "doc_id")
-                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
-        unsettled = (left.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low < high").select("band"))
-        open_rows = stored(left.join(unsettled, "band").select("band", "doc_id", "component"), "band-rows")
-        pivots_per_bucket *= 8
-
-    if groups is None:
-        named = classes.withColumn("component_id", F.col("first_id"))
-    else:
-        named = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-                 .withColumn("component_id", F.coalesce("component", "first_id")))
-    return (features.select("doc_id", "n_shingles", "set_key")
-            .join(named.select("set_key", "component_id"), "set_key", "left")
+                      .select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"]), "class-sketches")
+    families = _families(sketches, threshold)
+    members = texts.join(families.withColumnRenamed("node", "doc_id"), "doc_id").join(
+        sketches.select("doc_id", "n_shingles"), "doc_id").dropDuplicates(["doc_id"])
+    links = (in_blocks(members, "component", F.greatest("n_shingles", F.lit(500)), BLOCK_SHINGLES)
+             .applyInArrow(_links_in_block(threshold), "a long, b long"))
+    named = (classes.join(components(links).withColumnRenamed("node", "first_id"), "first_id", "left")
+             .select("set_key", F.coalesce("component", "first_id").alias("component_id")))
+    return (features.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _families(sketches: DataFrame, threshold: int) -> DataFrame:
+    """``(node, component)`` of documents connected by pairs that may reach the threshold."""
+    rows = sketches.select(F.explode("bands").alias("band"), "doc_id")
+    shared = (rows.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
+              .where("pivot < last").select("band", "pivot"))
+    rows = stored(rows.join(shared, "band"), "band-rows")
+    one = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"),
+                          F.col("sketch").alias("sketch_a"))
+    pairs = rows.where("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    likely = stored(pairs.join(one, "a").join(one.toDF("b", "n_b", "sketch_b"), "b")
+                    .mapInPandas(_likely_pairs(threshold), "a long, b long"), "likely-pairs")
+
+    placed = (rows.select("band", "doc_id").join(components(likely).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    unconnected = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("band"))
+    rest = (placed.select("band", "doc_id").join(unconnected, "band")
+            .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    more = (in_blocks(rest, "band", 1, BLOCK_SKETCHES)
+            .applyInArrow(_likely_in_block(threshold), "a long, b long"))
+    return components(likely.union(more))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table, at 85 percent similarity."""
     return near_duplicates(spark.read.parquet(table_path(data_dir, "documents")), threshold=85)

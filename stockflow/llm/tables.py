@@ -1,9 +1,15 @@
-"""Intermediate tables and connected components in the session's shared folder."""
+"""Intermediate tables, connected components and comparisons within large groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from stockflow.session import new_run_dir
 
@@ -43,3 +49,44 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "high")
         edges = stored(small.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
                        .union(least.select("high", "least")).distinct(), "edges")
+
+
+def in_blocks(rows: DataFrame, key: str, weight: Column | int, limit: int) -> GroupedData:
+    """Group ``rows`` so that any two of one ``key`` meet in a group of bounded size.
+
+    A key whose weights exceed ``limit`` is dealt into parts by the hash of ``doc_id``, and each
+    pair of its parts forms a group. Rows must have different ``doc_id`` within a key.
+    """
+    parts = (rows.groupBy(key).agg(F.sum(weight if isinstance(weight, Column) else F.lit(weight)).alias("weight"))
+             .select(key, (1 + F.floor(F.col("weight") / limit)).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    return (rows.join(parts, key).withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .where("parts = 1 or part <> other")
+            .groupBy(key, F.least("part", "other"), F.greatest("part", "other")))
+
+
+def spanning_links(linked: np.ndarray, ids: np.ndarray) -> pa.Table:
+    """Few links ``(a, b)`` that connect the same ids as a symmetric boolean matrix does."""
+    label = np.arange(len(ids))
+    while True:
+        least = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1, initial=len(ids)))
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    other = np.flatnonzero(label != np.arange(len(ids)))
+    return pa.table({"a": pa.array(ids[label[other]], pa.int64()), "b": pa.array(ids[other], pa.int64())})
+
+
+def write_file(folder: str, name: str, data: bytes) -> None:
+    """Write one file to the shared folder from inside a task.
+
+    It gets its name only when complete, and a task that runs again replaces it with its like.
+    """
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path, recursive=True)
+    unfinished = f"{path}/_{name}.{uuid.uuid4().hex}"
+    with store.open_output_stream(unfinished) as out:
+        out.write(data)
+    store.move(unfinished, f"{path}/{name}")
