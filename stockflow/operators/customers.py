@@ -70,10 +70,13 @@ def register_customers(persons: DataFrame, requests: DataFrame) -> tuple[DataFra
     nothing, since every added name is then registered.
     """
     outcomes = registration_outcomes(persons, requests)
-    added = number_added(outcomes, next_customer_id(persons))
-    rejected = outcomes.filter(F.col("outcome") != F.lit(ADDED)) \
+    return number_added(outcomes, next_customer_id(persons)), rejected_requests(outcomes)
+
+
+def rejected_requests(outcomes: DataFrame) -> DataFrame:
+    """``request_id, reason`` of every request that was turned down."""
+    return outcomes.filter(F.col("outcome") != F.lit(ADDED)) \
         .select("request_id", F.col("outcome").alias("reason"))
-    return added, rejected
 
 
 def as_registry_rows(added: DataFrame) -> DataFrame:

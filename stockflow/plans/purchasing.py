@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.operators import fulfilment
 from stockflow.operators import orders as ord_ops
 from stockflow.plans.common import Run, Tables
-from stockflow.sources.tables import AppendableTable, table_path, write_new
+from stockflow.sources.tables import AppendableTable, BatchStore, claim_batch, table_path
 
 
 class OrderBook:
@@ -25,34 +23,45 @@ class OrderBook:
 
 
 def run_purchases(spark: SparkSession, t: Tables, book: OrderBook, requests: DataFrame,
-                  run: Run, batch: str = "batch") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decide a batch and record it: verdicts first, then lines, then headers.
+                  run: Run, batch: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide a batch and record it: decisions first, then lines, then headers.
 
+    ``batch`` names these requests for good; other requests under a used name are refused.
+    Verdicts and priced lines are written together before anything is appended, and a
+    rerun goes on from them: an interrupted batch is finished as it was decided, even if
+    prices or clients have changed since, and a finished one returns its result again.
     Lines are appended before their headers, so an interrupted run leaves only
-    header-less lines, which the ledger's join leaves out. A rerun of the
-    batch decides the same orders again (their headers are not in yet), finds
-    the batch's lines already appended and appends only the headers; a rerun
-    after success rejects every order as already existing.
+    header-less lines, which the ledger's join leaves out; the next run appends what a
+    decided batch still lacks before it decides its own. The same requests under a new
+    name are all rejected as already existing.
     """
-    attempt = run.path("purchases", f"{batch}@{uuid.uuid4().hex[:8]}")
-    verdicts = ord_ops.order_verdicts(requests, book.headers.current(), t.persons, t.goods)
-    verdicts = spark.read.parquet(write_new(verdicts, os.path.join(attempt, "verdicts")))
-    lines = spark.read.parquet(write_new(ord_ops.accepted_lines(requests, t.goods, verdicts),
-                                         os.path.join(attempt, "lines")))
-    orders = spark.read.parquet(write_new(ord_ops.accepted_orders(verdicts),
-                                          os.path.join(attempt, "orders")))
-    rejected = spark.read.parquet(write_new(ord_ops.rejected_orders(verdicts),
-                                            os.path.join(attempt, "rejected")))
+    claim_batch(BatchStore(spark, run.path("purchase_requests")), requests, batch)
+    decisions = BatchStore(spark, run.path("purchase_decisions"))
+    for earlier in sorted(decisions.batches().keys() - book.headers.batches().keys()):
+        _record(decisions.read(earlier), book, earlier)
+    if batch not in decisions.batches():
+        verdicts = ord_ops.order_verdicts(requests, book.headers.current(), t.persons, t.goods)
+        lines = ord_ops.accepted_lines(requests, t.goods, verdicts)
+        decisions.write_once(verdicts.select(F.struct(*verdicts.columns).alias("verdict")).unionByName(
+            lines.select(F.struct(*lines.columns).alias("line")), allowMissingColumns=True), batch)
+    orders, lines, rejected = _record(decisions.read(batch), book, batch)
+    return orders, lines, BatchStore(spark, run.path("purchases_rejected")).write_once(rejected, batch)
+
+
+def _record(decided: DataFrame, book: OrderBook, batch: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    verdicts = decided.filter("verdict IS NOT NULL").select("verdict.*")
+    lines = decided.filter("line IS NOT NULL").select("line.*")
+    orders = ord_ops.accepted_orders(verdicts)
     book.lines.append(lines, batch)
     book.headers.append(orders, batch)
-    return orders, lines, rejected
+    return orders, lines, ord_ops.rejected_orders(verdicts)
 
 
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject a batch of purchase requests and record the accepted ones."""
     t = Tables(spark, data_dir)
     run = Run(spark, "place-orders")
-    orders, _, _ = run_purchases(spark, t, OrderBook(spark, data_dir, run), t.order_requests, run)
+    orders, _, _ = run_purchases(spark, t, OrderBook(spark, data_dir, run), t.order_requests, run, "requests")
     return orders
 
 

@@ -1,15 +1,14 @@
 """The daily end-to-end run: decide the day's purchases, record them, refresh StoreState.
 
-1. The saved StoreState is the snapshot of the current ledger.
-2. The day's requests are decided and priced; accepted lines are appended
+1. The day's requests are decided and priced; accepted lines are appended
    before their order headers, rejections are written with their reason.
-3. The new movements are the lines of the newly accepted orders (lines left
-   without a header by an earlier unfinished write count too, once their
-   header exists); they are folded into the saved state, which is published
-   as the next snapshot.
+2. The new movements are all receipts and purchase batches that the saved StoreState
+   doesn't contain yet, whichever day they come from: late receipts and batches that an
+   earlier run left unfinished count, too. They are folded into the saved state,
+   which is published as the next snapshot.
 
-Running the same batch again after success changes nothing: every order is
-then rejected as already existing, so there are no new movements.
+Running the same batch again after success changes nothing, since the state contains
+its orders already.
 """
 
 from __future__ import annotations
@@ -17,25 +16,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockflow.operators.ledger import receipt_movements, sale_movements
+from stockflow.operators.ledger import receipt_movements, sale_movements, unique_receipts
 from stockflow.operators.store_state import build_store_state, update_store_state
 from stockflow.plans.common import LEDGER_CTE, STATE_CTE, Run, Tables
 from stockflow.plans.purchasing import _VERDICT_SQL, OrderBook, run_purchases
 from stockflow.sources import snapshots
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.sources.tables import load_table, write_new
+from stockflow.sources.tables import write_new
 
 
 class DailyRefresh:
-    """One warehouse's saved state and order book, refreshed batch by batch.
-
-    Before a batch is applied, the state version it will produce is recorded
-    under the batch's name. A rerun of a batch whose version is published
-    returns that version unchanged; a rerun after a crash recomputes the same
-    version from the version before it, taking the batch's movements from the
-    order headers appended under the batch's name. So each batch's purchases
-    enter the state exactly once.
+    """One warehouse's saved state and order book in a lasting folder, refreshed batch by batch.
+
+    ``run`` names the folder; a later run with the same one goes on where this one ended.
+    Every state version comes with lists of the receipts and purchase batches that it added.
+    They are written before the state itself, under the same attempt name, so only those of
+    published versions count, and each movement enters the state exactly once.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, run: Run):
@@ -44,42 +42,56 @@ class DailyRefresh:
         self.run = run
         self.book = OrderBook(spark, data_dir, run)
         self.state_root = run.path("store_state")
-        self.markers = run.path("applied_batches")
-
-    def ledger(self) -> DataFrame:
-        return receipt_movements(self.t.receipts).unionByName(
-            sale_movements(self.book.lines.current(), self.book.headers.current()))
-
-    def _state(self, version: int) -> DataFrame:
-        return load_table(self.spark, snapshots.version_folder(self.spark, self.state_root, version),
-                          "store_state")
-
-    def _marked_version(self, batch: str) -> int | None:
-        for entry in sorted(snapshots.list_names(self.spark, self.markers)):
-            label, _, _ = entry.rpartition("@")
-            folder = f"{self.markers}/{entry}"
-            if label == batch and snapshots.path_exists(self.spark, f"{folder}/_SUCCESS"):
-                return int(self.spark.read.parquet(folder).first()["version"])
-        return None
+        self.contents = run.path("store_state_contents")
+
+    def _contained(self, what: str, schema: str) -> DataFrame:
+        """The receipts or purchase batches in the published versions."""
+        attempts = [folder.rsplit("-", 1)[1] for folder in
+                    snapshots.finished_versions(self.spark, self.state_root).values()]
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.contents}/{a}/{what}" for a in attempts])
+
+    def state(self) -> DataFrame:
+        """The newest published StoreState."""
+        return snapshots.read_latest(self.spark, self.state_root, "store_state")
+
+    def _publish(self, receipts: DataFrame, batches: list[str], state: DataFrame, version: int) -> None:
+        attempt = uuid.uuid4().hex[:8]
+        write_new(receipts.select("receipt_id"), f"{self.contents}/{attempt}/receipts")
+        write_new(self.spark.createDataFrame([(b,) for b in batches], "batch string"),
+                  f"{self.contents}/{attempt}/batches")
+        snapshots.publish(state, self.state_root, version, attempt)
+
+    def refresh(self) -> DataFrame:
+        """Bring the saved state up to date with all receipts and recorded purchases."""
+        recorded = self.book.headers.batches()
+        version = snapshots.latest_version(self.spark, self.state_root)
+        receipts = unique_receipts(self.t.receipts)
+        if version is None:
+            ledger = receipt_movements(receipts).unionByName(
+                sale_movements(self.book.lines.current(), self.book.headers.current()))
+            self._publish(receipts, sorted(recorded), build_store_state(ledger), 0)
+            return self.state()
+        known = {row["batch"] for row in self._contained("batches", "batch string").collect()}
+        batches = sorted(recorded.keys() - known)
+        contained = self._contained("receipts", "receipt_id string").toDF("contained_id")
+        new = receipts.join(contained, F.col("receipt_id").eqNullSafe(F.col("contained_id")), "left_anti")
+        if not batches and not new.take(1):
+            return self.state()
+        movements = receipt_movements(new)
+        if batches:
+            headers = self.spark.read.schema(SCHEMAS["placed_orders"]).parquet(*[recorded[b] for b in batches])
+            movements = movements.unionByName(sale_movements(self.book.lines.current(), headers))
+        self._publish(new, batches, update_store_state(self.state(), movements), version + 1)
+        return self.state()
 
     def apply(self, requests: DataFrame, batch: str) -> DataFrame:
-        version = self._marked_version(batch)
-        if version is not None and snapshots.is_finished(self.spark, self.state_root, version):
-            return self._state(version)
+        """Decide and record one batch of purchase requests, then refresh the state."""
         if snapshots.latest_version(self.spark, self.state_root) is None:
-            snapshots.publish(build_store_state(self.ledger()), self.state_root, 0)
-        if version is None:
-            version = snapshots.latest_version(self.spark, self.state_root) + 1
-            write_new(self.spark.createDataFrame([(version,)], "version int"),
-                      f"{self.markers}/{batch}@{uuid.uuid4().hex[:8]}")
-        prior = self._state(version - 1)
+            self.refresh()
         run_purchases(self.spark, self.t, self.book, requests, self.run, batch)
-        folder = self.book.headers.batches().get(batch)
-        headers = load_table(self.spark, folder, "placed_orders") if folder else \
-            self.spark.createDataFrame([], SCHEMAS["placed_orders"])
-        new_movements = sale_movements(self.book.lines.current(), headers)
-        snapshots.publish(update_store_state(prior, new_movements), self.state_root, version)
-        return self._state(version)
+        return self.refresh()
 
 
 def daily_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators import customers as cust
 from stockflow.plans.common import Run, Tables
-from stockflow.sources.tables import AppendableTable, table_path, write_new
+from stockflow.sources.tables import AppendableTable, BatchStore, claim_batch, table_path
 
 
 def registry(spark: SparkSession, data_dir: str, run: Run) -> AppendableTable:
@@ -20,27 +17,37 @@ def registry(spark: SparkSession, data_dir: str, run: Run) -> AppendableTable:
 
 
 def run_registration(spark: SparkSession, persons: AppendableTable, requests: DataFrame,
-                     run: Run, batch: str = "batch") -> tuple[DataFrame, DataFrame]:
+                     run: Run, batch: str) -> tuple[DataFrame, DataFrame]:
     """Decide one batch, store its outcomes, append the new clients to the registry.
 
-    Added and rejected requests are written first, so the numbering is fixed
-    once; the registry append then copies the written rows. A rerun of the
-    same batch after success registers nothing new, since every name it
-    added is then registered.
+    ``batch`` names these requests for good; other requests under a used name are refused.
+    All outcomes are written first, as one table, so they and the numbering are fixed once;
+    the registry append then copies the written rows. A run that finds a decided batch
+    missing from the registry appends it before it decides its own, so no name and no id is
+    given twice. A rerun of the batch returns the same outcomes. The same requests under a
+    new name register nobody, since every name they added is then registered.
     """
-    attempt = run.path("registrations", f"{batch}@{uuid.uuid4().hex[:8]}")
-    added, rejected = cust.register_customers(persons.current(), requests)
-    added = spark.read.parquet(write_new(added, os.path.join(attempt, "added")))
-    rejected = spark.read.parquet(write_new(rejected, os.path.join(attempt, "rejected")))
-    persons.append(cust.as_registry_rows(added), batch)
-    return added, rejected
+    claim_batch(BatchStore(spark, run.path("sign_ups")), requests, batch)
+    decisions = BatchStore(spark, run.path("sign_up_decisions"))
+    for earlier in sorted(decisions.batches().keys() - persons.batches().keys()):
+        persons.append(cust.as_registry_rows(_added(decisions.read(earlier))), earlier)
+    if batch not in decisions.batches():
+        added, rejected = cust.register_customers(persons.current(), requests)
+        decisions.write_once(added.unionByName(rejected, allowMissingColumns=True), batch)
+    decided = decisions.read(batch)
+    persons.append(cust.as_registry_rows(_added(decided)), batch)
+    return _added(decided), decided.filter("reason IS NOT NULL").select("request_id", "reason")
+
+
+def _added(decided: DataFrame) -> DataFrame:
+    return decided.filter("reason IS NULL").drop("reason")
 
 
 def register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the new clients of a batch of sign-up requests."""
     t = Tables(spark, data_dir)
     run = Run(spark, "register-customers")
-    added, _ = run_registration(spark, registry(spark, data_dir, run), t.person_requests, run)
+    added, _ = run_registration(spark, registry(spark, data_dir, run), t.person_requests, run, "requests")
     return added
 
 
@@ -72,8 +79,7 @@ FROM outcomes WHERE outcome = 'added'"""
 def register_customers_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-up requests the bulk registration turns down, with the reason."""
     t = Tables(spark, data_dir)
-    _, rejected = cust.register_customers(t.persons, t.person_requests)
-    return rejected
+    return cust.rejected_requests(cust.registration_outcomes(t.persons, t.person_requests))
 
 
 REGISTER_CUSTOMERS_REJECTED_SQL = _OUTCOME_SQL + """

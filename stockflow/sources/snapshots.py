@@ -62,9 +62,11 @@ def is_finished(spark: SparkSession, root: str, version: int) -> bool:
     return version in finished_versions(spark, root)
 
 
-def publish(df: DataFrame, root: str, version: int) -> str:
+def publish(df: DataFrame, root: str, version: int, token: str | None = None) -> str:
     """Write ``df`` as ``version`` under ``root`` and return its folder.
 
+    ``token`` names the attempt, for tables that belong to it; by default it is random.
+
     Every attempt writes a folder of its own, ``v<version>-<token>``; an attempt
     that crashed never gets ``_SUCCESS`` and is simply passed over by readers,
     so nothing has to be cleaned up or overwritten. A finished version is never
@@ -73,7 +75,7 @@ def publish(df: DataFrame, root: str, version: int) -> str:
     spark = df.sparkSession
     if is_finished(spark, root, version):
         raise FileExistsError(f"version {version} under {root} is already published")
-    folder = f"{root.rstrip('/')}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root.rstrip('/')}/v{version:08d}-{token or uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(folder)
     return folder
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.sources import snapshots
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.sources.tables import check_columns, file_columns
+from stockflow.sources.tables import check_files
 
 
 def _stream_path(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -41,8 +41,8 @@ def file_stream(spark: SparkSession, path: str, name: str,
     The files present at start are checked for the declared columns first, so
     a source lacking one is refused instead of streaming nulls.
     """
+    check_files(spark, path, name)
     schema = SCHEMAS[name]
-    check_columns(file_columns(spark, path), schema, f"stream {name} at {path}")
     source, base = _stream_path(spark, path)
     return (spark.readStream.schema(schema).option("basePath", base)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))

@@ -147,6 +147,8 @@ class StreamPurchases:
         self.decided.publish(decided, version)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Micro-batches publish even versions, so a flush after any of them has the odd one.
+        batch_id *= 2
         if self.progress.done(batch_id):
             return
         grace = F.expr(f"INTERVAL {int(self.grace.total_seconds())} SECONDS")
@@ -192,15 +194,19 @@ class StreamPurchases:
                               batch_id)
 
     def flush(self) -> None:
-        """At the end of the input, decide every order still pending."""
+        """At the end of the input, decide every order still pending.
+
+        If more input arrives later, the stream goes on; rows of orders decided here are late.
+        """
         versions = self.progress.versions()
         if not versions:
             return
         final = max(versions) + 1
-        if self.decided.done(final):
+        if self.pending.done(final):
             return
         pending = self.pending.latest_before(final)
         self._decide(pending if pending is not None else self._empty_requests(), final)
+        self.pending.publish(self._empty_requests(), final)
 
     def results(self) -> DataFrame:
         """One row per decided order: its outcome and, if accepted, its total."""

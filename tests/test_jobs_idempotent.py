@@ -13,6 +13,8 @@ from stockflow.plans.purchasing import OrderBook, run_purchases
 from stockflow.plans.refresh import DailyRefresh
 from stockflow.plans.registry import registry, run_registration
 from stockflow.sources import snapshots
+from stockflow.sources.tables import ReusedBatch, SchemaMismatch
+from stockflow.streaming.common import file_stream
 
 
 def test_registration_replay_adds_nothing(spark, small_dir, scratch):
@@ -83,16 +85,91 @@ def test_rerun_after_crash_between_lines_and_headers(spark, small_dir, scratch):
     assert appended.groupBy("order_id", "line_no").count().filter("count > 1").count() == 0
 
 
-def test_daily_refresh_recovers_after_crash_before_state(spark, small_dir, scratch):
-    run = Run(spark, "test", root=os.path.join(scratch, "day-crash"))
+class Stop(Exception):
+    """Stands for a run that ends before its work is done."""
+
+
+def stopping(*_):
+    raise Stop
+
+
+def rebuilt_state(job):
+    return build_store_state(stock_movements(job.t.receipts, job.book.lines.current(), job.book.headers.current()))
+
+
+def halves(df, key):
+    part = F.pmod(F.xxhash64(key), F.lit(2))
+    return df.filter(part == 0), df.filter(part == 1)
+
+
+def test_every_batch_is_stored_and_names_stand_for_their_rows(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    run = Run(spark, "test", root=os.path.join(scratch, "two"))
+    book, persons = OrderBook(spark, small_dir, run), registry(spark, small_dir, run)
+    placed = 0
+    for name, part in zip("ab", halves(t.order_requests, "order_id")):
+        placed += run_purchases(spark, t, book, part, run, name)[0].count()
+    assert book.headers.current().count() == t.placed_orders.count() + placed
+    added = [run_registration(spark, persons, part, run, name)[0]
+             for name, part in zip("ab", halves(t.person_requests, "request_id"))]
+    assert persons.current().count() == t.persons.count() + added[0].count() + added[1].count()
+    assert added[0].join(added[1], "customer_id").count() == 0
+    again, _ = run_registration(spark, persons, halves(t.person_requests, "request_id")[0], run, "a")
+    assert spark_rows(again) == spark_rows(added[0])
+    with pytest.raises(ReusedBatch):
+        run_purchases(spark, t, book, t.order_requests, run, "a")
+    with pytest.raises(ReusedBatch):
+        run_registration(spark, persons, t.person_requests, run, "b")
+    with pytest.raises(ReusedBatch):
+        book.lines.append(t.order_lines, "a")
+
+
+def test_interrupted_batch_keeps_its_prices(spark, small_dir, scratch, monkeypatch):
+    t = Tables(spark, small_dir)
+    run = Run(spark, "test", root=os.path.join(scratch, "prices"))
+    book = OrderBook(spark, small_dir, run)
+    with monkeypatch.context() as patch:
+        patch.setattr(book.headers, "append", stopping)
+        with pytest.raises(Stop):
+            run_purchases(spark, t, book, t.order_requests, run, "day")
+    t._read["goods"] = t.goods.withColumn("unit_price", (F.col("unit_price") * 2).cast("decimal(12,2)"))
+    run_purchases(spark, t, book, t.order_requests, run, "day")
+    new = book.headers.current().join(t.placed_orders, "order_id", "left_anti")
+    totals = book.lines.current().groupBy("order_id").agg(F.sum("amount").alias("lines_total")).join(new, "order_id")
+    assert totals.count() > 0 and totals.filter("lines_total <> total").count() == 0
+
+
+def test_refresh_after_late_receipts_and_an_interrupted_batch_equals_rebuild(spark, small_dir, scratch, monkeypatch):
+    run = Run(spark, "test", root=os.path.join(scratch, "lasting"))
     job = DailyRefresh(spark, small_dir, run)
-    job.apply(job.t.order_requests.limit(0), "warmup")
-    # Made-up crash for the test: a first attempt recorded the batch's version and
-    # appended its orders, then stopped before publishing the state.
-    from stockflow.sources.tables import write_new
-    write_new(spark.createDataFrame([(2,)], "version int"), f"{job.markers}/day@crashed1")
-    run_purchases(spark, job.t, job.book, job.t.order_requests, run, "day")
-    after = job.apply(job.t.order_requests, "day")
-    rebuilt = build_store_state(stock_movements(job.t.receipts, job.book.lines.current(),
-                                                job.book.headers.current()))
-    assert spark_rows(after) == spark_rows(rebuilt.select(*after.columns))
+    receipts = job.t.receipts
+    early, late = halves(receipts, "receipt_id")
+    first, second = halves(job.t.order_requests, "order_id")
+    job.t._read["receipts"] = early
+    job.refresh()
+    with monkeypatch.context() as patch:
+        patch.setattr(job, "refresh", stopping)
+        with pytest.raises(Stop):
+            job.apply(first, "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "publish", stopping)
+        with pytest.raises(Stop):
+            job.apply(first, "first")
+    job = DailyRefresh(spark, small_dir, run)
+    assert spark_rows(job.apply(second, "second")) == spark_rows(rebuilt_state(job))
+    assert late.count() > 0
+    after = spark_rows(job.apply(first, "first"))
+    assert after == spark_rows(rebuilt_state(job))
+    assert max(snapshots.finished_versions(spark, job.state_root)) == 1
+
+
+def test_a_table_with_one_file_lacking_a_column_is_refused(spark, small_dir, scratch):
+    folder = os.path.join(scratch, "receipts.parquet")
+    receipts = Tables(spark, small_dir).receipts
+    receipts.coalesce(1).write.parquet(folder)
+    assert Tables(spark, scratch).receipts.count() == receipts.count()
+    receipts.drop("quantity").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        Tables(spark, scratch).receipts
+    with pytest.raises(SchemaMismatch):
+        file_stream(spark, folder, "receipts")

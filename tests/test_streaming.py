@@ -6,6 +6,7 @@ compares the drained stream with the batch result.
 """
 
 import os
+import shutil
 import time
 
 import duckdb
@@ -142,3 +143,19 @@ def test_purchase_stream_independent_of_batches(spark, small_dir, scratch):
     assert results[0] == results[1]
     verdicts = ord_ops.order_verdicts(t.order_requests, t.placed_orders, t.persons, t.goods)
     assert len(results[0]) == verdicts.count()
+
+
+def test_purchase_stream_goes_on_after_a_flush(spark, small_dir, scratch):
+    src = os.path.join(small_dir, "order_requests.parquet")
+    t = Tables(spark, small_dir)
+    cut_into_files(src, os.path.join(scratch, "all"), "submitted_at, order_id, line_no", 3)
+    feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    os.makedirs(feed)
+    for name in sorted(os.listdir(os.path.join(scratch, "all"))):
+        shutil.copy(os.path.join(scratch, "all", name), feed)
+        job = requests.StreamPurchases(spark, t.placed_orders, t.persons, t.goods, out)
+        run_until_drained(requests.start_place_orders(job, feed, out))
+        job.flush()
+        job.flush()
+    decided = [r.order_id for r in job.results().collect()]
+    assert sorted(decided) == sorted(r.order_id for r in t.order_requests.select("order_id").distinct().collect())
