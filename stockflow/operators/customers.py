@@ -105,6 +105,25 @@ def customer_name_duplicates(persons: DataFrame) -> DataFrame:
         .filter(F.col("clients") >= 2)
 
 
+def merged_clients(persons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clients, replaced)`` after merging clients whose names match up to case and spacing.
+
+    A group keeps its lowest id and that id's name, its first known phone and email by id, and its
+    earliest registration. ``replaced`` maps each id that goes (``merged_id``) to ``customer_id``.
+    A client with an empty name is merged with nobody.
+    """
+    own = F.concat(F.lit(" "), F.col("customer_id").cast("string"))
+    keyed = keyed_names(persons).select("customer_id", F.when(F.coalesce(F.col("name_key"), F.lit("")) == "", own)
+                                        .otherwise(F.col("name_key")).alias("_group"))
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("customer_id"))).alias(c)
+    groups = persons.join(keyed, "customer_id").groupBy("_group").agg(
+        F.array_sort(F.collect_list("customer_id")).alias("_ids"), F.min_by("name", "customer_id").alias("name"),
+        first("phone"), first("email"), F.min("registered_at").alias("registered_at"))
+    clients = groups.select(F.col("_ids")[0].alias("customer_id"), "name", "phone", "email", "registered_at",
+                            F.slice("_ids", 2, F.greatest(F.size("_ids") - 1, F.lit(0))).alias("merged_ids"))
+    return clients, clients.select(F.explode("merged_ids").alias("merged_id"), "customer_id")
+
+
 def _deletions(keys: DataFrame) -> DataFrame:
     """``key, pos, variant``: the key with its ``pos``-th code point removed."""
     variants = F.expr("transform(sequence(1, char_length(key)), "

@@ -5,20 +5,21 @@ for every product on it, its quantity is at most the product's ledger
 balance at the order's time minus what earlier fulfilled orders of the batch
 took; an order that is not fulfilled takes nothing.
 
-Each decision depends on the decisions before it, so the answer is the
-unique fixed point of ``d[o] = check(o, d[earlier orders])``. It is reached
-by rounds: start with every order fulfilled, and in each round recompute
-every decision from the previous round's decisions. After round ``k`` the
-first ``k`` orders are final, and once a round changes nothing the decisions
-are exactly the sequential ones; in practice a few rounds suffice, because a
-change only propagates through orders that compete for a product short of
-stock. A round is one balanced ordered scan per product (running consumption
-in order), so no task ever holds a whole hot product.
+Each decision depends on the decisions before it. They are found in rounds that close in on
+the answer from both sides. An order that is covered even if all open orders before it are
+fulfilled is surely fulfilled; one that falls short of what those sure ones leave surely
+isn't. Both are final: what they take comes off the stock, and the next round looks only
+at the orders still open. The first open order is always decided, and most batches need few
+rounds. Products that could cover every order never enter them. A round is two balanced
+ordered scans per product (running consumption in order), so no task ever holds a whole
+hot product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.scan import ordered_scan
@@ -46,45 +47,40 @@ def _available(claims: DataFrame, movements: DataFrame) -> DataFrame:
         F.col("_avail").alias("available"))
 
 
-def _short_flags(claims: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Per claim: does the product fall short, given the decisions of earlier orders?"""
-    taken = claims.join(decisions, "order_id").withColumn(
-        "_take", F.when(F.col("fulfilled"), F.col("qty")).otherwise(F.lit(0)))
-    scanned = ordered_scan(taken, ["product_id"], [F.col("ordered_at"), F.col("order_id")],
-                           sums={"_taken_through": "_take"})
-    return scanned.select(
-        "order_id", "product_id",
-        (F.col("qty") > F.col("available") - (F.col("_taken_through") - F.col("_take")))
-        .alias("short"))
+def _with_taken(claims: DataFrame, takes: Column) -> DataFrame:
+    """Claims with ``left``: what remains when each claim before it for the product took ``takes``."""
+    scanned = ordered_scan(claims.withColumn("_take", F.when(takes, F.col("qty")).otherwise(F.lit(0))),
+                           ["product_id"], [F.col("ordered_at"), F.col("order_id")], sums={"_taken_through": "_take"})
+    return scanned.withColumn("left", F.col("available") - (F.col("_taken_through") - F.col("_take"))) \
+        .drop("_take", "_taken_through")
+
+
+def _per_order(claims: DataFrame, name: str) -> DataFrame:
+    """How many products each order falls short of."""
+    return claims.groupBy("order_id").agg(F.count(F.when(F.col("qty") > F.col("left"), 1)).alias(name))
 
 
 def stock_checked_orders(orders: DataFrame, lines: DataFrame, movements: DataFrame) -> DataFrame:
-    """``order_id, fulfilled, short_products`` for every accepted order of a batch.
-
-    The rounds always end, after at most one more round than there are
-    orders. A claim's shortfall depends only on the decisions of earlier
-    orders for the same product, so after the first round only the products
-    of orders whose decision changed are scanned again; the flags of the
-    others carry over. Flags and decisions are checkpointed each round, which
-    also keeps the plan from growing with the rounds.
-    """
-    claims = _available(_claims(orders, lines), movements)
-    decisions = orders.select("order_id", F.lit(True).alias("fulfilled"))
-    flags = _short_flags(claims, decisions).checkpoint(eager=True)
-    while True:
-        per_order = flags.groupBy("order_id").agg(
-            F.count(F.when(F.col("short"), F.lit(1))).alias("short_products"))
-        result = orders.select("order_id").join(per_order, "order_id", "left") \
-            .select("order_id", F.coalesce("short_products", F.lit(0)).cast("bigint")
-                    .alias("short_products")) \
-            .withColumn("fulfilled", F.col("short_products") == 0).checkpoint(eager=True)
-        changed = result.join(decisions.withColumnRenamed("fulfilled", "_before"), "order_id") \
-            .filter(F.col("fulfilled") != F.col("_before")).select("order_id")
-        if changed.count() == 0:
-            return result.select("order_id", "fulfilled", F.when(F.col("fulfilled"), F.lit(0))
-                                 .otherwise(F.col("short_products")).cast("bigint")
-                                 .alias("short_products"))
-        decisions = result.select("order_id", "fulfilled")
-        dirty = claims.join(changed, "order_id", "left_semi").select("product_id").distinct()
-        redo = _short_flags(claims.join(dirty, "product_id", "left_semi"), decisions)
-        flags = flags.join(dirty, "product_id", "left_anti").unionByName(redo).checkpoint(eager=True)
+    """``order_id, fulfilled, short_products`` for every accepted order of a batch."""
+    claims = _with_taken(_available(_claims(orders, lines), movements), F.lit(True)).checkpoint(eager=True)
+    scarce = claims.filter(F.col("qty") > F.col("left")).select("product_id").distinct()
+    contested = claims.join(scarce, "product_id", "left_semi").drop("left").checkpoint(eager=True)
+
+    still_open, refused = contested, []
+    while still_open.take(1):
+        worst = _per_order(_with_taken(still_open, F.lit(True)), "short_at_worst")
+        tagged = still_open.join(worst, "order_id")
+        best = _with_taken(tagged, F.col("short_at_worst") == 0).checkpoint(eager=True)
+        decided = best.join(_per_order(best, "short_at_best"), "order_id").checkpoint(eager=True)
+        refused.append(decided.filter("short_at_best > 0").select("order_id").distinct())
+        still_open = decided.filter("short_at_worst > 0 AND short_at_best = 0").select(
+            "order_id", "product_id", "ordered_at", "qty", F.col("left").alias("available"))
+
+    if not refused:
+        return orders.select("order_id", F.lit(True).alias("fulfilled"), F.lit(0).cast("bigint").alias("short_products"))
+    failed = reduce(DataFrame.unionByName, refused).withColumn("_failed", F.lit(True)).checkpoint(eager=True)
+    known = contested.join(failed, "order_id", "left")
+    short = _per_order(_with_taken(known, F.col("_failed").isNull()), "short_products")
+    return orders.select("order_id").join(failed, "order_id", "left").join(short, "order_id", "left").select(
+        "order_id", F.col("_failed").isNull().alias("fulfilled"),
+        F.when(F.col("_failed"), F.col("short_products")).otherwise(F.lit(0)).cast("bigint").alias("short_products"))

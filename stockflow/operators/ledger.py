@@ -7,7 +7,7 @@ product, time and delta are both real and both kept.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,3 +87,23 @@ def split_by_load_time(receipts: DataFrame, order_lines: DataFrame, placed_order
     prior = receipt_movements(known_receipts).unionByName(sale_movements(order_lines, early_orders))
     batch = receipt_movements(late_receipts).unionByName(sale_movements(order_lines, late_orders))
     return prior, batch
+
+
+BALANCE_PREFIX = "B:"
+
+
+def close_ledger(movements: DataFrame, closing_day: date) -> tuple[DataFrame, DataFrame]:
+    """``(archived, kept)``: movements before ``closing_day``, and the ledger that goes on without them.
+
+    Each product's balance at the end of the day before is carried forward as one opening movement,
+    unless it is zero. So every state from the closing day on stays as it was, and closing
+    again at the same day changes nothing. Movements without a time stay.
+    """
+    first = ntz_literal(datetime.combine(closing_day, time()))
+    opening = ntz_literal(datetime.combine(closing_day - timedelta(days=1), time()))
+    old = movements.filter(F.col("moved_at") < first)
+    balances = old.groupBy("product_id").agg(F.sum("delta").alias("delta")).filter(F.col("delta") != 0).select(
+        F.concat(F.lit(BALANCE_PREFIX), F.col("product_id").cast("string")).alias("movement_id"), "product_id",
+        opening.alias("moved_at"), "delta")
+    kept = movements.filter(F.coalesce(F.col("moved_at") >= first, F.lit(True)))
+    return old, kept.select(*balances.columns).unionByName(balances)

@@ -93,6 +93,32 @@ def abc_product_classes(sold: DataFrame, start: date, end: date,
                          cls.alias("abc_class"))
 
 
+def category_abc_trend(sold: DataFrame, placed_orders: DataFrame, goods: DataFrame) -> DataFrame:
+    """Products per category that went from one ABC class to another from year to year.
+
+    ``none`` stands for a year without revenue; products without any in both years are left out.
+    """
+    first, last = placed_orders.agg(F.min(F.year("ordered_at")), F.max(F.year("ordered_at"))).first()
+    classes = None
+    for year in range(first or 0, (last or -1) + 1):
+        one = abc_product_classes(sold, date(year, 1, 1), date(year, 12, 31)) \
+            .select("product_id", F.lit(year).alias("year"), "abc_class")
+        classes = one if classes is None else classes.unionByName(one)
+    if classes is None:
+        return goods.limit(0).select("category", F.lit(0).alias("year"), F.lit("").alias("class_before"),
+                                     F.lit("").alias("class_after"), F.lit(0).cast("bigint").alias("products"))
+    # A class counts as the one after in its own year and as the one before in the next.
+    sides = classes.select("product_id", "year", F.lit(None).cast("string").alias("before"), F.col("abc_class").alias("after")) \
+        .unionByName(classes.select("product_id", (F.col("year") + 1).alias("year"), F.col("abc_class").alias("before"),
+                                    F.lit(None).cast("string").alias("after"))) \
+        .filter(F.col("year").between(first + 1, last))
+    moves = sides.groupBy("product_id", "year").agg(
+        F.coalesce(F.max("before"), F.lit("none")).alias("class_before"),
+        F.coalesce(F.max("after"), F.lit("none")).alias("class_after"))
+    return moves.join(goods.select("product_id", "category"), "product_id", "left") \
+        .groupBy("category", "year", "class_before", "class_after").agg(F.count(F.lit(1)).alias("products"))
+
+
 def customer_cohort_retention(placed_orders: DataFrame) -> DataFrame:
     """Share of each first-purchase month's buyers active k months later."""
     active = placed_orders.select("customer_id", month_of("ordered_at").alias("month")).distinct()

@@ -11,50 +11,26 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import month_of
 
 
-def approx_distinct_buyers(sold: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per product (HyperLogLog++, relative error ``rsd``)."""
-    return sold.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd=rsd).alias("buyers"))
+#: Registers of a distinct-count sketch, as a power of two: a standard error of 0.8 percent.
+SKETCH_PRECISION = 14
 
 
-QUANTILES = (0.5, 0.9, 0.99)
-# Ranks around each quantile at which candidate values are read from the sketch.
-CANDIDATE_OFFSETS = (-0.02, -0.01, -0.005, 0.0, 0.005, 0.01)
+def approx_distinct_buyers(sold: DataFrame) -> DataFrame:
+    """Estimated distinct buyers per product, from mergeable HyperLogLog sketches."""
+    sketch = F.hll_sketch_agg("customer_id", F.lit(SKETCH_PRECISION))
+    return sold.groupBy("product_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("buyers"))
 
 
 def approx_total_quantiles(placed_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per month: order count and approximate 50th, 90th and 99th percentile of totals.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per month (rank
-    error about ``1/accuracy``) and yields a few candidate values around each
-    quantile. Where totals tie, a value's share of totals at or below it can
-    jump past the quantile, so a second pass counts the exact share of each
-    candidate (a broadcast of at most 18 candidates per month, bounded by the
-    time range, not the data) and keeps the candidate whose share is closest.
+    ``percentile_approx`` keeps a mergeable quantile summary per month and returns totals that
+    occur, with a rank within ``1 / accuracy`` of the quantile.
     """
-    orders = placed_orders.select(month_of("ordered_at").alias("month"),
-                                  F.col("total").cast("double").alias("v"))
-    probs = sorted({round(min(max(q + o, 0.0), 1.0), 4) for q in QUANTILES for o in CANDIDATE_OFFSETS})
-    sketch = orders.groupBy("month").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx("v", probs, accuracy).alias("_values"))
-    candidates = sketch.select("month", F.explode(F.arrays_zip(
-        F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_values").alias("c"))).alias("_x")) \
-        .select("month", F.col("_x.p").alias("p"), F.col("_x.c").alias("c"))
-    values = candidates.select("month", "c").distinct()
-    shares = orders.join(F.broadcast(values), "month").groupBy("month", "c").agg(
-        (F.sum((F.col("v") <= F.col("c")).cast("long")) / F.count(F.lit(1))).alias("share"))
-    scored = candidates.join(shares, ["month", "c"])
-    picks = []
-    for q in QUANTILES:
-        near = scored.filter(F.abs(F.col("p") - F.lit(q)) <= F.lit(max(-min(CANDIDATE_OFFSETS), 0.01) + 1e-9))
-        best = near.groupBy("month").agg(F.min_by("c", F.struct(
-            F.abs(F.col("share") - F.lit(q)), F.abs(F.col("p") - F.lit(q)))).alias(f"p{int(q * 100)}"))
-        picks.append(best)
-    out = sketch.select("month", "orders")
-    for best in picks:
-        out = out.join(best, "month")
-    return out.select("month", "orders", "p50", "p90", "p99")
+    values = F.percentile_approx(F.col("total").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return (placed_orders.groupBy(month_of("ordered_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), values.alias("_values"))
+            .select("month", "orders", *[F.col("_values")[i].alias(p) for i, p in enumerate(("p50", "p90", "p99"))]))
 
 
 def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:

@@ -28,20 +28,17 @@ def daily_flows(movements: DataFrame) -> DataFrame:
         F.sum(negative_part("delta")).alias("qty_out"))
 
 
-def _with_balance(flows: DataFrame, opening: str | None = None) -> DataFrame:
-    # A movement without a time cannot be placed in the day order; it is
-    # counted after every dated day, so it never shifts a dated balance.
+def build_store_state(movements: DataFrame) -> DataFrame:
+    """Full rebuild of StoreState from a ledger of movements.
+
+    A movement without a time cannot be placed in the day order; it is
+    counted after every dated day, so it never shifts a dated balance.
+    """
     w = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.col("qty_in") - F.col("qty_out")).over(w)
-    if opening is not None:
-        running = running + F.col(opening)
-    return flows.select("product_id", "day", "qty_in", "qty_out", running.alias("on_hand"))
-
-
-def build_store_state(movements: DataFrame) -> DataFrame:
-    """Full rebuild of StoreState from a ledger of movements."""
-    return _with_balance(daily_flows(movements))
+    return daily_flows(movements).select(
+        "product_id", "day", "qty_in", "qty_out",
+        F.sum(F.col("qty_in") - F.col("qty_out")).over(w).alias("on_hand"))
 
 
 def update_store_state(state: DataFrame, new_movements: DataFrame) -> DataFrame:
@@ -49,24 +46,30 @@ def update_store_state(state: DataFrame, new_movements: DataFrame) -> DataFrame:
 
     Equals ``build_store_state`` over the union of the movements behind
     ``state`` and ``new_movements``, for any split, including back-dated
-    movements and products new in the batch. Only each touched product's rows
-    from its first changed day on are recomputed; earlier rows and untouched
-    products pass through. Each new movement must be passed once.
+    movements and products new in the batch. Each new movement must be passed once.
+
+    The state and the batch are read once each: a day's new balance is the last balance
+    known before, plus what the batch changed up to that day.
     """
-    batch = daily_flows(new_movements)
-    first_change = batch.groupBy("product_id").agg(F.min("day").alias("_first_change"))
-    tagged = state.join(first_change, "product_id", "left")
-    untouched = tagged.filter(F.col("_first_change").isNull() |
-                              (F.col("day") < F.col("_first_change")))
-    redo_prior = tagged.filter(F.col("day") >= F.col("_first_change")) \
-        .select("product_id", "day", "qty_in", "qty_out")
-    opening = tagged.filter(F.col("day") < F.col("_first_change")) \
-        .groupBy("product_id").agg(F.max_by("on_hand", "day").alias("_opening"))
-    redo = redo_prior.unionByName(batch).groupBy("product_id", "day") \
-        .agg(F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out"))
-    redo = redo.join(opening, "product_id", "left") \
-        .withColumn("_opening", F.coalesce(F.col("_opening"), F.lit(0).cast("bigint")))
-    return untouched.select(*STATE_COLUMNS).unionByName(_with_balance(redo, "_opening"))
+    batch = daily_flows(new_movements).withColumn("on_hand", F.lit(None).cast("bigint")) \
+        .withColumn("_change", F.col("qty_in") - F.col("qty_out"))
+    days = state.select(*STATE_COLUMNS, F.lit(0).cast("bigint").alias("_change")).unionByName(batch) \
+        .groupBy("product_id", "day").agg(*[F.sum(c).alias(c) for c in ("qty_in", "qty_out", "on_hand", "_change")])
+    w = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.coalesce(F.last("on_hand", ignorenulls=True).over(w), F.lit(0))
+    return days.select("product_id", "day", "qty_in", "qty_out",
+                       (before + F.sum("_change").over(w)).alias("on_hand"))
+
+
+def state_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of the ``new`` state that ``old`` lacks or has otherwise, with the old balance."""
+    before = old.select("product_id", "day", F.struct("qty_in", "qty_out", "on_hand").alias("_old"))
+    same_day = F.col("n.product_id").eqNullSafe(F.col("o.product_id")) & F.col("n.day").eqNullSafe(F.col("o.day"))
+    return new.alias("n").join(before.alias("o"), same_day, "left") \
+        .filter(~F.struct("n.qty_in", "n.qty_out", "n.on_hand").eqNullSafe(F.col("_old"))) \
+        .select("n.product_id", "n.day", F.when(F.col("_old").isNull(), F.lit("added")).otherwise(F.lit("changed"))
+                .alias("change"), "n.qty_in", "n.qty_out", "n.on_hand", F.col("_old.on_hand").alias("old_on_hand"))
 
 
 def stock_as_of(state: DataFrame, day: date) -> DataFrame:

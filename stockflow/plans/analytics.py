@@ -68,16 +68,11 @@ def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return sold_lines(t.order_lines, t.placed_orders)
 
 
-# HyperLogLog++ with 2^14 registers per product (relative standard error
-# about 0.8%). Products with few buyers are counted by linear counting, where
-# one register collision already costs 1/n; with 2^13 registers too many
-# small products missed 5%, with 2^14 over 99.5% are within it.
-DISTINCT_BUYERS_RSD = 0.01
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per product, from a HyperLogLog++ sketch per product."""
-    return sketches.approx_distinct_buyers(_sold(spark, data_dir), DISTINCT_BUYERS_RSD)
+    """Estimated distinct buyers per product, from a HyperLogLog sketch per product."""
+    return sketches.approx_distinct_buyers(_sold(spark, data_dir))
 
 
 def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

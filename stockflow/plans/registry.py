@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import customers as cust
 from stockflow.plans.common import Run, Tables
-from stockflow.sources.tables import AppendableTable, BatchStore, claim_batch, table_path
+from stockflow.sources.tables import (AppendableTable, BatchStore, claim_batch, load_table, save_table,
+                                      table_path, write_new)
 
 
 def registry(spark: SparkSession, data_dir: str, run: Run) -> AppendableTable:
@@ -114,6 +115,34 @@ FROM (SELECT customer_id, {_NAME_KEY_SQL} AS name_key FROM persons)
 GROUP BY 1 HAVING COUNT(*) >= 2"""
 
 
+def merge_duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge clients entered more than once and move their purchases to the one that stays."""
+    t, run = Tables(spark, data_dir), Run(spark, "merge-clients")
+    clients, replaced = cust.merged_clients(t.persons)
+    clients = spark.read.parquet(write_new(clients, run.path("merged")))
+    replaced = spark.read.parquet(write_new(replaced, run.path("replaced_ids")))
+    orders = t.placed_orders.join(replaced.toDF("merged_id", "stays"), F.col("customer_id") == F.col("merged_id"), "left") \
+        .withColumn("customer_id", F.coalesce("stays", "customer_id"))
+    save_table(orders, "placed_orders", run.path("placed_orders"))
+    save_table(clients, "persons", run.path("persons"))
+    counts = load_table(spark, run.path("placed_orders"), "placed_orders").groupBy("customer_id") \
+        .agg(F.count(F.lit(1)).alias("orders"))
+    return clients.join(counts, "customer_id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+
+
+MERGE_DUPLICATE_CLIENTS_SQL = f"""
+WITH k AS (SELECT *, {_NAME_KEY_SQL} AS name_key FROM persons),
+g AS (SELECT *, MIN(customer_id) OVER (PARTITION BY CASE WHEN COALESCE(name_key, '') = ''
+                                       THEN ' ' || CAST(customer_id AS VARCHAR) ELSE name_key END) AS stays FROM k),
+o AS (SELECT g.stays, COUNT(*) AS orders FROM placed_orders p JOIN g ON g.customer_id = p.customer_id GROUP BY 1)
+SELECT g.stays AS customer_id, arg_min(name, customer_id) AS name,
+       arg_min(phone, customer_id) FILTER (WHERE phone IS NOT NULL) AS phone,
+       arg_min(email, customer_id) FILTER (WHERE email IS NOT NULL) AS email, MIN(registered_at) AS registered_at,
+       COALESCE(list_sort(list(customer_id) FILTER (WHERE customer_id <> g.stays)), []) AS merged_ids,
+       COALESCE(MAX(o.orders), 0) AS orders
+FROM g LEFT JOIN o ON o.stays = g.stays GROUP BY g.stays"""
+
+
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of clients whose names are one typing error apart."""
     return cust.similar_customer_names(Tables(spark, data_dir).persons)

@@ -103,6 +103,30 @@ SELECT product_id, CAST(revenue AS DECIMAL(28, 2)) AS revenue,
 FROM c"""
 
 
+def category_abc_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How products of each category move between ABC classes from year to year."""
+    t, sold = _sold(spark, data_dir)
+    return sales.category_abc_trend(sold, t.placed_orders, t.goods)
+
+
+CATEGORY_ABC_TREND_SQL = _SOLD_CTE + """
+, r AS (SELECT product_id, year(ordered_at) AS year, SUM(amount) AS revenue FROM sold
+        GROUP BY 1, 2 HAVING SUM(amount) > 0),
+c AS (SELECT product_id, year, revenue, SUM(revenue) OVER (PARTITION BY year) AS total,
+             SUM(revenue) OVER (PARTITION BY year ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS run
+      FROM r),
+k AS (SELECT product_id, year, CASE WHEN run - revenue < 0.80 * total THEN 'A'
+                                    WHEN run - revenue < 0.95 * total THEN 'B' ELSE 'C' END AS cls FROM c),
+years AS (SELECT unnest(generate_series(MIN(year(ordered_at)) + 1, MAX(year(ordered_at)))) AS year FROM placed_orders),
+moves AS (SELECT p.product_id, y.year, COALESCE(b.cls, 'none') AS class_before, COALESCE(a.cls, 'none') AS class_after
+          FROM (SELECT DISTINCT product_id FROM k) p CROSS JOIN years y
+          LEFT JOIN k b ON b.product_id = p.product_id AND b.year = y.year - 1
+          LEFT JOIN k a ON a.product_id = p.product_id AND a.year = y.year)
+SELECT g.category, CAST(m.year AS INTEGER) AS year, class_before, class_after, COUNT(*) AS products
+FROM moves m LEFT JOIN goods g ON g.product_id = m.product_id
+WHERE class_before <> 'none' OR class_after <> 'none' GROUP BY 1, 2, 3, 4"""
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each monthly cohort of first-time buyers buying again later."""
     return sales.customer_cohort_retention(Tables(spark, data_dir).placed_orders)

@@ -50,6 +50,13 @@ SCHEMAS: dict[str, StructType] = {
         ("receipt_id", StringType()), ("product_id", LongType()), ("quantity", LongType()),
         ("received_at", TimestampNTZType()), ("supplier", StringType()),
         ("dock", StringType()), ("loaded_at", TimestampNTZType())),
+    # orders the warehouse sent to its suppliers, one product each
+    "supplier_orders": _schema(
+        ("supplier_order_id", LongType()), ("supplier", StringType()), ("product_id", LongType()),
+        ("quantity", LongType()), ("ordered_at", TimestampNTZType())),
+    # which supplier order a receipt was delivered for
+    "delivery_notes": _schema(
+        ("note_id", LongType()), ("receipt_id", StringType()), ("supplier_order_id", LongType())),
     # the warehouse floor's scanner feed
     "stock_events": _schema(
         ("event_id", StringType()), ("product_id", LongType()), ("kind", StringType()),

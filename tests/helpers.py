@@ -12,7 +12,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("goods", "persons", "person_requests", "placed_orders", "order_lines",
-          "order_requests", "receipts", "stock_events", "orders", "lineitem")
+          "order_requests", "receipts", "stock_events", "supplier_orders",
+          "delivery_notes", "orders", "lineitem")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -131,3 +131,23 @@ def test_unusual_movements_reasons(spark, small_dir):
     wrong_sign = flagged.filter("reason = 'sign'").collect()
     assert all((r.kind in ("receive", "return") and r.delta < 0) or
                (r.kind in ("pick", "scrap") and r.delta > 0) for r in wrong_sign)
+
+
+def test_planted_unusual_movements_are_found(spark):
+    """Events made up for the test: two products, one of them rare, with a few odd events each."""
+    from datetime import datetime, timedelta
+    from stockflow.operators.anomalies import unusual_movements
+    start, rows = datetime(2026, 1, 5), []
+    for i in range(400):
+        at = start + timedelta(days=i % 60, hours=8 + i % 9)
+        rows.append((f"n{i}", 1 if i % 50 else 2, "pick", -(1 + i % 5), at, at))
+    noon = start + timedelta(hours=12)
+    rows += [("big", 1, "pick", -900, noon, noon), ("rare big", 2, "pick", -900, noon, noon),
+             ("night", 1, "pick", -2, start + timedelta(hours=3), start + timedelta(hours=3)),
+             ("rare night", 2, "pick", -2, start + timedelta(hours=2), start + timedelta(hours=2)),
+             ("adds", 2, "pick", 3, noon, noon), ("late", 1, "pick", -2, noon, noon + timedelta(days=2))]
+    events = spark.createDataFrame(rows, "event_id string, product_id long, kind string, delta long, "
+                                         "moved_at timestamp_ntz, arrived_at timestamp_ntz")
+    found = {(r.event_id, r.reason) for r in unusual_movements(events).collect()}
+    assert found == {("big", "quantity"), ("rare big", "quantity"), ("night", "timing"), ("rare night", "timing"),
+                     ("adds", "sign"), ("late", "late")}
