@@ -11,6 +11,7 @@ batch counts exactly once.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,10 @@ from stockflow.sources import snapshots
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.tables import check_files
 
+#: Files that a micro-batch takes at most. Each one also reads and writes the job's state, so
+#: many small files should share one.
+FILES_PER_BATCH = 1000
+
 
 def _stream_path(spark: SparkSession, path: str) -> tuple[str, str]:
     """Source path and base folder for ``readStream``.
@@ -35,7 +40,7 @@ def _stream_path(spark: SparkSession, path: str) -> tuple[str, str]:
 
 
 def file_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files at ``path`` as table ``name`` with its declared schema.
 
     The files present at start are checked for the declared columns first, so
@@ -48,6 +53,17 @@ def file_stream(spark: SparkSession, path: str, name: str,
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
+def checking_new_files(spark: SparkSession, path: str, name: str,
+                       apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``apply`` for ``foreachBatch``, after a column check of the files that arrived meanwhile."""
+    known: set[str] = set()
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        check_files(spark, path, name, known)
+        apply(batch, batch_id)
+    return checked
+
+
 class VersionedTable:
     """A table published as one finished folder per version (batch)."""
 

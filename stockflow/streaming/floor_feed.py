@@ -19,7 +19,7 @@ from stockflow.functions.scan import running_sum
 from stockflow.operators.store_state import STATE_COLUMNS, update_store_state
 from stockflow.sources.ingest import normalize_events
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.streaming.common import VersionedTable, file_stream
+from stockflow.streaming.common import FILES_PER_BATCH, VersionedTable, checking_new_files, file_stream
 
 EVENT_COLUMNS = [f.name for f in SCHEMAS["stock_events"].fields]
 
@@ -34,7 +34,7 @@ def _good(events: DataFrame) -> DataFrame:
 
 
 def start_clean_events(spark: SparkSession, source: str, out_root: str,
-                       files_per_trigger: int = 1, trigger: dict | None = None
+                       files_per_trigger: int = FILES_PER_BATCH, trigger: dict | None = None
                        ) -> tuple[StreamingQuery, StreamingQuery]:
     """Deliver each floor event once, normalized; bad events to quarantine.
 
@@ -58,7 +58,7 @@ def start_clean_events(spark: SparkSession, source: str, out_root: str,
 
 
 def start_store_state(spark: SparkSession, source: str, out_root: str,
-                      files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                      files_per_trigger: int = FILES_PER_BATCH, trigger: dict | None = None) -> StreamingQuery:
     """Keep StoreState current from the floor feed.
 
     Each micro-batch folds its new movements into the previous batch's
@@ -79,13 +79,13 @@ def start_store_state(spark: SparkSession, source: str, out_root: str,
         states.publish(update_store_state(prior, movements).select(*STATE_COLUMNS), batch_id)
 
     return (_deduplicated(spark, source, files_per_trigger).writeStream
-            .foreachBatch(apply)
+            .foreachBatch(checking_new_files(spark, source, "stock_events", apply))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "store_state"))
             .trigger(**trigger).start())
 
 
 def start_hourly_throughput(spark: SparkSession, source: str, out_root: str,
-                            files_per_trigger: int = 1, trigger: dict | None = None
+                            files_per_trigger: int = FILES_PER_BATCH, trigger: dict | None = None
                             ) -> StreamingQuery:
     """Units in and out per hour of movement, updated as events arrive.
 
@@ -107,13 +107,13 @@ def start_hourly_throughput(spark: SparkSession, source: str, out_root: str,
         snapshots.publish(batch.select(F.col("w.start").alias("hour_start"), "events",
                                        "units_in", "units_out", "picks"), batch_id)
 
-    return (hourly.writeStream.outputMode("complete").foreachBatch(publish)
+    return (hourly.writeStream.outputMode("complete").foreachBatch(checking_new_files(spark, source, "stock_events", publish))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "hourly"))
             .trigger(**trigger).start())
 
 
 def start_low_stock_alerts(spark: SparkSession, source: str, out_root: str,
-                           threshold: int = 10, files_per_trigger: int = 1,
+                           threshold: int = 10, files_per_trigger: int = FILES_PER_BATCH,
                            trigger: dict | None = None) -> StreamingQuery:
     """Alert when a product's running floor balance drops below ``threshold``.
 
@@ -148,6 +148,6 @@ def start_low_stock_alerts(spark: SparkSession, source: str, out_root: str,
         balances.publish(prior.join(moved, "product_id", "left_anti").unionByName(moved), batch_id)
 
     return (_deduplicated(spark, source, files_per_trigger).writeStream
-            .foreachBatch(apply)
+            .foreachBatch(checking_new_files(spark, source, "stock_events", apply))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "alerts"))
             .trigger(**trigger).start())

@@ -14,7 +14,7 @@ from stockflow.functions.scan import ordered_scan, running_sum
 from stockflow.operators import customers as cust
 from stockflow.operators import orders as ord_ops
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.streaming.common import VersionedTable, file_stream
+from stockflow.streaming.common import FILES_PER_BATCH, VersionedTable, checking_new_files, file_stream
 
 
 class StreamRegistration:
@@ -78,11 +78,11 @@ class StreamRegistration:
 
 
 def start_register_customers(spark: SparkSession, persons: DataFrame, source: str, out_root: str,
-                             files_per_trigger: int = 1, trigger: dict | None = None
+                             files_per_trigger: int = FILES_PER_BATCH, trigger: dict | None = None
                              ) -> StreamingQuery:
     job = StreamRegistration(spark, persons, out_root)
     stream = file_stream(spark, source, "person_requests", files_per_trigger)
-    return (stream.writeStream.foreachBatch(job.apply)
+    return (stream.writeStream.foreachBatch(checking_new_files(spark, source, "person_requests", job.apply))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "registration"))
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -217,8 +217,8 @@ class StreamPurchases:
 
 
 def start_place_orders(job: StreamPurchases, source: str, out_root: str,
-                       files_per_trigger: int = 1, trigger: dict | None = None) -> StreamingQuery:
+                       files_per_trigger: int = FILES_PER_BATCH, trigger: dict | None = None) -> StreamingQuery:
     stream = file_stream(job.spark, source, "order_requests", files_per_trigger)
-    return (stream.writeStream.foreachBatch(job.apply)
+    return (stream.writeStream.foreachBatch(checking_new_files(job.spark, source, "order_requests", job.apply))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "purchases"))
             .trigger(**(trigger or {"availableNow": True})).start())

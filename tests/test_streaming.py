@@ -40,6 +40,12 @@ def cut_into_files(src, folder, order_by, parts, extra_sql=None):
         os.utime(path, (time.time() - 1000 + parts, time.time() - 1000 + parts))
 
 
+def redeliver(src, folder):
+    """A later delivery holding copies of all events, in another order."""
+    duckdb.connect().execute(f"COPY (SELECT * FROM read_parquet('{src}') ORDER BY event_id) "
+                             f"TO '{os.path.join(folder, 'part-900.parquet')}' (FORMAT parquet)")
+
+
 @pytest.fixture()
 def events_src(small_dir):
     return os.path.join(small_dir, "stock_events.parquet")
@@ -49,12 +55,9 @@ def test_store_state_stream_with_restart(spark, events_src, scratch):
     feed = os.path.join(scratch, "feed")
     out = os.path.join(scratch, "out")
     cut_into_files(events_src, feed, "arrived_at, event_id", 3)
-    run_until_drained(floor_feed.start_store_state(spark, feed, out))
-    # A later delivery holding copies of events already seen.
-    later = os.path.join(feed, "part-900.parquet")
-    duckdb.connect().execute(f"COPY (SELECT * FROM read_parquet('{events_src}') ORDER BY event_id) "
-                             f"TO '{later}' (FORMAT parquet)")
-    run_until_drained(floor_feed.start_store_state(spark, feed, out))
+    run_until_drained(floor_feed.start_store_state(spark, feed, out, files_per_trigger=1))
+    redeliver(events_src, feed)
+    run_until_drained(floor_feed.start_store_state(spark, feed, out, files_per_trigger=1))
     state = VersionedTable(spark, os.path.join(out, "store_state")).latest()
     clean, _ = split_events(spark.read.parquet(events_src))
     expected = build_store_state(clean.select("product_id", "moved_at", "delta"))
@@ -66,15 +69,18 @@ def test_clean_events_and_hourly_streams(spark, events_src, scratch):
     feed = os.path.join(scratch, "feed")
     cut_into_files(events_src, feed, "arrived_at, event_id", 4)
     out = os.path.join(scratch, "clean")
-    for q in floor_feed.start_clean_events(spark, feed, out):
-        run_until_drained(q)
+    hourly_out = os.path.join(scratch, "hourly")
+    for again in (False, True):
+        if again:
+            redeliver(events_src, feed)
+        for q in floor_feed.start_clean_events(spark, feed, out, files_per_trigger=1):
+            run_until_drained(q)
+        run_until_drained(floor_feed.start_hourly_throughput(spark, feed, hourly_out))
     clean, bad = split_events(spark.read.parquet(events_src))
     got = spark.read.parquet(os.path.join(out, "clean"))
     assert spark_rows(got) == spark_rows(clean.select(*got.columns))
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == bad.count()
 
-    hourly_out = os.path.join(scratch, "hourly")
-    run_until_drained(floor_feed.start_hourly_throughput(spark, feed, hourly_out))
     got = VersionedTable(spark, os.path.join(hourly_out, "hourly")).latest()
     expected = clean.groupBy(F.date_trunc("hour", "moved_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"),
@@ -90,7 +96,11 @@ def test_low_stock_alerts_independent_of_batches(spark, events_src, scratch):
         feed = os.path.join(scratch, f"feed{parts}")
         out = os.path.join(scratch, f"alerts{parts}")
         cut_into_files(events_src, feed, "arrived_at, event_id", parts)
-        run_until_drained(floor_feed.start_low_stock_alerts(spark, feed, out, threshold=10))
+        for again in (False, True):
+            if again:
+                redeliver(events_src, feed)
+            run_until_drained(floor_feed.start_low_stock_alerts(spark, feed, out, threshold=10,
+                                                                  files_per_trigger=1))
         results.append(spark_rows(VersionedTable(spark, os.path.join(out, "alerts")).all_rows()))
     assert results[0] == results[1]
     assert len(results[0]) > 0
@@ -102,7 +112,11 @@ def test_registration_stream_matches_rules(spark, small_dir, scratch):
     cut_into_files(src, feed, "requested_at, request_id", 3)
     t = Tables(spark, small_dir)
     out = os.path.join(scratch, "reg")
-    run_until_drained(requests.start_register_customers(spark, t.persons, feed, out))
+    arrived = os.path.join(scratch, "arrived")
+    os.makedirs(arrived)
+    for name in sorted(os.listdir(feed)):
+        shutil.copy(os.path.join(feed, name), arrived)
+        run_until_drained(requests.start_register_customers(spark, t.persons, arrived, out))
     got = VersionedTable(spark, os.path.join(out, "outcomes")).all_rows()
     bulk = cust.registration_outcomes(t.persons, t.person_requests)
     assert got.count() == bulk.count()
@@ -137,7 +151,7 @@ def test_purchase_stream_independent_of_batches(spark, small_dir, scratch):
         out = os.path.join(scratch, f"buy{parts}")
         cut_into_files(src, feed, "submitted_at, order_id, line_no", parts)
         job = requests.StreamPurchases(spark, t.placed_orders, t.persons, t.goods, out)
-        run_until_drained(requests.start_place_orders(job, feed, out))
+        run_until_drained(requests.start_place_orders(job, feed, out, files_per_trigger=1))
         job.flush()
         results.append(spark_rows(job.results()))
     assert results[0] == results[1]
@@ -154,7 +168,7 @@ def test_purchase_stream_goes_on_after_a_flush(spark, small_dir, scratch):
     for name in sorted(os.listdir(os.path.join(scratch, "all"))):
         shutil.copy(os.path.join(scratch, "all", name), feed)
         job = requests.StreamPurchases(spark, t.placed_orders, t.persons, t.goods, out)
-        run_until_drained(requests.start_place_orders(job, feed, out))
+        run_until_drained(requests.start_place_orders(job, feed, out, files_per_trigger=1))
         job.flush()
         job.flush()
     decided = [r.order_id for r in job.results().collect()]
