@@ -123,3 +123,18 @@ def test_stock_checked_orders_match_sequential(spark):
                 taken[p] += q
     assert {r.order_id: (r.fulfilled, r.short_products) for r in got} == want
     assert any(not f for f, _ in want.values()) and any(f for f, _ in want.values())
+
+
+def test_chain_of_orders_that_each_depend_on_the_one_before(spark):
+    """Order k needs the last unit of products k and k + 1, so every second order is fulfilled."""
+    from datetime import datetime, timedelta
+    from stockflow.operators.fulfilment import stock_checked_orders
+    start, n = datetime(2026, 6, 1), 12
+    orders = spark.createDataFrame([(k, 1, start + timedelta(hours=k), None) for k in range(n)],
+                                   "order_id long, customer_id long, ordered_at timestamp_ntz, total decimal(18,2)")
+    lines = spark.createDataFrame([(k, i, k + i, 1) for k in range(n) for i in (0, 1)],
+                                  "order_id long, line_no int, product_id long, quantity long")
+    ledger = spark.createDataFrame([(f"R:{p}", p, start - timedelta(days=1), 1) for p in range(n + 1)],
+                                   "movement_id string, product_id long, moved_at timestamp_ntz, delta long")
+    got = {r.order_id: (r.fulfilled, r.short_products) for r in stock_checked_orders(orders, lines, ledger).collect()}
+    assert got == {k: (k % 2 == 0, k % 2) for k in range(n)}
