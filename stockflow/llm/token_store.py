@@ -34,7 +34,7 @@ MAGIC = b"IDGRAMM1"
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Text bytes that a shard holds, and shards that a task writes, on average.
-SHARD_BYTES, SHARDS_PER_TASK = 8 << 20, 4
+SHARD_BYTES, SHARDS_PER_TASK = 2 << 20, 12
 #: Stands for a missing ``doc_id``.
 NO_ID = -1 << 63
 #: A pair is replaced while it occurs this often, in at most so many passes over a shard.
@@ -146,14 +146,16 @@ class Shard:
 
 
 class WordEncoder:
-    """Encodes texts by their distinct space-separated pieces, which it remembers for a while.
+    """Encodes texts by their distinct pieces between spaces or line feeds, which it remembers for a while.
 
     Only for tokenizers that drop white space, so that no token spans two pieces.
     """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 200_000
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task on every core already; more threads would only get in their way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.vocabulary = self.tokenizer.get_vocab_size()
@@ -205,7 +207,8 @@ class WordEncoder:
         return np.fromiter(chain.from_iterable(coded), np.int64, size.sum()), size
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        pieces = pa.compute.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
+        lines = pa.compute.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
+        pieces = pa.compute.split_pattern(lines, " ")
         coded = pieces.flatten().dictionary_encode()
         index = self._numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         length = self.size[index]
