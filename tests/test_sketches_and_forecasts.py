@@ -79,9 +79,11 @@ def test_approx_queries_within_bounds(spark, mid_dir):
         values = sorted(totals[r.month])
         assert r.orders == len(values)
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            share = sum(x <= v for x in values) / len(values)
-            assert values[0] <= v <= values[-1]
-            assert abs(share - q) <= max(0.01, 1.0 / len(values))
+            # Equal totals take up a range of ranks, which must reach the quantile.
+            below, through = (sum(x < v for x in values) / len(values), sum(x <= v for x in values) / len(values))
+            allowed = max(0.01, 1.0 / len(values))
+            assert v in values
+            assert below <= q + allowed and through >= q - allowed
 
 
 def test_demand_forecast_beats_recent_mean(spark, mid_dir):
