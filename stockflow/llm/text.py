@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _byte = np.arange(256)
 #: Space, tab, line feed, vertical tab, form feed and carriage return end a word.
