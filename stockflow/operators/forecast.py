@@ -4,9 +4,9 @@ Both are measured by absolute error. For daily product demand, which is
 zero-inflated and spiky (bulk lines of hundreds), the median minimizes
 absolute error, so each product's forecast is the median of its daily units
 over the trailing weeks, quiet days counted as zero. For the warehouse's
-occupied volume, a running balance that behaves like a random walk, the
-forecast carries the last end-of-day volume forward; trend lines and drift
-fitted on the history did worse on held-out months.
+occupied volume, a running balance that behaves much like a random walk, the
+forecast starts from the last end-of-day volume and follows the past year's trend for a
+few weeks only; trends that last did worse on held-out months.
 """
 
 from __future__ import annotations
@@ -54,16 +54,27 @@ def forecast_product_demand(sold: DataFrame, fit_end: date | str, horizon_days:
         F.greatest(F.col("_level").cast("double"), F.lit(0.0)).alias("forecast_units"))
 
 
+#: Days over which the warehouse's trend is measured, and how much of it is left each day ahead.
+TREND_DAYS, TREND_KEPT = 365, 0.9
+
+
 def forecast_warehouse_load(movements: DataFrame, goods: DataFrame, fit_end: date | str,
                             first_day: date | str, last_day: date | str) -> DataFrame:
     """Daily occupied-volume forecast for ``[first_day, last_day]``.
 
-    Fitted only on movements dated on or before ``fit_end``: the end-of-day
-    volume of ``fit_end`` is carried forward.
+    Fitted only on movements dated on or before ``fit_end``. The end-of-day volume of ``fit_end``
+    goes on along the past year's average daily change, which fades out within a few weeks: the
+    volume wanders, so a lasting trend would overshoot.
     """
     fit_end = as_date(fit_end)
+    year_before = fit_end - timedelta(days=TREND_DAYS)
     known = movements.filter(day_of("moved_at") <= F.lit(fit_end))
-    last = load_series(known, goods, fit_end, fit_end, capacity=0).select(
-        F.col("volume").cast("double").alias("forecast_volume"))
-    return last.select(F.explode(days_between(F.lit(as_date(first_day)), F.lit(as_date(last_day))))
-                       .alias("day"), "forecast_volume")
+    volume_on = lambda d: F.max(F.when(F.col("day") == F.lit(d), F.col("volume"))).cast("double")
+    ends = load_series(known, goods, year_before, fit_end, capacity=0) \
+        .agg(volume_on(fit_end).alias("_last"), volume_on(year_before).alias("_before"))
+    ahead = F.datediff("day", F.lit(fit_end))
+    faded = (1 - F.pow(F.lit(TREND_KEPT), ahead)) * (TREND_KEPT / (1 - TREND_KEPT))
+    return ends.select(F.explode(days_between(F.lit(as_date(first_day)), F.lit(as_date(last_day)))).alias("day"),
+                       "_last", "_before") \
+        .select("day", (F.col("_last") + faded * (F.col("_last") - F.col("_before")) / TREND_DAYS)
+                .alias("forecast_volume"))

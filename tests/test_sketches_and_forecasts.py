@@ -3,7 +3,7 @@ forecasts scored on held-out days against their naive baselines."""
 
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -117,6 +117,22 @@ def test_load_forecast_no_worse_than_repeating_last_day(spark, mid_dir):
     assert scored.ours <= scored.baseline
 
 
+def test_load_forecast_beats_repeating_the_last_day_in_most_quarters(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    ledger = t.ledger.cache()
+    volume = {r.day: float(r.volume) for r in
+              load_series(ledger, t.goods, date(2023, 5, 1), date(2026, 5, 31), 0).collect()}
+    quarters = [date(y, m, 1) - timedelta(days=1) for y in range(2023, 2027) for m in (3, 6, 9, 12)]
+    better = []
+    for fit_end in (q for q in quarters if date(2023, 5, 1) < q < date(2026, 3, 1)):
+        rows = forecast_warehouse_load(ledger, t.goods, fit_end, fit_end + timedelta(days=1),
+                                       min(fit_end + timedelta(days=92), date(2026, 5, 31))).collect()
+        better.append(sum(abs(volume[r.day] - r.forecast_volume) for r in rows)
+                      < sum(abs(volume[r.day] - volume[fit_end]) for r in rows))
+    ledger.unpersist()
+    assert len(better) == 12 and sum(better) > 6
+
+
 def test_segments_cover_every_client(spark, small_dir):
     seg = analytics.customer_segments(spark, small_dir)
     persons = Tables(spark, small_dir).persons.select("customer_id").distinct().count()
