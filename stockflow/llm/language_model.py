@@ -13,6 +13,7 @@ totals and the spelling of the sweep before; probabilities are averaged over the
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,9 +29,9 @@ from stockflow.sources.tables import table_path
 
 #: Discount and strength of document restaurants, of the shared one, and of letter contexts.
 DOCUMENT, CORPUS, LETTER = (0.95, 10.0), (0.8, 10.0), (0.5, 1.0)
-SWEEPS, BURN_IN = 4, 2
+SWEEPS, BURN_IN = 3, 1
 #: Tokens of the documents that are counted and scored together.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_200_000
 #: The word that ends every text; it holds white space, so no other word is equal to it.
 END = b"\n"
 
@@ -138,7 +139,7 @@ class Sweep:
         return seat(documents, (strength + discount * self.tables) * base, discount, seeds)
 
 
-_BLOCK = ("block string, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
+_BLOCK = ("block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
           "words array<string>, counts array<long>, documents array<long>")
 
 
@@ -147,7 +148,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     hasher, part, held = RunHasher(), 0, []
     for batch in (rows for whole in batches for rows in slices(whole, "text")):
         words = Words(batch["text"])
-        held.append((batch, words, words.hashes(hasher)))
+        held.append((batch.drop_columns("text"), words, words.hashes(hasher)))
         if sum(len(w) for _, w, _ in held) >= BLOCK_TOKENS:
             yield _block(held, part)
             held, part = [], part + 1
@@ -175,16 +176,26 @@ def _block(held: list, part: int) -> pa.RecordBatch:
     pairs = np.sort(index[learned] * (len(lengths) + 1) + document[learned])
     once = np.bincount(pairs[np.r_[True, pairs[1:] != pairs[:-1]]] // (len(lengths) + 1) if len(pairs) else pairs,
                        minlength=len(known))
-    row = {"block": f"{TaskContext.get().partitionId()}-{part}",
+    row = {"block": TaskContext.get().partitionId() << 32 | part,
            "doc_ids": pa.concat_arrays([b["doc_id"] for b, *_ in held]).to_pylist(), "held_out": held_out.to_pylist(),
-           "lengths": lengths.astype(np.int32), "tokens": index.astype("<u4").tobytes(),
+           "lengths": lengths.astype(np.int32), "tokens": _packed(index),
            "words": names, "counts": counts, "documents": once}
-    kinds = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
              pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64())]
     arrays = [_one(v, k) if pa.types.is_list(k) else pa.array([v], k) for v, k in zip(row.values(), kinds)]
     return pa.RecordBatch.from_arrays(arrays, names=list(row))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Word numbers, compressed byte by byte: all low bytes first."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _one(values, kind: pa.DataType) -> pa.ListArray:
     values = values if isinstance(values, pa.Array) else pa.array(values, kind.value_type)
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -223,34 +234,45 @@ def _letter_tables(sweep: Sweep):
     return count
 
 
-def _score(sweeps: list[Sweep], customers: float):
-    """Score the documents of a block, given corpus counts for all of its words."""
+def _chances(words: pa.Array, documents: np.ndarray, sweeps: list[Sweep], customers: float) -> np.ndarray:
+    """Each word's probability in the shared restaurant, averaged over ``sweeps``."""
+    discount, strength = CORPUS
+    found = np.zeros(len(words))
+    for sweep in sweeps:
+        base = sweep.new_word(words)
+        tables = sweep.seats(words, documents, base)
+        found += (documents - discount * tables + (strength + discount * sweep.tables) * base) / (strength + customers)
+    return found / len(sweeps)
+
+
+def _add_chances(sweeps: list[Sweep], customers: float):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = _chances(batch["word"], batch["in_documents"].to_numpy().astype(float), sweeps, customers)
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["total"], pa.array(chances)],
+                                             names=["key", "total", "chance"])
+    return add
+
+
+def _score(end_count: int, end_chance: float):
+    """Score the documents of a block, given corpus counts and chances of all of its words."""
     def score(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("place").combine_chunks()
-        count, documents = words["total"].to_numpy(), words["in_documents"].to_numpy().astype(float)
-        names = pa.concat_arrays([pa.concat_arrays(words["word"].chunks or [pa.array([], pa.string())]),
-                                  pa.array([END.decode()])])
-        end = blocks["ends"][0].as_py()
-        count, documents = np.r_[count, end], np.r_[documents, end]
-        discount, strength = CORPUS
-        shared = np.zeros(len(names))
-        for sweep in sweeps:
-            base = sweep.new_word(names)
-            tables = sweep.seats(names, documents, base)
-            shared += (documents - discount * tables + (strength + discount * sweep.tables) * base) / (strength + customers)
-        shared /= len(sweeps)
+        words = words.sort_by("place")
+        count = np.r_[words["total"].to_numpy(), end_count]
+        shared = np.r_[words["chance"].to_numpy(), end_chance]
 
         # Every text ends with the end, the last word of the list.
         lengths = blocks["lengths"][0].values.to_numpy().astype(np.int64) + 1
         bounds = np.r_[0, np.cumsum(lengths)]
-        tokens = np.full(bounds[-1], len(names) - 1, np.int64)
+        tokens = np.full(bounds[-1], len(count) - 1, np.int64)
         inner = np.ones(len(tokens), bool)
         inner[bounds[1:] - 1] = False
-        tokens[inner] = np.frombuffer(blocks["tokens"][0].as_py(), "<u4")
+        tokens[inner] = _unpacked(blocks["tokens"][0].as_py())
         text = np.repeat(np.arange(len(lengths)), lengths)
         before = np.arange(len(tokens)) - bounds[:-1][text]
-        order = np.argsort(text * len(names) + tokens, kind="stable")
-        group = (text * len(names) + tokens)[order]
+        group = text * len(count) + tokens
+        order = np.argsort(group, kind="stable")
+        group = group[order]
         start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         earlier = np.empty(len(tokens), np.int64)
         earlier[order] = np.arange(len(tokens)) - np.repeat(start, np.diff(np.r_[start, len(tokens)]))
@@ -283,15 +305,15 @@ def score_texts(documents: DataFrame, held_out: F.Column) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = stored(texts.mapInArrow(_count_blocks, _BLOCK), "token-blocks")
-    words = stored(blocks.select("block", "words", "counts", "documents")
-                   .mapInArrow(_list_words, "block string, place int, word string, count long, documents long"), "block-words")
+    words = (blocks.select("block", "words", "counts", "documents")
+             .mapInArrow(_list_words, "block long, place int, word string, count long, documents long"))
     vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("total"), F.sum("documents").alias("in_documents"))
-                        .where("total > 0"), "vocabulary")
+                        .withColumn("key", F.xxhash64("word")), "vocabulary")
     ends = blocks.select(F.size(F.filter("held_out", lambda h: ~h)).alias("n")).agg(F.sum("n")).first()[0] or 0
-    distinct, total, customers = vocabulary.agg(F.count("*"), F.sum("total"), F.sum("in_documents")).first()
+    distinct, total, customers = vocabulary.agg(F.count_if(F.col("total") > 0), F.sum("total"), F.sum("in_documents")).first()
     total, customers, distinct = (total or 0) + ends, (customers or 0) + ends, distinct + (ends > 0)
 
-    served = vocabulary.select("word", F.col("in_documents").alias("documents")).union(
+    served = vocabulary.where("total > 0").select("word", F.col("in_documents").alias("documents")).union(
         documents.sparkSession.createDataFrame([(END.decode(), ends)], "word string, documents long"))
     sweeps = [Sweep(0, float(distinct), None)]
     for number in range(1, SWEEPS + 1):
@@ -302,12 +324,13 @@ def score_texts(documents: DataFrame, held_out: F.Column) -> DataFrame:
         letters = codes >= 0
         sweeps.append(Sweep(number, float(tables[~letters].sum()), Spelling(codes[letters], tables[letters], number)))
 
-    known = (words.select("block", "place", "word").join(vocabulary, "word", "left")
-             .select("block", "place", "word", F.coalesce("total", F.lit(0)).alias("total"),
-                     F.coalesce("in_documents", F.lit(0)).alias("in_documents")))
-    scored = (blocks.select("block", "doc_ids", "held_out", "lengths", "tokens", F.lit(ends).alias("ends")).groupBy("block")
-              .cogroup(known.withColumnRenamed("block", "of").groupBy("of"))
-              .applyInArrow(_score(sweeps[BURN_IN + 1:], float(customers)),
+    sweeps = sweeps[BURN_IN + 1:]
+    chances = vocabulary.mapInArrow(_add_chances(sweeps, float(customers)), "key long, total long, chance double")
+    end_chance = float(_chances(pa.array([END.decode()]), np.array([float(ends)]), sweeps, float(customers))[0])
+    known = words.select("block", "place", F.xxhash64("word").alias("key")).join(chances, "key")
+    scored = (blocks.select("block", "doc_ids", "held_out", "lengths", "tokens").groupBy("block")
+              .cogroup(known.select(F.col("block").alias("of"), "place", "total", "chance").groupBy("of"))
+              .applyInArrow(_score(ends, end_chance),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          (F.col("log_counts") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1))))
