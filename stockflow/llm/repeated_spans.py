@@ -168,12 +168,19 @@ def _cut_out(window: int):
     return cut
 
 
-_BLANKS = dict.fromkeys(range(9, 14), " ")
+def _tidy(text: str | None) -> str:
+    """The words of a text with single spaces between them; only ASCII white space counts."""
+    text = text or ""
+    for blank in "\t\n\v\f\r":
+        text = text.replace(blank, " ")
+    while "  " in text:
+        text = text.replace("  ", " ")
+    return text.strip(" ")
 
 
 def _split(text: str | None) -> list[str]:
-    """Words between ASCII white space only."""
-    return [word for word in (text or "").translate(_BLANKS).split(" ") if word]
+    text = _tidy(text)
+    return text.split(" ") if text else []
 
 
 def _match(window: int):
@@ -237,12 +244,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-            words = _split(text.as_py())
+            text = _tidy(text.as_py())
+            if not spans:
+                out.append((text.count(" ") + bool(text), 0, text))
+                continue
+            words = _split(text)
             gone = np.zeros(len(words), bool)
-            for span in spans or []:
+            for span in spans:
                 gone[span["start"]:span["end"]] = True
-            kept = [w for w, g in zip(words, gone) if not g] if spans else words
-            out.append((len(words), int(gone.sum()), " ".join(kept)))
+            out.append((len(words), int(gone.sum()), " ".join(w for w, g in zip(words, gone) if not g)))
         columns = list(zip(*out)) or [[]] * 3
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),

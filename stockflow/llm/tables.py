@@ -20,7 +20,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
