@@ -1,14 +1,16 @@
 """A hierarchical Pitman-Yor language model of a corpus.
 
 Words are drawn from nested Chinese restaurants. Each document is one: a word is repeated
-from the document so far or drawn from the restaurant that all documents share. That one
-repeats words of the corpus or asks for a new one, which is spelled letter by letter: the
+from the document so far or drawn from the restaurant of the word before it. That one repeats
+what followed the same word in other documents or draws from the restaurant that all words share,
+which repeats words of the corpus or asks for a new one, spelled letter by letter: the
 restaurant of two preceding letters shares, with all that have the same last letter, the
 restaurant of that letter as its parent, and these share the one of all letters. So common
 words get about their frequency, and words never seen get a probability as well.
 
-Tables are seated by Gibbs sampling. In a sweep every word's customers are seated anew, given the
-totals and the spelling of the sweep before; probabilities are averaged over the last sweeps.
+In a document, each pair of neighbouring words has one table. All other tables are seated by Gibbs
+sampling. In a sweep every word's customers are seated anew, given the totals and the spelling of the
+sweep before; probabilities are averaged over the last sweeps.
 """
 
 from __future__ import annotations
@@ -22,17 +24,18 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stockflow.llm.tables import stored
-from stockflow.llm.text import U64, RunHasher, Words, mix, slices
+from stockflow.llm.text import U64, RunHasher, Words, mix, signed, slices
 from stockflow.sources.tables import table_path
 
-#: Discount and strength of document restaurants, of the shared one, and of letter contexts.
-DOCUMENT, CORPUS, LETTER = (0.95, 10.0), (0.8, 10.0), (0.5, 1.0)
+#: Discount and strength of the restaurants of documents, of preceding words, of all words, and of letter contexts.
+DOCUMENT, CONTEXT, CORPUS, LETTER = (0.95, 10.0), (0.8, 10.0), (0.8, 10.0), (0.5, 1.0)
 SWEEPS, BURN_IN = 3, 1
 #: Tokens of the documents that are counted and scored together.
 BLOCK_TOKENS = 1_200_000
-#: The word that ends every text; it holds white space, so no other word is equal to it.
+#: The word that ends every text and stands before its first word; it holds white space, so no other is equal to it.
 END = b"\n"
 
 
@@ -122,6 +125,7 @@ class Sweep:
     """What the words' probabilities need from one state of the sampler."""
 
     number: int
+    customers: float
     tables: float
     spelling: Spelling | None
 
@@ -131,16 +135,26 @@ class Sweep:
             return np.full(len(words), 1e-6)
         return np.exp(self.spelling(words))
 
-    def seats(self, words: pa.Array, documents: np.ndarray, base: np.ndarray) -> np.ndarray:
+    def seats(self, words: pa.Array, guests: np.ndarray, base: np.ndarray) -> np.ndarray:
         discount, strength = CORPUS
-        letters, bounds = _spelled(words)
-        hasher = RunHasher()
-        seeds = hasher(letters.astype(U64), bounds[:-1], bounds[1:]) + U64(self.number * 1_000_003)
-        return seat(documents, (strength + discount * self.tables) * base, discount, seeds)
+        return seat(guests, (strength + discount * self.tables) * base, discount,
+                    _keys(words) + U64(self.number * 1_000_003))
+
+    def chances(self, words: pa.Array, guests: np.ndarray) -> np.ndarray:
+        """Each word's probability in the restaurant that all words share."""
+        discount, strength = CORPUS
+        base = self.new_word(words)
+        repeated = guests - discount * self.seats(words, guests, base)
+        return (repeated + (strength + discount * self.tables) * base) / (strength + self.customers)
+
+
+def _keys(words: pa.Array) -> np.ndarray:
+    letters, bounds = _spelled(words)
+    return RunHasher()(letters.astype(U64), bounds[:-1], bounds[1:])
 
 
 _BLOCK = ("block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
-          "words array<string>, counts array<long>, documents array<long>")
+          "words array<string>, counts array<long>")
 
 
 def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,20 +182,16 @@ def _block(held: list, part: int) -> pa.RecordBatch:
     letters = data[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], size)]
     names = pa.LargeStringArray.from_buffers(len(known), pa.py_buffer(bounds), pa.py_buffer(letters)).cast(pa.string())
 
+    names = pa.concat_arrays([names, pa.array([END.decode()])])
+
     held_out = pa.concat_arrays([b["held_out"] for b, *_ in held])
     learns = ~held_out.to_numpy(zero_copy_only=False)
-    document = np.repeat(np.arange(len(lengths)), lengths)
-    learned = learns[document]
-    counts = np.bincount(index[learned], minlength=len(known))
-    pairs = np.sort(index[learned] * (len(lengths) + 1) + document[learned])
-    once = np.bincount(pairs[np.r_[True, pairs[1:] != pairs[:-1]]] // (len(lengths) + 1) if len(pairs) else pairs,
-                       minlength=len(known))
+    counts = np.r_[np.bincount(index[np.repeat(learns, lengths)], minlength=len(known)), learns.sum()]
     row = {"block": TaskContext.get().partitionId() << 32 | part,
            "doc_ids": pa.concat_arrays([b["doc_id"] for b, *_ in held]).to_pylist(), "held_out": held_out.to_pylist(),
-           "lengths": lengths.astype(np.int32), "tokens": _packed(index),
-           "words": names, "counts": counts, "documents": once}
+           "lengths": lengths.astype(np.int32), "tokens": _packed(index), "words": names, "counts": counts}
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(),
-             pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64())]
+             pa.list_(pa.string()), pa.list_(pa.int64())]
     arrays = [_one(v, k) if pa.types.is_list(k) else pa.array([v], k) for v, k in zip(row.values(), kinds)]
     return pa.RecordBatch.from_arrays(arrays, names=list(row))
 
@@ -207,9 +217,65 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             words = batch["words"][i].values
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(batch["block"][i].as_py(), len(words)),
-                 pa.array(np.arange(len(words), dtype=np.int32)), words, batch["counts"][i].values,
-                 batch["documents"][i].values], names=["block", "place", "word", "count", "documents"])
+                [pa.repeat(batch["block"][i].as_py(), len(words)), pa.array(np.arange(len(words), dtype=np.int32)),
+                 pa.array(signed(_keys(words))), words, batch["counts"][i].values],
+                names=["block", "place", "key", "word", "count"])
+
+
+class _Pairs:
+    """A block's tokens with the end of each text, and its pairs of neighbouring words.
+
+    Token ``i`` is word ``tokens[i]`` of text ``text[i]`` and makes up pair ``pair[i]`` with the word before it.
+    Pair ``p`` is of words ``before[p]`` and ``word[p]`` and occurs in ``documents[p]`` texts that are learned from.
+    """
+
+    def __init__(self, lengths: pa.Array, held_out: pa.Array, packed: bytes, end: int):
+        self.lengths = lengths.to_numpy().astype(np.int64) + 1
+        self.bounds = np.r_[0, np.cumsum(self.lengths)]
+        self.tokens = np.full(self.bounds[-1], end, np.int64)
+        inner = np.ones(len(self.tokens), bool)
+        inner[self.bounds[1:] - 1] = False
+        self.tokens[inner] = _unpacked(packed)
+        self.text = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        # The word before a text's first is the end of the text before it.
+        codes, self.pair = np.unique(np.r_[end, self.tokens[:-1]] * (end + 1) + self.tokens, return_inverse=True)
+        self.before, self.word = codes // (end + 1), codes % (end + 1)
+        learned = ~held_out.to_numpy(zero_copy_only=False)[self.text]
+        found = np.sort(self.pair[learned] * len(self.lengths) + self.text[learned])
+        found = found[np.r_[True, found[1:] != found[:-1]]] if len(found) else found
+        self.documents = np.bincount(found // len(self.lengths), minlength=len(codes))
+
+
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each pair of neighbouring words of each block."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            words = batch["words"][i].values
+            pairs = _Pairs(batch["lengths"][i].values, batch["held_out"][i].values, batch["tokens"][i].as_py(), len(words) - 1)
+            keys = signed(_keys(words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(batch["block"][i].as_py(), len(pairs.word)), pa.array(np.arange(len(pairs.word), dtype=np.int32)),
+                 pa.array(keys[pairs.before]), pa.array(keys[pairs.word]), pa.array(pairs.documents)],
+                names=["block", "place", "before", "after", "documents"])
+
+
+def _seat_pairs(number: int, settled: bool):
+    """Seat the customers of words in the restaurants of the words before them."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        discount, strength = CONTEXT
+        for batch in batches:
+            before, after = (batch[c].to_numpy().view(U64) for c in ("before", "after"))
+            fresh = (strength + discount * batch["opened"].to_numpy()) * batch["chance"].to_numpy()
+            tables = seat(batch["customers"].to_numpy().astype(float), fresh, discount,
+                          mix(before + U64(number)) ^ after)
+            yield pa.RecordBatch.from_arrays(
+                [batch["before"], batch["after"], batch["customers"], pa.array(tables),
+                 pa.array(batch["all_tables"].to_numpy() + tables * settled)], names=_PAIR_COLUMNS)
+    return add
+
+
+_PAIR_COLUMNS = ["before", "after", "customers", "tables", "all_tables"]
+_PAIR = "before long, after long, customers long, tables double, all_tables double"
 
 
 def _letter_tables(sweep: Sweep):
@@ -220,7 +286,7 @@ def _letter_tables(sweep: Sweep):
             if not batch.num_rows:
                 continue
             words = batch["word"]
-            tables = sweep.seats(words, batch["documents"].to_numpy().astype(float), sweep.new_word(words))
+            tables = sweep.seats(words, batch["guests"].to_numpy(), sweep.new_word(words))
             letters, bounds = _spelled(words)
             at = np.arange(bounds[-1])
             at = at[(at - np.repeat(bounds[:-1], np.diff(bounds))) >= 2]
@@ -234,60 +300,61 @@ def _letter_tables(sweep: Sweep):
     return count
 
 
-def _chances(words: pa.Array, documents: np.ndarray, sweeps: list[Sweep], customers: float) -> np.ndarray:
-    """Each word's probability in the shared restaurant, averaged over ``sweeps``."""
-    discount, strength = CORPUS
-    found = np.zeros(len(words))
-    for sweep in sweeps:
-        base = sweep.new_word(words)
-        tables = sweep.seats(words, documents, base)
-        found += (documents - discount * tables + (strength + discount * sweep.tables) * base) / (strength + customers)
-    return found / len(sweeps)
-
-
-def _add_chances(sweeps: list[Sweep], customers: float):
+def _with_chances(words: DataFrame, sweep: Sweep) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = _chances(batch["word"], batch["in_documents"].to_numpy().astype(float), sweeps, customers)
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["total"], pa.array(chances)],
-                                             names=["key", "total", "chance"])
-    return add
-
-
-def _score(end_count: int, end_chance: float):
-    """Score the documents of a block, given corpus counts and chances of all of its words."""
-    def score(blocks: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("place")
-        count = np.r_[words["total"].to_numpy(), end_count]
-        shared = np.r_[words["chance"].to_numpy(), end_chance]
-
-        # Every text ends with the end, the last word of the list.
-        lengths = blocks["lengths"][0].values.to_numpy().astype(np.int64) + 1
-        bounds = np.r_[0, np.cumsum(lengths)]
-        tokens = np.full(bounds[-1], len(count) - 1, np.int64)
-        inner = np.ones(len(tokens), bool)
-        inner[bounds[1:] - 1] = False
-        tokens[inner] = _unpacked(blocks["tokens"][0].as_py())
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        before = np.arange(len(tokens)) - bounds[:-1][text]
-        group = text * len(count) + tokens
-        order = np.argsort(group, kind="stable")
-        group = group[order]
-        start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        earlier = np.empty(len(tokens), np.int64)
-        earlier[order] = np.arange(len(tokens)) - np.repeat(start, np.diff(np.r_[start, len(tokens)]))
-        new = np.cumsum(earlier == 0)
-        distinct = new - (earlier == 0) - (new[bounds[:-1]] - 1)[text]
-        discount, strength = DOCUMENT
-        repeated = np.where(earlier > 0, earlier - discount, 0)
-        chance = (repeated + (strength + discount * distinct) * shared[tokens]) / (strength + before)
-
-        total = lambda x: np.add.reduceat(x, bounds[:-1])
-        return pa.table({
-            "doc_id": blocks["doc_ids"][0].values, "held_out": blocks["held_out"][0].values, "n_tokens": lengths,
-            "n_known": total((count[tokens] > 0).astype(np.int64)), "log_counts": total(np.log10(count[tokens] + 1.0)),
-            "score": total(np.log10(chance))})
-    return score
+            yield batch.append_column("chance", pa.array(sweep.chances(batch["word"], batch["guests"].to_numpy())))
+    return words.mapInArrow(add, StructType([*words.schema, StructField("chance", DoubleType())]))
+
+
+def _earlier(group: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each item, the weight of those before it in its group."""
+    order = np.argsort(group, kind="stable")
+    group, weight = group[order], weight[order].astype(np.int64)
+    before = np.cumsum(weight) - weight
+    start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    found = np.empty(len(group), np.int64)
+    found[order] = before - np.repeat(before[start], np.diff(np.r_[start, len(group)]))
+    return found
+
+
+def _score(blocks: pa.Table, known: pa.Table) -> pa.Table:
+    """Score the documents of a block, given what the corpus knows of its words and repeated pairs."""
+    is_word = pa.compute.is_valid(known["total"])
+    words, repeated = known.filter(is_word).sort_by("place"), known.filter(pa.compute.invert(is_word))
+    count, customers = words["total"].to_numpy(), words["customers"].to_numpy()
+    chances, opened = (words[c].combine_chunks().flatten().to_numpy().reshape(len(count), -1) for c in ("chances", "openings"))
+    block = _Pairs(blocks["lengths"][0].values, blocks["held_out"][0].values, blocks["tokens"][0].as_py(), len(count) - 1)
+
+    discount, strength = CONTEXT
+    again = np.where(block.documents > 0, 1 - discount, 0.0)
+    again[repeated["place"].to_numpy()] = repeated["again"].to_numpy()
+    fall_back = sum((strength + discount * opened[block.before, i]) * chances[block.word, i]
+                    for i in range(chances.shape[1])) / chances.shape[1]
+    after_word = (again + fall_back) / (strength + customers[block.before])
+
+    discount, strength = DOCUMENT
+    tokens, text = block.tokens, block.text
+    one = np.ones(len(tokens), np.int64)
+    new = _earlier(text * len(again) + block.pair, one) == 0
+    dish = text * len(count) + tokens
+    chance = (_earlier(dish, one) - discount * _earlier(dish, new)
+              + (strength + discount * _earlier(text, new)) * after_word[block.pair]) / (strength + _earlier(text, one))
+
+    total = lambda x: np.add.reduceat(x, block.bounds[:-1])
+    return pa.table({
+        "doc_id": blocks["doc_ids"][0].values, "held_out": blocks["held_out"][0].values, "n_tokens": block.lengths,
+        "n_known": total((count[tokens] > 0).astype(np.int64)), "log_counts": total(np.log10(count[tokens] + 1.0)),
+        "score": total(np.log10(chance))})
+
+
+def _with_guests(words: DataFrame, seated: DataFrame) -> DataFrame:
+    """Add how many tables stand in each word's restaurant, ``opened``, and serve it in others, ``guests``."""
+    opened = seated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("opened"))
+    guests = seated.groupBy(F.col("after").alias("key")).agg(F.sum("tables").alias("guests"))
+    return (words.join(opened, "key", "left").join(guests, "key", "left")
+            .withColumn("opened", F.coalesce("opened", F.lit(0.0)) + F.col("opened_once"))
+            .withColumn("guests", F.coalesce("guests", F.lit(0.0)) + F.col("guests_once")))
 
 
 def score_texts(documents: DataFrame, held_out: F.Column) -> DataFrame:
@@ -299,39 +366,66 @@ def score_texts(documents: DataFrame, held_out: F.Column) -> DataFrame:
     Null and blank texts are just an end. Repeated rows count and are scored as often as they occur.
     A null ``held_out`` is false.
 
-    Documents are kept as blocks of word numbers. Only the distinct words of each block are
-    exchanged, to count them and to bring their counts back, so what moves over the
-    network is much less than the text, however common a word is.
+    Documents are kept as blocks of word numbers. Only the distinct words and pairs of words of each
+    block are exchanged, to count them and to bring their counts back, however common they are. A pair
+    that a single document has always takes one table, so sweeps only go over the others.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks = stored(texts.mapInArrow(_count_blocks, _BLOCK), "token-blocks")
-    words = (blocks.select("block", "words", "counts", "documents")
-             .mapInArrow(_list_words, "block long, place int, word string, count long, documents long"))
-    vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("total"), F.sum("documents").alias("in_documents"))
-                        .withColumn("key", F.xxhash64("word")), "vocabulary")
-    ends = blocks.select(F.size(F.filter("held_out", lambda h: ~h)).alias("n")).agg(F.sum("n")).first()[0] or 0
-    distinct, total, customers = vocabulary.agg(F.count_if(F.col("total") > 0), F.sum("total"), F.sum("in_documents")).first()
-    total, customers, distinct = (total or 0) + ends, (customers or 0) + ends, distinct + (ends > 0)
-
-    served = vocabulary.where("total > 0").select("word", F.col("in_documents").alias("documents")).union(
-        documents.sparkSession.createDataFrame([(END.decode(), ends)], "word string, documents long"))
-    sweeps = [Sweep(0, float(distinct), None)]
+    words = (blocks.select("block", "words", "counts")
+             .mapInArrow(_list_words, "block long, place int, key long, word string, count long"))
+    pairs = (blocks.select("block", "held_out", "lengths", "tokens", "words")
+             .mapInArrow(_list_pairs, "block long, place int, before long, after long, documents long"))
+    counted = stored(pairs.where("documents > 0").groupBy("before", "after").agg(F.sum("documents").alias("customers")),
+                     "word-pairs")
+    once = F.count_if(F.col("customers") == 1).cast("double")
+    vocabulary = stored(
+        words.groupBy("key", "word").agg(F.sum("count").alias("total"))
+        .join(counted.groupBy(F.col("before").alias("key")).agg(F.sum("customers").alias("customers"),
+                                                                once.alias("opened_once")), "key", "left")
+        .join(counted.groupBy(F.col("after").alias("key")).agg(once.alias("guests_once")), "key", "left")
+        .na.fill(0), "vocabulary")
+    distinct, total = vocabulary.agg(F.count_if(F.col("total") > 0), F.sum("total")).first()
+    total = total or 0
+
+    # At first every pair has one table.
+    seated = counted.where("customers > 1").select("before", "after", "customers", F.lit(1.0).alias("tables"),
+                                                   F.lit(0.0).alias("all_tables"))
+    none = F.array().cast("array<double>")
+    state = _with_guests(vocabulary.select("*", none.alias("chances"), none.alias("openings")), seated)
+    sweep = Sweep(0, float(state.agg(F.sum("guests")).first()[0] or 0), float(distinct), None)
     for number in range(1, SWEEPS + 1):
+        settled = number > BURN_IN
+        state = stored(_with_chances(state, sweep), "word-chances")
+        seated = stored(seated.drop("tables").join(state.select(F.col("key").alias("before"), "opened"), "before")
+                        .join(state.select(F.col("key").alias("after"), "chance"), "after")
+                        .mapInArrow(_seat_pairs(number, settled), _PAIR), "seated-pairs")
+        state = stored(_with_guests(state.drop("guests", "opened", "chance"), seated), "word-guests")
         # At most 256 ** 3 rows, whatever the corpus: one for each run of three bytes.
-        found = (served.mapInArrow(_letter_tables(sweeps[-1]), "code long, tables double")
+        found = (state.where("guests > 0").select("word", "guests")
+                 .mapInArrow(_letter_tables(sweep), "code long, tables double")
                  .groupBy("code").agg(F.sum("tables").alias("tables")).toArrow().sort_by("code"))
         codes, tables = found["code"].to_numpy(), found["tables"].to_numpy()
         letters = codes >= 0
-        sweeps.append(Sweep(number, float(tables[~letters].sum()), Spelling(codes[letters], tables[letters], number)))
-
-    sweeps = sweeps[BURN_IN + 1:]
-    chances = vocabulary.mapInArrow(_add_chances(sweeps, float(customers)), "key long, total long, chance double")
-    end_chance = float(_chances(pa.array([END.decode()]), np.array([float(ends)]), sweeps, float(customers))[0])
-    known = words.select("block", "place", F.xxhash64("word").alias("key")).join(chances, "key")
+        sweep = Sweep(number, float(state.agg(F.sum("guests")).first()[0] or 0), float(tables[~letters].sum()),
+                      Spelling(codes[letters], tables[letters], number))
+        if settled:
+            state = (_with_chances(state, sweep)
+                     .withColumn("chances", F.concat("chances", F.array("chance")))
+                     .withColumn("openings", F.concat("openings", F.array("opened"))).drop("chance"))
+
+    tables = F.col("all_tables") / (SWEEPS - BURN_IN)
+    met = counted.where("customers = 1").select("before", "after", "customers", F.lit(1.0).alias("mean_tables")).union(
+        seated.select("before", "after", "customers", tables))
+    # A block knows by itself of pairs that only one of its own documents has.
+    repeated = (pairs.join(met, ["before", "after"]).where("documents = 0 or customers > 1")
+                .select("block", "place", (F.col("customers") - CONTEXT[0] * F.col("mean_tables")).alias("again")))
+    known = (words.select("block", "place", "key").join(state.select("key", "total", "customers", "chances", "openings"), "key")
+             .drop("key").withColumn("again", F.lit(None).cast("double"))
+             .unionByName(repeated, allowMissingColumns=True))
     scored = (blocks.select("block", "doc_ids", "held_out", "lengths", "tokens").groupBy("block")
-              .cogroup(known.select(F.col("block").alias("of"), "place", "total", "chance").groupBy("of"))
-              .applyInArrow(_score(ends, end_chance),
-                            "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"))
+              .cogroup(known.withColumnRenamed("block", "of").groupBy("of"))
+              .applyInArrow(_score, "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                          (F.col("log_counts") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1))))
                          .alias("base_score"), "score")

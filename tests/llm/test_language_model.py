@@ -56,3 +56,21 @@ def test_more_customers_open_more_tables():
     assert none == 0 and 1 < few < many < 500
     # Two customers: the second opens a table with chance 2 / (2 + 1 - 0.5).
     assert abs(seat(np.full(4000, 2.), np.full(4000, 2.0), 0.5, seeds).mean() - 1.8) < 0.03
+
+
+def test_scrambled_texts_score_lower(spark):
+    # Made-up sentences in which each word is followed by one of two others.
+    rng = random.Random(11)
+    follow = {w: rng.sample(range(60), 2) for w in range(60)}
+    texts = {}
+    for i in range(300):
+        walk = [rng.randrange(60)]
+        while len(walk) < 40:
+            walk.append(rng.choice(follow[walk[-1]]))
+        texts[i] = " ".join(f"w{w}" for w in walk)
+    for i in range(20):
+        mixed = texts[i].split()
+        rng.shuffle(mixed)
+        texts[1000 + i] = " ".join(mixed)
+    got = by_id(score_texts(documents(spark, texts), (F.col("doc_id") < 20) | (F.col("doc_id") >= 1000)))
+    assert all(got[i].score > got[1000 + i].score + 10 for i in range(20))
