@@ -50,8 +50,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_contexts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into contexts of equal size; returns the place of every piece."""
-    return pack_documents(docs)
+    """Pack what is left, which has no near copies, into contexts of equal size; returns the place of every piece."""
+    return pack_documents(docs, near_copies=False)
 
 
 STAGES = [

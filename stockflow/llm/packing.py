@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.near_duplicates import near_duplicates
 from stockflow.llm.tables import stored
-from stockflow.llm.text import RunHasher, Words, signed, slices, windows
+from stockflow.llm.text import Words, slices
 from stockflow.sources.tables import table_path
 
 CONTEXT_WORDS, PER_SOURCE = 4096, 4
@@ -53,16 +54,11 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of words, and its smallest shingle hash as the key of its cluster."""
-    hasher = RunHasher()
+    """Each text's number of words."""
     for batch in (part for whole in batches for part in slices(whole, "text")):
-        words = Words(batch["text"])
-        start, end, text = windows(words.first, 5)
-        smallest = np.full(batch.num_rows, np.iinfo(np.int64).max)
-        np.minimum.at(smallest, text, signed(hasher(words.hashes(hasher), start, end)))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), batch["source"].cast(pa.string()), pa.array(words.counts()),
-             pa.array(smallest)], names=["doc_id", "source", "n_words", "cluster"])
+            [batch["doc_id"].cast(pa.int64()), batch["source"].cast(pa.string()), pa.array(Words(batch["text"]).counts()),
+             batch["row_key"]], names=["doc_id", "source", "n_words", "row_key"])
 
 
 def pack(items: DataFrame, capacity: int = CONTEXT_WORDS, per_source: int = PER_SOURCE) -> DataFrame:
@@ -101,15 +97,22 @@ def pack(items: DataFrame, capacity: int = CONTEXT_WORDS, per_source: int = PER_
                                        "context_id long, offset long"))
 
 
-def pack_documents(documents: DataFrame, capacity: int = CONTEXT_WORDS, per_source: int = PER_SOURCE) -> DataFrame:
+def pack_documents(documents: DataFrame, capacity: int = CONTEXT_WORDS, per_source: int = PER_SOURCE,
+                   near_copies: bool = True) -> DataFrame:
     """Pack documents by their ``text`` and ``source``; see :func:`pack`.
 
-    Documents whose smallest five-word shingle hash agrees, as that of near copies mostly
-    does, form a cluster. Null and blank texts have no words and no cluster.
+    Each group of near duplicates is a cluster. Null and blank texts have no words and no cluster.
+    Without ``near_copies``, for documents that are known to have none, there are no clusters.
     """
-    measured = documents.select("doc_id", "source", "text").mapInArrow(
-        _measure, "doc_id long, source string, n_words long, cluster long")
-    return pack(measured.withColumn("cluster", F.when(F.col("n_words") > 0, F.col("cluster"))), capacity, per_source)
+    # Ids may be missing or repeated with another text.
+    row_key = F.xxhash64("doc_id", "text")
+    measured = documents.select("doc_id", "source", "text", row_key.alias("row_key")).mapInArrow(
+        _measure, "doc_id long, source string, n_words long, row_key long")
+    if not near_copies:
+        return pack(measured.withColumn("cluster", F.lit(None).cast("long")), capacity, per_source)
+    groups = (near_duplicates(documents.select(row_key.alias("doc_id"), "text")).where("n_shingles > 0")
+              .select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("cluster")).dropDuplicates(["row_key"]))
+    return pack(measured.join(groups, "row_key", "left"), capacity, per_source)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

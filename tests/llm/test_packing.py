@@ -51,3 +51,13 @@ def test_missing_source_and_cluster(spark):
     df = spark.createDataFrame([(i, None, None, 5) for i in range(6)], "doc_id long, source string, cluster long, n_words long")
     found = Counter(r.context_id for r in pack(df, 100, 3).collect())
     assert sorted(found.values()) == [3, 3]
+
+
+def test_near_copies_never_share_a_context(spark):
+    texts = {}
+    for i in range(40):
+        base = prose(i, 60)
+        texts[2 * i], texts[2 * i + 1] = " ".join(base), " ".join([*base[:30], "other", *base[31:]])
+    context = {r.doc_id: r.context_id for r in pack_documents(documents(spark, texts), 10_000, 1000).collect()}
+    assert all(context[2 * i] != context[2 * i + 1] for i in range(40))
+    assert len(set(context.values())) == 2
