@@ -68,7 +68,7 @@ def _halves(words: np.ndarray, begin: np.ndarray, stop: np.ndarray, hasher: RunH
                          np.where(odd, before, behind))], axis=1)
 
 
-_LINE = "doc_id long, line int, n_words int, line_key long, halves array<long>"
+_LINE = "doc_id long, text_key long, line int, n_words int, line_key long, halves array<long>"
 
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +84,14 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.r_[0, np.cumsum(np.where(long, 3, 0))]
         rows = pa.array(lines.text[keep])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()).take(rows),
+            [batch["doc_id"].cast(pa.int64()).take(rows), batch["text_key"].take(rows),
              pa.array(lines.number[keep].astype(np.int32)), pa.array(size.astype(np.int32)),
              pa.array(signed(hasher(words, begin, stop))),
              pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(halves[long].ravel()))],
-            names=["doc_id", "line", "n_words", "line_key", "halves"])
+            names=["doc_id", "text_key", "line", "n_words", "line_key", "halves"])
 
 
-_VARIANT = "doc_id long, line int, words string, changed array<long>, whole long, shortened array<long>"
+_VARIANT = "doc_id long, text_key long, line int, words string, changed array<long>, whole long, shortened array<long>"
 
 
 def _leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def _leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words = lines.hashes(hasher)
         wanted = [{x["line"]: x["edits"] for x in found} for found in batch["lines"].to_pylist()]
         out = []
-        doc_ids = batch["doc_id"].to_pylist()
+        doc_ids, text_keys = batch["doc_id"].to_pylist(), batch["text_key"].to_pylist()
         for i in np.flatnonzero([n in wanted[t] for t, n in zip(lines.text, lines.number)]):
             a, b = lines.begin[i], lines.stop[i]
             line, at = words[a:b], np.arange(b - a)
@@ -112,14 +112,14 @@ def _leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         | (at < len(line) - len(line) // 2 if _BEFORE in edits else False)]
             around = mix(hasher(line, places * 0, places)) + hasher(line, places + 1, places * 0 + len(line))
             text = lines.data[lines.start[a]:lines.end[b - 1]].tobytes().decode("utf-8", "replace")
-            out.append((doc_ids[lines.text[i]], int(lines.number[i]), text,
+            out.append((doc_ids[lines.text[i]], text_keys[lines.text[i]], int(lines.number[i]), text,
                         signed(mix(around + _CHANGED)),
                         int(signed(mix(hasher(line, at[:1], at[-1:] + 1) ^ _SHORTENED))[0]),
                         signed(mix(hasher.without_each(line)[places] ^ _SHORTENED))))
-        columns = list(zip(*out)) or [[]] * 6
-        kinds = [pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
+        columns = list(zip(*out)) or [[]] * 7
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["doc_id", "line", "words", "changed", "whole", "shortened"])
+                                         names=["doc_id", "text_key", "line", "words", "changed", "whole", "shortened"])
 
 
 def _one_edit(left: str, right: str) -> bool:
@@ -136,24 +136,24 @@ def _one_edit(left: str, right: str) -> bool:
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pairs in batches:
         close = [_one_edit(a, b) for a, b in zip(pairs["words"], pairs["earlier_words"])]
-        yield pairs.loc[np.array(close, bool), ["doc_id", "line"]]
+        yield pairs.loc[np.array(close, bool), ["doc_id", "text_key", "line"]]
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines to remove: ``doc_id, lines`` with the numbers of a document's lines.
+    """Lines to remove: ``doc_id, text_key, lines`` with the numbers of a document's lines.
 
     Lines end at line feeds and are compared by their words, with A-Z lower-cased. A line goes
     if an earlier one (by ``doc_id``, then place) is equal, or, from eight words on, differs
     by one word put in, taken out or replaced. Lines of fewer than three words always
     stay. Each line is judged on the input, not on what is left of it.
 
-    Texts that are null, empty or without repeats give no row, and neither do rows without an
-    id, which are compared with nothing. An id stands for one text; fully repeated rows count as
-    one document. Columns other than ``doc_id`` and ``text`` are not read.
+    Texts that are null, empty or without repeats give no row. ``text_key`` tells apart
+    rows with one id and different texts; fully repeated rows count as one document. A
+    missing id sorts first. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    texts = documents.select("doc_id", "text").where("doc_id is not null")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     lines = stored(texts.mapInArrow(_list_lines, _LINE), "lines")
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "text_key", "line")
     firsts = stored(lines.groupBy("line_key", "n_words")
                     .agg(F.min(place).alias("first"), F.min_by("halves", place).alias("halves")), "first-lines")
 
@@ -162,8 +162,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
               .where("low < high").select("half"))
     candidates = (halves.join(shared, "half")
                   .groupBy("first").agg(F.collect_set(F.col("half").bitwiseAND(1)).alias("edits"))
-                  .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "edits")).alias("lines")))
-    variants = stored(texts.join(candidates, "doc_id").mapInArrow(_leave_one_out, _VARIANT), "line-variants")
+                  .groupBy("first.doc_id", "first.text_key").agg(F.collect_list(F.struct("first.line", "edits")).alias("lines")))
+    variants = stored(_with_lines(texts, candidates).mapInArrow(_leave_one_out, _VARIANT), "line-variants")
 
     keys = variants.select(place.alias("place"), F.explode("changed").alias("key"), F.lit(0).alias("role")).union(
         variants.select(place.alias("place"), F.explode(F.array_distinct("shortened")).alias("key"),
@@ -176,13 +176,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
              .select("place", "earlier").distinct())
     words = variants.select(place.alias("place"), "words")
     close = (pairs.join(words, "place").join(words.toDF("earlier", "earlier_words"), "earlier")
-             .select("place.*", "words", "earlier_words").mapInPandas(_verified, "doc_id long, line int"))
+             .select("place.*", "words", "earlier_words").mapInPandas(_verified, "doc_id long, text_key long, line int"))
     changed = close.distinct().select(place.alias("first"), F.lit(True).alias("near"))
 
     judged = firsts.select("line_key", "n_words", "first").join(changed, "first", "left")
     return (lines.select("line_key", "n_words", place.alias("place")).join(judged, ["line_key", "n_words"])
             .where("near or place <> first").select("place.*").distinct()
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("lines")))
+            .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list("line")).alias("lines")))
+
+
+def _with_lines(texts: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
+    lines = lines.select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "lines")
+    return texts.join(lines, (F.col("text_key") == F.col("of_text")) & F.col("doc_id").eqNullSafe(F.col("of")),
+                      how).select(*texts.columns, "lines")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -193,10 +199,11 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     given = [c for c in documents.columns if c.lower() != "n_removed"]
     others = [F.col(c) for c in given if c not in ("doc_id", "text")]
-    texts = documents.select("doc_id", "text", F.struct(*others, F.lit(0).alias("n_removed")).alias("row"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text",
+                             F.struct(*others, F.lit(0).alias("n_removed")).alias("row"))
     gone = F.coalesce("lines", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    return (texts.join(repeated_lines(documents), "doc_id", "left")
+    return (_with_lines(texts, repeated_lines(documents), "left")
             .select(*[F.when(F.size(gone) > 0, kept).otherwise(F.col("text")).alias(c) if c == "text"
                       else F.col(c if c == "doc_id" else f"row.`{c}`") for c in given], F.size(gone).alias("n_removed")))
 

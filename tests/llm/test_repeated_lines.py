@@ -55,5 +55,12 @@ def test_odd_rows(spark):
     df = documents(spark, {1: None, 2: "", 3: line, 5: f"{line}\n\nends\n"}).union(documents(spark, {3: line, None: line}))
     df = df.withColumn("lines", F.lit("kept out")).withColumn("of", F.lit(1))
     got = sorted((r.doc_id or 0, r.text, r.of) for r in without_repeated_lines(df).where("text is not null").collect())
-    assert got == [(0, line, 1), (2, "", 1), (3, line, 1), (3, line, 1), (5, "\nends\n", 1)]
+    assert got == [(0, line, 1), (2, "", 1), (3, "", 1), (3, "", 1), (5, "\nends\n", 1)]
     assert without_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    first, second, third = (" ".join(prose(i, 9)) for i in range(3))
+    df = documents(spark, {1: first, 2: f"{first}\n{second}"}).union(documents(spark, {2: f"{third}\n{first}"}))
+    got = sorted(r.text for r in without_repeated_lines(df).where("doc_id = 2").collect())
+    assert got == sorted([second, third])
