@@ -12,6 +12,7 @@ full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -92,7 +93,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     hasher = RunHasher()
     for batch in (part for whole in batches for part in slices(whole, "text")):
         shingles, bounds = _shingles(batch["text"], hasher)
@@ -100,8 +101,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(s) for s in sets], np.int64)
         keys = [mix(s).sum(dtype=U64).tobytes() + mix(s ^ U64(0xA5A5A5A5A5A5A5A5)).sum(dtype=U64).tobytes()
                 if len(s) else None for s in sets]
-        # A smaller set reaches no similarity below 1 that counts as a link.
-        large = np.flatnonzero(sizes > SHINGLE_WORDS)
+        # Sets of n shingles are at most n / (n + 1) similar to others; where that is no link, only equal sets are linked.
+        large = np.flatnonzero(100 * sizes >= threshold * (sizes + 1)) if threshold > 0 else np.flatnonzero(sizes)
         bands: list = [None] * len(sets)
         sketches: list = [None] * len(sets)
         if len(large):
@@ -197,7 +198,7 @@ def near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
     compared, in blocks again. Blocks return just enough links to connect what they found.
     """
     texts = documents.select("doc_id", "text")
-    features = stored(texts.mapInArrow(_sketch, _SKETCH), "sketches")
+    features = stored(texts.mapInArrow(partial(_sketch, threshold=threshold), _SKETCH), "sketches")
     classes = (features.where("set_key is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("first_id")))
     sketches = stored(features.where("sketch is not null")

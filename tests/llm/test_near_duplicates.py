@@ -59,3 +59,13 @@ def test_estimate_is_close_to_the_true_similarity():
         sketch = registers(np.r_[a, b], np.repeat([0, 1], 1000), 2)
         found = estimated_similarity(sketch[:1], sketch[1:], np.array([1000.]), np.array([1000.]))[0]
         assert abs(found - shared / (2000 - shared)) < 0.12
+
+
+def test_short_texts_with_a_word_added(spark):
+    texts = {}
+    for i in range(30):
+        base = prose(i, 8 + i % 3)
+        texts[2 * i], texts[2 * i + 1] = " ".join(base), " ".join([*base, "more"])
+    _, group = expected(texts, 80)
+    assert group[1] == 0
+    assert {i: r.component_id for i, r in by_id(near_duplicates(documents(spark, texts), 80)).items()} == group
