@@ -46,15 +46,16 @@ class Codes:
         self.width = min(size, max(8, round(math.log2(max(rows_per_label, 1))) - 4))
         meet = (1 - math.acos(threshold) / math.pi) ** self.width
         self.tables = math.ceil(math.log(1 - RECALL) / math.log(1 - meet))
-        self.mean = sample.mean(axis=0) if len(sample) else np.zeros(size)
+        self.size = size
         per_rotation = size // self.width
-        self.rotations = [self._learn(sample - self.mean, seed) for seed in range(-(-self.tables // per_rotation))]
+        self.rotations = [self._learn(sample, seed) for seed in range(-(-self.tables // per_rotation))]
 
     @staticmethod
-    def _learn(centred: np.ndarray, seed: int) -> np.ndarray:
-        size = centred.shape[1]
-        axes = np.linalg.eigh(centred.T @ centred + 1e-9 * np.eye(size))[1][:, ::-1]
-        projected = centred @ axes
+    def _learn(sample: np.ndarray, seed: int) -> np.ndarray:
+        # The mean stays in: without it angles would be wider than those the tables are meant for.
+        size = sample.shape[1]
+        axes = np.linalg.eigh(sample.T @ sample + 1e-9 * np.eye(size))[1][:, ::-1]
+        projected = sample @ axes
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
         for _ in range(50):
             codes = np.where(projected @ rotation >= 0, 1.0, -1.0)
@@ -67,7 +68,7 @@ class Codes:
         weights = 1 << np.arange(self.width, dtype=np.int64)
         found = []
         for rotation in self.rotations:
-            bits = (vectors - self.mean) @ rotation >= 0
+            bits = vectors @ rotation >= 0
             found += [bits[:, i:i + self.width] @ weights
                       for i in range(0, bits.shape[1] - self.width + 1, self.width)]
         return np.stack(found[:self.tables], axis=1)
@@ -77,7 +78,7 @@ def _with_keys(codes: Codes):
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = codes.keys(as_matrix(batch["embedding"], len(codes.mean)))
+                keys = codes.keys(as_matrix(batch["embedding"], codes.size))
                 bounds = np.arange(len(keys) + 1, dtype=np.int32) * codes.tables
                 yield batch.append_column("keys", pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel())))
     return add

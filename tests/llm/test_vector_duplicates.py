@@ -60,3 +60,14 @@ def test_odd_vectors_link_with_nothing(spark):
     linked = {1: (3, 1, True), 2: (3, 1, False), 3: (3, 1, False), 12: (3, 1, False)}
     assert got == {i: linked.get(i, (0, i, True)) for i, *_ in rows}
     assert v.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_recall_with_a_strong_common_direction(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        centre = 2 + rng.normal(size=32)
+        rows += [(2 * i + j, (centre + rng.normal(size=32) * 0.5).astype(np.float32).tolist(), 1) for j in range(2)]
+    counts, pairs = expected(rows)
+    got = by_id(v.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)), "vec_id")
+    assert sum(r.n_links for r in got.values()) >= 0.95 * 2 * len(pairs) > 100
