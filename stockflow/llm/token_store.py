@@ -37,8 +37,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SHARD_BYTES, SHARDS_PER_TASK = 2 << 20, 12
 #: Stands for a missing ``doc_id``.
 NO_ID = -1 << 63
-#: A pair is replaced while it occurs this often, in at most so many passes over a shard.
-LEAST_PAIRS, PASSES = 16, 4
+#: A pair is replaced while it occurs this often.
+LEAST_PAIRS = 16
 PUNCTUATION = tuple(".,;:!?")
 _SIZES = "<IIII"
 
@@ -48,15 +48,18 @@ def compress(ids: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
 
     One pass replaces many pairs at once. They are taken by falling frequency, each unless one
     of its ids already serves on the other side of a chosen pair: then no two occurrences
-    overlap, and all can be replaced together.
+    overlap, and all can be replaced together. In a run of equal ids, every other pair counts.
+    Passes go on until no pair is frequent.
     """
     rules = np.zeros((0, 2), np.int64)
     ids = ids.astype(np.int64)
-    for _ in range(PASSES):
-        if len(ids) < 2:
-            break
+    while len(ids) > 1:
         codes = (ids[:-1] << 32) | ids[1:]
-        ordered = np.sort(codes)
+        at = np.arange(len(codes))
+        equal = ids[:-1] == ids[1:]
+        begin = np.maximum.accumulate(np.where(np.r_[True, ~equal[:-1]], at, 0))
+        apart = ~equal | ((at - begin) % 2 == 0)
+        ordered = np.sort(codes[apart])
         start = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
         count = np.diff(np.r_[start, len(ordered)])
         often = count >= LEAST_PAIRS
@@ -68,14 +71,17 @@ def compress(ids: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = []
         for pair in pairs.tolist():
             left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left != right and side[left] >= 0 and side[right] <= 0:
+            if left == right and side[left] == 0:
+                side[left] = 2
+                chosen.append(pair)
+            elif left != right and side[left] in (0, 1) and side[right] in (0, -1):
                 side[left], side[right] = 1, -1
                 chosen.append(pair)
         if not chosen:
             break
         order = np.sort(np.array(chosen))
         new = np.c_[order >> 32, order & 0xFFFFFFFF]
-        maybe = np.flatnonzero((side[ids[:-1]] == 1) & (side[ids[1:]] == -1))
+        maybe = np.flatnonzero(((side[ids[:-1]] == 1) & (side[ids[1:]] == -1)) | ((side[ids[:-1]] == 2) & equal & apart))
         at = np.minimum(np.searchsorted(order, codes[maybe]), len(order) - 1)
         hit = order[at] == codes[maybe]
         place, rule = maybe[hit], at[hit]

@@ -70,3 +70,12 @@ def test_no_documents(spark, scratch, tokenizer_json):
     folder = os.path.join(scratch, "none")
     t.write_token_shards(documents(spark, {1: "a"}).limit(0), tokenizer_json, folder)
     assert t.read_token_shards(spark, folder).collect() == []
+
+
+def test_long_copies_and_runs_shrink_to_few_ids():
+    passage = np.random.default_rng(4).permutation(1000)[:200]
+    for ids in (np.tile(passage, 40), np.zeros(5000, int)):
+        short, rules = t.compress(ids, 1000)
+        assert len(short) < 100
+        data = t.Shard(t.to_bytes([1], [ids], 1000))
+        assert (data.document(0) == ids).all()
