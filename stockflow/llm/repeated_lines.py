@@ -9,6 +9,7 @@ that share a half with another line emit those keys.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from stockflow.llm.tables import stored
 from stockflow.llm.text import U64, RunHasher, Words, mix, signed, slices
 from stockflow.sources.tables import table_path
 
-#: Shorter lines are never removed; lines of at least ``EDIT_WORDS`` words may differ in a word.
+#: Shorter lines are kept unless asked for, as many are just ends of wrapped sentences; lines of at least ``EDIT_WORDS`` words may differ in a word.
 LEAST_WORDS, EDIT_WORDS = 3, 8
 
 #: On which side of an equal half the lines may differ.
@@ -71,13 +72,13 @@ def _halves(words: np.ndarray, begin: np.ndarray, stop: np.ndarray, hasher: RunH
 _LINE = "doc_id long, text_key long, line int, n_words int, line_key long, halves array<long>"
 
 
-def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     hasher = RunHasher()
     for batch in (part for whole in batches for part in slices(whole, "text")):
         lines = _Lines(batch["text"])
         words = lines.hashes(hasher)
         size = lines.stop - lines.begin
-        keep = np.flatnonzero(size >= LEAST_WORDS)
+        keep = np.flatnonzero(size >= least_words)
         begin, stop, size = lines.begin[keep], lines.stop[keep], size[keep]
         halves = signed(_halves(words, begin, stop, hasher))
         long = size >= EDIT_WORDS
@@ -139,20 +140,20 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs.loc[np.array(close, bool), ["doc_id", "text_key", "line"]]
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Lines to remove: ``doc_id, text_key, lines`` with the numbers of a document's lines.
 
     Lines end at line feeds and are compared by their words, with A-Z lower-cased. A line goes
     if an earlier one (by ``doc_id``, then place) is equal, or, from eight words on, differs
-    by one word put in, taken out or replaced. Lines of fewer than three words always
-    stay. Each line is judged on the input, not on what is left of it.
+    by one word put in, taken out or replaced. Lines of fewer than
+    ``least_words`` words always stay. Each line is judged on the input, not on what is left of it.
 
     Texts that are null, empty or without repeats give no row. ``text_key`` tells apart
     rows with one id and different texts; fully repeated rows count as one document. A
     missing id sorts first. Columns other than ``doc_id`` and ``text`` are not read.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = stored(texts.mapInArrow(_list_lines, _LINE), "lines")
+    lines = stored(texts.mapInArrow(partial(_list_lines, least_words=least_words), _LINE), "lines")
     place = F.struct("doc_id", "text_key", "line")
     firsts = stored(lines.groupBy("line_key", "n_words")
                     .agg(F.min(place).alias("first"), F.min_by("halves", place).alias("halves")), "first-lines")
@@ -191,7 +192,7 @@ def _with_lines(texts: DataFrame, lines: DataFrame, how: str = "inner") -> DataF
                       how).select(*texts.columns, "lines")
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and ``n_removed``, their number.
 
     All rows and columns stay; a text all of whose lines repeat becomes empty. A column
@@ -203,7 +204,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
                              F.struct(*others, F.lit(0).alias("n_removed")).alias("row"))
     gone = F.coalesce("lines", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    return (_with_lines(texts, repeated_lines(documents), "left")
+    return (_with_lines(texts, repeated_lines(documents, least_words), "left")
             .select(*[F.when(F.size(gone) > 0, kept).otherwise(F.col("text")).alias(c) if c == "text"
                       else F.col(c if c == "doc_id" else f"row.`{c}`") for c in given], F.size(gone).alias("n_removed")))
 

@@ -64,3 +64,8 @@ def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
     df = documents(spark, {1: first, 2: f"{first}\n{second}"}).union(documents(spark, {2: f"{third}\n{first}"}))
     got = sorted(r.text for r in without_repeated_lines(df).where("doc_id = 2").collect())
     assert got == sorted([second, third])
+
+
+def test_short_lines_go_when_asked_for(spark):
+    df = documents(spark, {1: "menu\none", 2: "menu\ntwo"})
+    assert by_id(without_repeated_lines(df, least_words=1))[2].text == "two"
