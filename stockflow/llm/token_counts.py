@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,23 +56,27 @@ class TokenCounter(dict):
         self.words = WORD if all(map(WORD.fullmatch, self.joined)) else re.compile("(?s).+")
 
     def __missing__(self, word: str) -> int:
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
-        count = sum(self._merged(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)]))
+        pairs = list(map(add, word, word[1:]))
+        if self.joined.issuperset(pairs):
+            count = self._merged(word, pairs)
+        else:
+            cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.joined]
+            count = sum(self._merged(word[a:b], pairs[a:b - 1]) for a, b in zip([0, *cuts], [*cuts, len(word)]))
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
                 self.clear()
             self[word] = count
         return count
 
-    def _merged(self, part: str) -> int:
-        """Tokens of a part in which any two neighbours may merge."""
+    def _merged(self, part: str, pairs: list[str]) -> int:
+        """Tokens of a part, given its pairs of neighbours, all of which may merge."""
         n = len(part)
         if n == 1:
             return 1 if part in self.rank else len(part.encode())
-        rank = self.rank
+        rank = self.rank.get
         # A symbol is known by its first character: ``end`` has where it stops, ``before`` the symbol on its left.
         end, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank.get(part[i:i + 2])) is not None]
+        heap = [(r, i, i + 2) for i, r in enumerate(map(rank, pairs)) if r is not None]
         heapify(heap)
         merges = 0
         while heap:
@@ -83,9 +88,9 @@ class TokenCounter(dict):
             end[left], end[right] = stop, 0
             if stop < n:
                 before[stop] = left
-                if (r := rank.get(part[left:end[stop]])) is not None:
+                if (r := rank(part[left:end[stop]])) is not None:
                     heappush(heap, (r, left, end[stop]))
-            if left and (r := rank.get(part[before[left]:stop])) is not None:
+            if left and (r := rank(part[before[left]:stop])) is not None:
                 heappush(heap, (r, before[left], stop))
         return n - merges
 
