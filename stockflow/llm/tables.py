@@ -14,13 +14,14 @@ from pyspark.sql.group import GroupedData
 from stockflow.session import new_run_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, *folders: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
-    Later steps then neither repeat the work nor depend on the executors that did it.
+    Later steps then neither repeat the work nor depend on the executors that did it. Rows that
+    differ in the columns ``folders`` lie apart, so that reading some needs no look at the others.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -93,6 +93,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def value_hashes(column: pa.Array, hasher: RunHasher) -> np.ndarray:
+    """64-bit hash of each whole string of a column."""
+    data, bounds = text_bytes(column)
+    return hasher(_BYTE_VALUE[data], bounds[:-1], bounds[1:])
+
+
 class Words:
     """The words of a slice of texts.
 
