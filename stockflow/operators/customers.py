@@ -73,6 +73,18 @@ def register_customers(persons: DataFrame, requests: DataFrame) -> tuple[DataFra
     return number_added(outcomes, next_customer_id(persons)), rejected_requests(outcomes)
 
 
+def numbered_outcomes(persons: DataFrame, requests: DataFrame) -> DataFrame:
+    """The outcome of every request, and the new ``customer_id`` where it is ``added``.
+
+    The same decisions as :func:`register_customers`, in one table that is worked out once.
+    """
+    outcomes = registration_outcomes(persons, requests)
+    is_added = F.col("outcome") == F.lit(ADDED)
+    counted = running_sum(outcomes, [], [F.col("request_id")], is_added.cast("bigint"), "_seq")
+    before = F.lit(next_customer_id(persons) - 1)
+    return counted.withColumn("customer_id", F.when(is_added, before + F.col("_seq"))).drop("_seq")
+
+
 def rejected_requests(outcomes: DataFrame) -> DataFrame:
     """``request_id, reason`` of every request that was turned down."""
     return outcomes.filter(F.col("outcome") != F.lit(ADDED)) \

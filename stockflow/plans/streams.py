@@ -36,8 +36,7 @@ def stream_store_state(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "stream-store-state")
     run_until_drained(floor_feed.start_store_state(spark, table_path(data_dir, "stock_events"),
                                                    run.root))
-    state = VersionedTable(spark, run.path("store_state")).latest()
-    return state if state is not None else spark.createDataFrame([], SCHEMAS["store_state"])
+    return floor_feed.saved_store_state(spark, run.root).read()
 
 
 STREAM_STORE_STATE_SQL = f"""

@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def _attempts(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
     """``(version, folder, finished)`` for every write attempt under ``root``."""
     found = []

@@ -14,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stockflow.functions.scan import running_sum
-from stockflow.operators.store_state import STATE_COLUMNS, update_store_state
+from stockflow.operators.store_state import update_store_state
+from stockflow.sources.changes import ChangeTable
 from stockflow.sources.ingest import normalize_events
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.streaming.common import FILES_PER_BATCH, VersionedTable, checking_new_files, file_stream
@@ -57,26 +59,29 @@ def start_clean_events(spark: SparkSession, source: str, out_root: str,
     return clean, bad
 
 
+def saved_store_state(spark: SparkSession, out_root: str) -> ChangeTable:
+    """The StoreState that :func:`start_store_state` keeps."""
+    return ChangeTable(spark, os.path.join(out_root, "store_state"), SCHEMAS["store_state"], "product_id")
+
+
 def start_store_state(spark: SparkSession, source: str, out_root: str,
                       files_per_trigger: int = FILES_PER_BATCH, trigger: dict | None = None) -> StreamingQuery:
     """Keep StoreState current from the floor feed.
 
-    Each micro-batch folds its new movements into the previous batch's
-    snapshot with the incremental refresh and publishes the result as
-    snapshot ``batch_id``; readers take the newest finished snapshot, so a
-    half-written state is never visible.
+    Each micro-batch folds its new movements into the state of the products
+    that they move, and publishes the rows of just these products as version
+    ``batch_id``. Readers pass over a half-written version.
     """
     trigger = trigger or {"availableNow": True}
-    states = VersionedTable(spark, os.path.join(out_root, "store_state"))
+    states = saved_store_state(spark, out_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if states.done(batch_id):
             return
         movements = _good(batch).select("product_id", "moved_at", "delta")
-        prior = states.latest_before(batch_id)
-        if prior is None:
-            prior = batch.sparkSession.createDataFrame([], SCHEMAS["store_state"])
-        states.publish(update_store_state(prior, movements).select(*STATE_COLUMNS), batch_id)
+        moved = movements.select("product_id").distinct()
+        touched = states.read(below=batch_id).join(moved, "product_id", "left_semi")
+        states.publish(update_store_state(touched, movements), batch_id)
 
     return (_deduplicated(spark, source, files_per_trigger).writeStream
             .foreachBatch(checking_new_files(spark, source, "stock_events", apply))
@@ -120,19 +125,18 @@ def start_low_stock_alerts(spark: SparkSession, source: str, out_root: str,
     Events apply in arrival order (``arrived_at``, then ``event_id``). A
     micro-batch continues each product's balance from the previous batch's
     balances, computes running balances with a balanced ordered scan, and
-    publishes the alerts and the new balances as version ``batch_id``.
+    publishes the alerts and the changed balances as version ``batch_id``.
     """
     trigger = trigger or {"availableNow": True}
     alerts = VersionedTable(spark, os.path.join(out_root, "alerts"))
-    balances = VersionedTable(spark, os.path.join(out_root, "balances"))
+    schema = StructType([StructField("product_id", LongType()), StructField("balance", LongType())])
+    balances = ChangeTable(spark, os.path.join(out_root, "balances"), schema, "product_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if alerts.done(batch_id) and balances.done(batch_id):
             return
         events = _good(batch).select("event_id", "product_id", "arrived_at", "delta")
-        prior = balances.latest_before(batch_id)
-        if prior is None:
-            prior = batch.sparkSession.createDataFrame([], "product_id bigint, balance bigint")
+        prior = balances.read(below=batch_id)
         scanned = running_sum(events, ["product_id"], [F.col("arrived_at"), F.col("event_id")],
                               "delta", "_run")
         with_prior = scanned.join(prior.withColumnRenamed("balance", "_start"), "product_id", "left") \
@@ -145,7 +149,7 @@ def start_low_stock_alerts(spark: SparkSession, source: str, out_root: str,
                                    (F.col("balance_after") < threshold)), batch_id)
         moved = rows.groupBy("product_id").agg(
             F.max_by("balance_after", F.struct("arrived_at", "event_id")).alias("balance"))
-        balances.publish(prior.join(moved, "product_id", "left_anti").unionByName(moved), batch_id)
+        balances.publish(moved, batch_id)
 
     return (_deduplicated(spark, source, files_per_trigger).writeStream
             .foreachBatch(checking_new_files(spark, source, "stock_events", apply))

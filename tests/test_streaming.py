@@ -58,11 +58,14 @@ def test_store_state_stream_with_restart(spark, events_src, scratch):
     run_until_drained(floor_feed.start_store_state(spark, feed, out, files_per_trigger=1))
     redeliver(events_src, feed)
     run_until_drained(floor_feed.start_store_state(spark, feed, out, files_per_trigger=1))
-    state = VersionedTable(spark, os.path.join(out, "store_state")).latest()
+    saved = floor_feed.saved_store_state(spark, out)
+    state = saved.read()
     clean, _ = split_events(spark.read.parquet(events_src))
     expected = build_store_state(clean.select("product_id", "moved_at", "delta"))
     assert spark_rows(state) == spark_rows(expected.select(*state.columns))
-    assert len(VersionedTable(spark, os.path.join(out, "store_state")).versions()) == 4
+    assert len(saved.versions()) == 4
+    # The redelivered file moved nothing, so its version is empty.
+    assert spark.read.parquet(saved.versions()[3]).count() == 0
 
 
 def test_clean_events_and_hourly_streams(spark, events_src, scratch):
