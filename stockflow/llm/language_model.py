@@ -70,29 +70,34 @@ class Spelling:
         size = len(used) + 1
         customers = np.zeros((size, size, size))
         np.add.at(customers, tuple(self.number[letters]), counts)
-        discount, strength = LETTER
-        opened = [np.minimum(customers, 1), None, None]
+        # Tables of longer contexts are customers of the shorter ones.
+        opened = [np.minimum(customers, 1)]
+        for _ in range(2):
+            opened.append(np.minimum(opened[-1].sum(axis=0), 1))
         for sweep in range(5):
-            # Tables of longer contexts are customers of the shorter ones.
-            guests = [customers, opened[0].sum(axis=0)]
-            opened[1] = opened[1] if sweep else np.minimum(guests[1], 1)
-            guests.append(opened[1].sum(axis=0))
-            opened[2] = opened[2] if sweep else np.minimum(guests[2], 1)
-            parent = np.full(size, 1 / 257)
-            chances = []
-            for order in (2, 1, 0):
-                total, tables = guests[order].sum(axis=-1, keepdims=True), opened[order].sum(axis=-1, keepdims=True)
-                chances.append((strength + discount * tables) * parent)
-                parent = (guests[order] - discount * opened[order] + chances[-1]) / (strength + total)
-            for order, fresh in zip((2, 1, 0), chances):
-                at = np.nonzero(guests[order])
-                place = np.ravel_multi_index(at, guests[order].shape).astype(U64)
-                again = np.zeros_like(guests[order])
-                again[at] = seat(guests[order][at], np.broadcast_to(fresh, guests[order].shape)[at], discount,
+            _, fresh = self._chances(customers, opened)
+            for order in range(3):
+                guests = opened[order - 1].sum(axis=0) if order else customers
+                at = np.nonzero(guests)
+                place = np.ravel_multi_index(at, guests.shape).astype(U64)
+                again = np.zeros_like(guests)
+                again[at] = seat(guests[at], np.broadcast_to(fresh[order], guests.shape)[at], LETTER[0],
                                  mix(place + U64(1 + 97 * seed + 7 * sweep + order)))
                 opened[order] = again
+        chances, _ = self._chances(customers, opened)
         # Letters that no word has so far share what the alphabet leaves to new ones.
-        self.log = np.log(parent).astype(np.float32)
+        self.log = np.log(chances).astype(np.float32)
+
+    @staticmethod
+    def _chances(customers: np.ndarray, opened: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each letter's probability after two others, and every context's weight of opening a table for it."""
+        discount, strength = LETTER
+        chance, fresh = np.full(len(customers), 1 / 257), []
+        for order in (2, 1, 0):
+            guests = opened[order - 1].sum(axis=0) if order else customers
+            fresh.insert(0, (strength + discount * opened[order].sum(axis=-1, keepdims=True)) * chance)
+            chance = (guests - discount * opened[order] + fresh[0]) / (strength + guests.sum(axis=-1, keepdims=True))
+        return chance, fresh
 
     def __call__(self, words: pa.Array) -> np.ndarray:
         """The logarithm of every word's probability."""

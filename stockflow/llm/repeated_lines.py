@@ -8,20 +8,24 @@ that share a half with another line emit those keys.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stockflow.llm.tables import stored
 from stockflow.llm.text import U64, RunHasher, Words, mix, signed, slices
 from stockflow.sources.tables import table_path
 
-#: Shorter lines are kept unless asked for, as many are just ends of wrapped sentences; lines of at least ``EDIT_WORDS`` words may differ in a word.
+#: By default, shorter lines are kept, as many are just ends of wrapped sentences, and only lines of
+#: ``EDIT_WORDS`` words and more may differ in a word: in short ones, another word is another meaning.
 LEAST_WORDS, EDIT_WORDS = 3, 8
 
 #: On which side of an equal half the lines may differ.
@@ -72,7 +76,7 @@ def _halves(words: np.ndarray, begin: np.ndarray, stop: np.ndarray, hasher: RunH
 _LINE = "doc_id long, text_key long, line int, n_words int, line_key long, halves array<long>"
 
 
-def _list_lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+def _list_lines(batches: Iterator[pa.RecordBatch], least_words: int, edit_words: int) -> Iterator[pa.RecordBatch]:
     hasher = RunHasher()
     for batch in (part for whole in batches for part in slices(whole, "text")):
         lines = _Lines(batch["text"])
@@ -81,7 +85,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator
         keep = np.flatnonzero(size >= least_words)
         begin, stop, size = lines.begin[keep], lines.stop[keep], size[keep]
         halves = signed(_halves(words, begin, stop, hasher))
-        long = size >= EDIT_WORDS
+        long = size >= edit_words
         bounds = np.r_[0, np.cumsum(np.where(long, 3, 0))]
         rows = pa.array(lines.text[keep])
         yield pa.RecordBatch.from_arrays(
@@ -123,9 +127,13 @@ def _leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          names=["doc_id", "text_key", "line", "words", "changed", "whole", "shortened"])
 
 
+#: Only ASCII white space ends a word, as in :class:`Words`.
+_WORD = re.compile(r"[^ \t-\r]+")
+
+
 def _one_edit(left: str, right: str) -> bool:
     """Whether two lines differ by at most one word put in, taken out or replaced."""
-    a, b = left.split(), right.split()
+    a, b = _WORD.findall(left), _WORD.findall(right)
     if len(a) > len(b):
         a, b = b, a
     if len(b) - len(a) > 1:
@@ -140,12 +148,12 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs.loc[np.array(close, bool), ["doc_id", "text_key", "line"]]
 
 
-def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS, edit_words: int = EDIT_WORDS) -> DataFrame:
     """Lines to remove: ``doc_id, text_key, lines`` with the numbers of a document's lines.
 
     Lines end at line feeds and are compared by their words, with A-Z lower-cased. A line goes
-    if an earlier one (by ``doc_id``, then place) is equal, or, from eight words on, differs
-    by one word put in, taken out or replaced. Lines of fewer than
+    if an earlier one (by ``doc_id``, then place) is equal, or differs by one word put in, taken out or
+    replaced and both have at least ``edit_words`` words. Lines of fewer than
     ``least_words`` words always stay. Each line is judged on the input, not on what is left of it.
 
     Texts that are null, empty or without repeats give no row. ``text_key`` tells apart
@@ -153,7 +161,7 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
     missing id sorts first. Columns other than ``doc_id`` and ``text`` are not read.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    lines = stored(texts.mapInArrow(partial(_list_lines, least_words=least_words), _LINE), "lines")
+    lines = stored(texts.mapInArrow(partial(_list_lines, least_words=least_words, edit_words=edit_words), _LINE), "lines")
     place = F.struct("doc_id", "text_key", "line")
     firsts = stored(lines.groupBy("line_key", "n_words")
                     .agg(F.min(place).alias("first"), F.min_by("halves", place).alias("halves")), "first-lines")
@@ -192,7 +200,21 @@ def _with_lines(texts: DataFrame, lines: DataFrame, how: str = "inner") -> DataF
                       how).select(*texts.columns, "lines")
 
 
-def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines of the given numbers; only needed where there are some."""
+    def kept(text: str | None, numbers: np.ndarray) -> str | None:
+        if text is None:
+            return None
+        lines = text.split("\n")
+        stays = np.ones(len(lines), bool)
+        stays[np.asarray(numbers, np.int64)] = False
+        return "\n".join(compress(lines, stays))
+    return pd.Series(list(map(kept, texts, gone)), dtype=object)
+
+
+def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS,
+                           edit_words: int = EDIT_WORDS) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and ``n_removed``, their number.
 
     All rows and columns stay; a text all of whose lines repeat becomes empty. A column
@@ -203,8 +225,8 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text",
                              F.struct(*others, F.lit(0).alias("n_removed")).alias("row"))
     gone = F.coalesce("lines", F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    return (_with_lines(texts, repeated_lines(documents, least_words), "left")
+    kept = _without(F.when(F.size(gone) > 0, F.col("text")), gone)
+    return (_with_lines(texts, repeated_lines(documents, least_words, edit_words), "left")
             .select(*[F.when(F.size(gone) > 0, kept).otherwise(F.col("text")).alias(c) if c == "text"
                       else F.col(c if c == "doc_id" else f"row.`{c}`") for c in given], F.size(gone).alias("n_removed")))
 

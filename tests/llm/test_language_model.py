@@ -74,3 +74,15 @@ def test_scrambled_texts_score_lower(spark):
         texts[1000 + i] = " ".join(mixed)
     got = by_id(score_texts(documents(spark, texts), (F.col("doc_id") < 20) | (F.col("doc_id") >= 1000)))
     assert all(got[i].score > got[1000 + i].score + 10 for i in range(20))
+
+
+def test_every_letter_has_a_positive_chance_in_every_context():
+    rng = np.random.default_rng(0)
+    for seed in range(12):
+        codes = np.unique(rng.integers(97, 123, (400, 3)) @ np.array([1 << 16, 1 << 8, 1]))
+        spelling = Spelling(codes, rng.integers(1, 2000, len(codes)).astype(float), seed)
+        chances = np.exp(spelling.log.astype(float))
+        assert np.isfinite(spelling.log).all() and (chances > 0).all()
+        # The first place stands for all letters that no word has, so the others leave it a share.
+        assert (chances[..., 1:].sum(axis=-1) < 1).all()
+        assert np.isfinite(spelling(pa.array(["琪q", "abc", "é", ""]))).all()

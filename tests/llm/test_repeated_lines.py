@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm.repeated_lines import without_repeated_lines
@@ -16,13 +17,13 @@ def word_edits(a, b):
     return row[-1]
 
 
-def expected(texts):
+def expected(texts, edit_words=8):
     earlier, out = [], {}
     for i in sorted(texts):
         kept = []
         for line in (texts[i] or "").split("\n"):
             w = words(lower_ascii(line))
-            repeats = len(w) >= 3 and any(w == e or min(len(w), len(e)) >= 8 and word_edits(w, e) <= 1 for e in earlier)
+            repeats = len(w) >= 3 and any(w == e or min(len(w), len(e)) >= edit_words and word_edits(w, e) <= 1 for e in earlier)
             if not repeats:
                 kept.append(line)
             earlier.append(w)
@@ -30,7 +31,8 @@ def expected(texts):
     return out
 
 
-def test_lines_go_as_when_comparing_all_pairs(spark):
+@pytest.mark.parametrize("edit_words", [8, 3])
+def test_lines_go_as_when_comparing_all_pairs(spark, edit_words):
     rng = random.Random(3)
     pool = [prose(i, rng.choice([1, 2, 3, 5, 7, 8, 9, 12, 13, 30]), 30) for i in range(40)]
     texts = {}
@@ -45,8 +47,11 @@ def test_lines_go_as_when_comparing_all_pairs(spark):
                 line = line or ["left"]
             lines.append(rng.choice([" ", "  "]).join(line).capitalize())
         texts[i * 3] = rng.choice(["\n", "\n\n"]).join(lines)
-    got = by_id(without_repeated_lines(documents(spark, texts)))
-    assert {i: r.text for i, r in got.items()} == expected(texts)
+    # Only ASCII white space ends a word, so each number with its non-breaking space is one.
+    texts |= {500: "the stock of this shelf is 12\xa0000 units today", 501: "the stock of this shelf is 13\xa0500 units today"}
+    got = by_id(without_repeated_lines(documents(spark, texts), edit_words=edit_words))
+    assert {i: r.text for i, r in got.items()} == expected(texts, edit_words)
+    assert got[501].text == ""
     assert any(r.n_removed for r in got.values())
 
 
@@ -69,3 +74,9 @@ def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
 def test_short_lines_go_when_asked_for(spark):
     df = documents(spark, {1: "menu\none", 2: "menu\ntwo"})
     assert by_id(without_repeated_lines(df, least_words=1))[2].text == "two"
+
+
+def test_a_text_of_very_many_repeated_lines(spark):
+    lines = [" ".join(prose(i, 4, 9)) for i in range(200)] * 500
+    df = documents(spark, {1: "\n".join(lines[:200]), 2: "\n".join([*lines, "and this one stays"])})
+    assert by_id(without_repeated_lines(df))[2].text == "and this one stays"
