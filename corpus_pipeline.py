@@ -19,6 +19,9 @@ from stockflow.llm.tables import stored
 from stockflow.llm.toxicity import REJECT_AT, held_out, learn_toxicity, score_toxicity
 from stockflow.sources.tables import table_path
 
+#: A document that repeats this share of its text from earlier ones is a copy.
+COPIED = 0.8
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but those with a rejected ``doc_id``; a document without an id stays."""
@@ -32,10 +35,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines out of texts that repeat a line of an earlier document; all documents stay."""
-    cleaned = without_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-                              .otherwise(F.col("n_chars"))).select(docs.columns)
+    """Take lines out of texts that repeat a line of an earlier document.
+
+    What is left of a copy no longer looks like its original, so a document that loses
+    ``COPIED`` of its text or more goes as a whole, as do those without any word.
+    """
+    cleaned = without_repeated_lines(docs.withColumn("_given", F.length("text")))
+    lost = F.when(F.col("n_removed") > 0, 1 - F.length("text") / F.col("_given")).otherwise(0)
+    return (cleaned.where((lost < COPIED) & F.col("text").rlike(r"[^ \t-\r]"))
+            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+                        .otherwise(F.col("n_chars"))).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
