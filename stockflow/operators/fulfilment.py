@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.scan import ordered_scan
@@ -84,3 +84,30 @@ def stock_checked_orders(orders: DataFrame, lines: DataFrame, movements: DataFra
     return orders.select("order_id").join(failed, "order_id", "left").join(short, "order_id", "left").select(
         "order_id", F.col("_failed").isNull().alias("fulfilled"),
         F.when(F.col("_failed"), F.col("short_products")).otherwise(F.lit(0)).cast("bigint").alias("short_products"))
+
+
+def stock_checked_by_day(orders: DataFrame, lines: DataFrame, movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(outcomes, shortfalls)`` when the stock is only refreshed after each day.
+
+    Orders are checked as in :func:`stock_checked_orders`, but a day's ledger movements count from
+    the next day on. ``outcomes`` has its columns. ``shortfalls`` has a row for each day
+    and product asked for: ``opening`` stock, ``requested`` and ``shipped`` units, and by how many the
+    request exceeded the opening stock.
+    """
+    # What moved on a day is available from the next midnight.
+    next_day = lambda day: F.date_add(day, 1)
+    available = movements.withColumn("moved_at", next_day(F.to_date("moved_at")).cast("timestamp_ntz"))
+    outcomes = stock_checked_orders(orders, lines, available).checkpoint(eager=True)
+    asked = _claims(orders, lines).join(outcomes, "order_id").groupBy("product_id", F.to_date("ordered_at").alias("day")).agg(
+        F.sum("qty").alias("requested"), F.sum(F.when(F.col("fulfilled"), F.col("qty")).otherwise(0)).alias("shipped"))
+    daily = (available.select("product_id", F.to_date("moved_at").alias("day"), F.col("delta").alias("change"))
+             .unionByName(asked.select("product_id", next_day("day").alias("day"), (-F.col("shipped")).alias("change")))
+             .groupBy("product_id", "day").agg(F.sum("change").alias("change"))
+             .unionByName(asked, allowMissingColumns=True)
+             .groupBy("product_id", "day").agg(*(F.sum(c).alias(c) for c in ("change", "requested", "shipped"))))
+    # At most one row for each day of a product.
+    so_far = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.coalesce(F.sum("change").over(so_far), F.lit(0))
+    return outcomes, daily.withColumn("opening", opening).filter("requested IS NOT NULL").select(
+        "day", "product_id", "opening", "requested", "shipped",
+        F.greatest(F.col("requested") - F.col("opening"), F.lit(0)).alias("shortfall"))

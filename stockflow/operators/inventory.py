@@ -214,3 +214,39 @@ def receipts_vs_sales_monthly(movements: DataFrame) -> DataFrame:
     return monthly.select("month", "units_received", "units_sold",
                           (F.col("units_received") - F.col("units_sold")).alias("net"),
                           "products_received", "products_sold")
+
+
+def stock_versions(movements: DataFrame, first: date | str, last: date | str) -> DataFrame:
+    """What was known of each month-end stock figure, and when: ``product_id, month_end, known_on, on_hand``.
+
+    ``movements`` tells when each was known, as :func:`~stockflow.operators.ledger.dated_movements` does. A product
+    has a figure for every month end from its first movement on. The first version is what was
+    known on the month end itself; a later one is dated the day on which movements that became known
+    late changed the figure.
+
+    What was known in time is added up once a month. Only late movements are looked at
+    for each month end that they changed, so the work follows the ledger and not its square.
+    """
+    first, last = as_date(first), as_date(last)
+    month = lambda day: F.greatest(F.trunc(day, "month"), F.lit(first.replace(day=1)))
+    in_time = movements.select("product_id", month(F.greatest("moved_on", "known_on")).alias("month"), "delta")
+    months = movements.groupBy("product_id").agg(F.min("moved_on").alias("start")).select(
+        "product_id", F.explode(months_between_firsts(month(F.col("start")), F.lit(last.replace(day=1)))).alias("month"),
+        F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("listed"))
+    monthly = in_time.withColumn("listed", F.lit(False)).unionByName(months).groupBy("product_id", "month").agg(
+        F.sum("delta").alias("delta"), F.max("listed").alias("listed"))
+    so_far = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = monthly.select("product_id", F.last_day("month").alias("month_end"), F.last_day("month").alias("known_on"),
+                           F.sum("delta").over(so_far).alias("change"), "listed").filter("listed").drop("listed")
+
+    # The last month end before the movement was known; none if it was known within its month.
+    before = F.add_months(F.trunc("known_on", "month"), -1)
+    late = movements.filter(F.col("known_on") > F.last_day("moved_on")).select(
+        "product_id", "known_on", "delta",
+        F.explode(months_between_firsts(month(F.col("moved_on")), F.least(before, F.lit(last.replace(day=1))))).alias("month"))
+    changes = late.groupBy("product_id", F.last_day("month").alias("month_end"), "known_on") \
+        .agg(F.sum("delta").alias("change")).filter("change <> 0")
+    versions = Window.partitionBy("product_id", "month_end").orderBy("known_on") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return known.unionByName(changes).select("product_id", "month_end", "known_on",
+                                             F.sum("change").over(versions).alias("on_hand"))

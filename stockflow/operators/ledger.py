@@ -55,6 +55,19 @@ def sale_movements(order_lines: DataFrame, placed_orders: DataFrame) -> DataFram
         (-F.col("quantity")).alias("delta"))
 
 
+def dated_movements(receipts: DataFrame, order_lines: DataFrame, placed_orders: DataFrame) -> DataFrame:
+    """The ledger by date, with the date from which each movement was known.
+
+    A receipt is known once it is loaded, a sold line from the day of its order. Returns
+    ``product_id, moved_on, known_on, delta``.
+    """
+    arrived = good_receipts(receipts).select("product_id", F.to_date("received_at").alias("moved_on"),
+                                             F.to_date("loaded_at").alias("known_on"), F.col("quantity").alias("delta"))
+    sold = sale_movements(order_lines, placed_orders).select(
+        "product_id", F.to_date("moved_at").alias("moved_on"), F.to_date("moved_at").alias("known_on"), "delta")
+    return arrived.unionByName(sold)
+
+
 def stock_movements(receipts: DataFrame, order_lines: DataFrame,
                     placed_orders: DataFrame) -> DataFrame:
     """The signed ledger ``(movement_id, product_id, moved_at, delta)``."""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import fulfilment
 from stockflow.operators import orders as ord_ops
+from stockflow.operators.ledger import sale_movements
+from stockflow.operators.store_state import build_store_state
 from stockflow.plans.common import Run, Tables
-from stockflow.sources.tables import AppendableTable, BatchStore, claim_batch, table_path
+from stockflow.sources.tables import AppendableTable, BatchStore, claim_batch, table_path, write_new
 
 
 class OrderBook:
@@ -90,6 +92,23 @@ def stock_checked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                                            t.ledger)
 
 
+def stock_checked_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted orders fulfilled against the StoreState of the evening before; what fell short by day and product.
+
+    No movement here is dated before the day that it is added on, so each day's refresh of StoreState
+    adds just that day's rows. All of them are written in one pass, in a folder for each day.
+    """
+    t, verdicts = _decide(spark, data_dir)
+    orders, lines = ord_ops.accepted_orders(verdicts), ord_ops.accepted_lines(t.order_requests, t.goods, verdicts)
+    outcomes, shortfalls = fulfilment.stock_checked_by_day(orders, lines, t.ledger)
+    run = Run(spark, "orders-by-day")
+    outcomes = spark.read.parquet(write_new(outcomes, run.path("order_outcomes")))
+    shipped = sale_movements(lines, orders.join(outcomes.filter("fulfilled"), "order_id", "left_semi"))
+    state = build_store_state(t.ledger.unionByName(shipped))
+    state.repartition("day").write.partitionBy("day").parquet(run.path("store_state"))
+    return shortfalls
+
+
 def order_rejections_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected orders per day of submission and outcome."""
     _, verdicts = _decide(spark, data_dir)

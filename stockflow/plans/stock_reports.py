@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import inventory as inv
 from stockflow.operators.store_state import build_store_state
+from stockflow.operators.ledger import dated_movements
 from stockflow.plans.common import LEDGER_CTE, STATE_CTE, Tables, with_ctes
 
 YEAR = (date(2025, 1, 1), date(2025, 12, 31))
@@ -36,6 +37,28 @@ FROM bal b LEFT JOIN goods g ON g.product_id = b.product_id
 WHERE b.m >= DATE '2022-01-01'""")
 
 
+def stock_known_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each month-end stock figure, as receipts loaded late changed it."""
+    t = Tables(spark, data_dir)
+    return inv.stock_versions(dated_movements(t.receipts, t.order_lines, t.placed_orders), date(2022, 1, 31), AS_OF)
+
+
+STOCK_KNOWN_AT_THE_TIME_SQL = """
+WITH dated AS (
+    SELECT product_id, CAST(received_at AS DATE) AS moved_on, CAST(loaded_at AS DATE) AS known_on, quantity AS delta
+    FROM (SELECT DISTINCT * FROM receipts) WHERE product_id IS NOT NULL AND quantity > 0
+    UNION ALL SELECT l.product_id, CAST(o.ordered_at AS DATE), CAST(o.ordered_at AS DATE), -l.quantity
+    FROM order_lines l JOIN placed_orders o ON o.order_id = l.order_id),
+ends AS (SELECT last_day(CAST(m AS DATE)) AS month_end
+         FROM generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2026-05-01', INTERVAL 1 MONTH) g(m)),
+changes AS (SELECT product_id, month_end, GREATEST(known_on, month_end) AS known_on, delta FROM dated JOIN ends ON moved_on <= month_end
+            UNION ALL SELECT DISTINCT product_id, month_end, month_end, 0 FROM dated JOIN ends ON moved_on <= month_end),
+daily AS (SELECT product_id, month_end, known_on, SUM(delta) AS change FROM changes GROUP BY 1, 2, 3)
+SELECT product_id, month_end, known_on, on_hand FROM (
+    SELECT *, CAST(SUM(change) OVER (PARTITION BY product_id, month_end ORDER BY known_on) AS BIGINT) AS on_hand FROM daily)
+WHERE known_on = month_end OR change <> 0"""
+
+
 def inventory_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, units and litres in stock per category on the as-of day."""
     t = Tables(spark, data_dir)
