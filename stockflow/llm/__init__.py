@@ -13,4 +13,7 @@ embeddings) plus a job that applies it to a whole data folder:
 ``toxicity``         learned weighted lexicon with exception phrases
 ``repeated_lines``   lines repeated within a small edit distance
 ``vector_duplicates`` near-duplicate embeddings by iterative quantisation
+``token_counts``     token counts by heap-ordered merging
+``ranked_search``    best-matching documents for queries through max-sketches
+``collocations``     phrases whose words belong together
 """
