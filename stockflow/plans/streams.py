@@ -15,7 +15,7 @@ from stockflow.plans.floor_reports import _GOOD_EVENTS
 from stockflow.plans.purchasing import _VERDICT_SQL
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.tables import table_path
-from stockflow.streaming import floor_feed, requests
+from stockflow.streaming import floor_feed, requests, sessions
 from stockflow.streaming.common import VersionedTable, run_until_drained
 
 
@@ -93,6 +93,25 @@ SELECT event_id, product_id, arrived_at, CAST(after - delta AS BIGINT) AS balanc
 FROM run WHERE after - delta >= 10 AND after < 10"""
 
 
+def scanner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work sessions of every floor scanner, after streaming the whole feed."""
+    run = Run(spark, "scanner-sessions")
+    run_until_drained(sessions.start_scanner_sessions(spark, table_path(data_dir, "stock_events"), run.root))
+    return sessions.ScannerSessions(spark, run.root).read()
+
+
+SCANNER_SESSIONS_SQL = f"""
+WITH events AS ({_GOOD_EVENTS}),
+begins AS (SELECT *, CASE WHEN moved_at <= LAG(moved_at) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new
+           FROM events WINDOW w AS (PARTITION BY device ORDER BY moved_at, event_id)),
+numbered AS (SELECT *, SUM(new) OVER (PARTITION BY device ORDER BY moved_at, event_id ROWS UNBOUNDED PRECEDING) AS no
+             FROM begins)
+SELECT device, MIN(moved_at) AS started_at, MAX(moved_at) AS ended_at, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE kind = 'pick') AS picks,
+       CAST(COALESCE(SUM(ABS(delta)) FILTER (WHERE kind = 'pick'), 0) AS BIGINT) AS units_picked
+FROM numbered GROUP BY device, no"""
+
+
 def stream_register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every sign-up request, after streaming the whole batch of requests."""
     t = Tables(spark, data_dir)

@@ -38,7 +38,7 @@ def check_files(spark: SparkSession, path: str, name: str, known: set[str] | Non
     """Refuse the Parquet data at ``path`` if any of its files lacks a declared column.
 
     Only footers are read, several at a time, through Hadoop's file system API, so the check
-    costs no Spark job and works on any storage that Spark reads. File names in ``known``
+    costs no Spark job and works on any storage that Spark reads. Files in ``known``
     are passed over, and checked ones are added to it, so a growing folder is checked file by file.
     """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -54,7 +54,7 @@ def check_files(spark: SparkSession, path: str, name: str, known: set[str] | Non
             continue
         if status.isDirectory():
             pending += fs.listStatus(status.getPath())
-        elif known is None or file not in known:
+        elif known is None or status.getPath().toString() not in known:
             new.add(status)
     if top.isDirectory() and known is None and not len(new):
         raise FileNotFoundError(path)
@@ -63,7 +63,7 @@ def check_files(spark: SparkSession, path: str, name: str, known: set[str] | Non
         found = [fields.get(i).getName() for i in range(fields.size())]
         check_columns(found, SCHEMAS[name], f"table {name} in {footer.getFile()}")
     if known is not None:
-        known.update(status.getPath().getName() for status in new)
+        known.update(status.getPath().toString() for status in new)
 
 
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -26,12 +26,14 @@ from stockflow.streaming.common import FILES_PER_BATCH, VersionedTable, checking
 EVENT_COLUMNS = [f.name for f in SCHEMAS["stock_events"].fields]
 
 
-def _deduplicated(spark: SparkSession, source: str, files_per_trigger: int) -> DataFrame:
+def deduplicated(spark: SparkSession, source: str, files_per_trigger: int) -> DataFrame:
+    """The feed with each event once, its kind normalized and a reason if it is bad."""
     events = file_stream(spark, source, "stock_events", files_per_trigger)
     return normalize_events(events.dropDuplicates(["event_id"]))
 
 
-def _good(events: DataFrame) -> DataFrame:
+def good(events: DataFrame) -> DataFrame:
+    """The events that count."""
     return events.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
@@ -46,8 +48,8 @@ def start_clean_events(spark: SparkSession, source: str, out_root: str,
     ``quarantine``.
     """
     trigger = trigger or {"availableNow": True}
-    events = _deduplicated(spark, source, files_per_trigger)
-    clean = (_good(events).writeStream.format("parquet").outputMode("append")
+    events = deduplicated(spark, source, files_per_trigger)
+    clean = (good(events).writeStream.format("parquet").outputMode("append")
              .option("path", os.path.join(out_root, "clean"))
              .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "clean"))
              .trigger(**trigger).start())
@@ -78,12 +80,12 @@ def start_store_state(spark: SparkSession, source: str, out_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if states.done(batch_id):
             return
-        movements = _good(batch).select("product_id", "moved_at", "delta")
+        movements = good(batch).select("product_id", "moved_at", "delta")
         moved = movements.select("product_id").distinct()
         touched = states.read(below=batch_id).join(moved, "product_id", "left_semi")
         states.publish(update_store_state(touched, movements), batch_id)
 
-    return (_deduplicated(spark, source, files_per_trigger).writeStream
+    return (deduplicated(spark, source, files_per_trigger).writeStream
             .foreachBatch(checking_new_files(spark, source, "stock_events", apply))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "store_state"))
             .trigger(**trigger).start())
@@ -101,8 +103,8 @@ def start_hourly_throughput(spark: SparkSession, source: str, out_root: str,
     """
     trigger = trigger or {"availableNow": True}
     snapshots = VersionedTable(spark, os.path.join(out_root, "hourly"))
-    good = _good(_deduplicated(spark, source, files_per_trigger))
-    hourly = good.groupBy(F.window("moved_at", "1 hour").alias("w")).agg(
+    events = good(deduplicated(spark, source, files_per_trigger))
+    hourly = events.groupBy(F.window("moved_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(F.lit(0))).alias("units_in"),
         F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(F.lit(0))).alias("units_out"),
@@ -135,7 +137,7 @@ def start_low_stock_alerts(spark: SparkSession, source: str, out_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         if alerts.done(batch_id) and balances.done(batch_id):
             return
-        events = _good(batch).select("event_id", "product_id", "arrived_at", "delta")
+        events = good(batch).select("event_id", "product_id", "arrived_at", "delta")
         prior = balances.read(below=batch_id)
         scanned = running_sum(events, ["product_id"], [F.col("arrived_at"), F.col("event_id")],
                               "delta", "_run")
@@ -151,7 +153,7 @@ def start_low_stock_alerts(spark: SparkSession, source: str, out_root: str,
             F.max_by("balance_after", F.struct("arrived_at", "event_id")).alias("balance"))
         balances.publish(moved, batch_id)
 
-    return (_deduplicated(spark, source, files_per_trigger).writeStream
+    return (deduplicated(spark, source, files_per_trigger).writeStream
             .foreachBatch(checking_new_files(spark, source, "stock_events", apply))
             .option("checkpointLocation", os.path.join(out_root, "_checkpoints", "alerts"))
             .trigger(**trigger).start())
