@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import MICROS_PER_DAY, day_of, micros_between, month_of, ntz_literal
+from stockflow.functions.spans import extremes_over_spans
 from stockflow.operators.ledger import unique_receipts
+from stockflow.session import shared_dir
 
 
 def deliveries(receipts: DataFrame, delivery_notes: DataFrame) -> DataFrame:
@@ -77,3 +79,25 @@ def propose_supplier_orders(alerts: DataFrame, supplier_orders: DataFrame, recei
         .select("product_id", "supplier", "incoming",
                 F.ceil(F.col("shortfall") - F.col("incoming")).alias("quantity")) \
         .filter(F.col("quantity") > 0)
+
+
+def peak_load_while_waiting(movements: DataFrame, goods: DataFrame, supplier_orders: DataFrame, receipts: DataFrame,
+                            delivery_notes: DataFrame) -> DataFrame:
+    """How full the warehouse got, and how low the ordered product ran, until each order's first delivery.
+
+    Deliveries count as in :func:`supplier_order_fulfilment`. Orders without one, or delivered no later than they
+    were sent, have no row. Returns ``supplier_order_id, arrived_at, peak_volume, lowest_on_hand``.
+    """
+    shared_dir(movements.sparkSession)
+    first = deliveries(receipts, delivery_notes).filter(F.col("quantity") > 0) \
+        .groupBy("supplier_order_id", "product_id").agg(F.min("received_at").alias("end"))
+    waits = supplier_orders.join(first, ["supplier_order_id", "product_id"]).filter(F.col("end") > F.col("ordered_at")) \
+        .select(F.col("supplier_order_id").alias("span_id"), "product_id", F.col("ordered_at").alias("start"), "end").checkpoint()
+    volumes = movements.join(goods.select("product_id", "unit_volume"), "product_id") \
+        .select(F.col("moved_at").alias("at"), (F.col("delta") * F.col("unit_volume")).alias("change"))
+    units = movements.join(waits.select("product_id").distinct(), "product_id", "left_semi") \
+        .select("product_id", F.col("moved_at").alias("at"), F.col("delta").alias("change"))
+    peak = extremes_over_spans(volumes, waits.drop("product_id"), F.max, "peak_volume")
+    lowest = extremes_over_spans(units, waits, F.min, "lowest_on_hand", ["product_id"])
+    return waits.join(peak, "span_id").join(lowest, "span_id").select(
+        F.col("span_id").alias("supplier_order_id"), F.col("end").alias("arrived_at"), "peak_volume", "lowest_on_hand")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockflow.operators import floor
+from stockflow.operators import floor, picks
 from stockflow.plans.common import LEDGER_CTE, Run, Tables, with_ctes
 from stockflow.sources import ingest
 from stockflow.sources.tables import load_table, save_table, table_path, write_new
@@ -128,3 +129,11 @@ SELECT product_id, CAST(date_trunc('month', moved_at) AS DATE) AS month,
             THEN SUM(CASE WHEN kind = 'return' THEN abs(delta) ELSE 0 END)
                  / SUM(CASE WHEN kind = 'pick' THEN abs(delta) ELSE 0 END) END AS return_rate
 FROM e WHERE kind IN ('pick', 'return') GROUP BY 1, 2"""
+
+
+def pick_to_order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The floor's picks matched to the lines of placed orders, with what is left over on either side."""
+    t = Tables(spark, data_dir)
+    lines = t.order_lines.join(t.placed_orders.select("order_id", "ordered_at"), "order_id")
+    made = _events(spark, data_dir).filter(F.col("kind") == "pick")
+    return picks.match_picks(lines, made).select("order_id", "line_no", "event_id", "product_id", "units", "wait_hours")

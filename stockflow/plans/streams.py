@@ -15,7 +15,7 @@ from stockflow.plans.floor_reports import _GOOD_EVENTS
 from stockflow.plans.purchasing import _VERDICT_SQL
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.tables import table_path
-from stockflow.streaming import floor_feed, requests, sessions
+from stockflow.streaming import floor_feed, idle_stock, requests, sessions
 from stockflow.streaming.common import VersionedTable, run_until_drained
 
 
@@ -112,6 +112,22 @@ SELECT device, MIN(moved_at) AS started_at, MAX(moved_at) AS ended_at, COUNT(*)
 FROM numbered GROUP BY device, no"""
 
 
+def idle_stock_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on products in stock that had no event for 30 days, after streaming the whole feed."""
+    run = Run(spark, "idle-stock")
+    run_until_drained(idle_stock.start_idle_stock_alerts(spark, table_path(data_dir, "stock_events"), run.root))
+    return idle_stock.IdleStock(spark, run.root).alerts()
+
+
+IDLE_STOCK_ALERTS_STREAM_SQL = f"""
+WITH events AS ({_GOOD_EVENTS}),
+run AS (SELECT product_id, event_id, arrived_at, arrived_at + INTERVAL 720 HOUR AS alert_at,
+               SUM(delta) OVER w AS balance, LEAD(arrived_at) OVER w AS next_at
+        FROM events WINDOW w AS (PARTITION BY product_id ORDER BY arrived_at, event_id))
+SELECT product_id, event_id AS last_event_id, arrived_at AS last_arrived_at, alert_at, CAST(balance AS BIGINT) AS balance
+FROM run WHERE balance > 0 AND (next_at IS NULL OR next_at > alert_at) AND alert_at <= (SELECT MAX(arrived_at) FROM events)"""
+
+
 def stream_register_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every sign-up request, after streaming the whole batch of requests."""
     t = Tables(spark, data_dir)

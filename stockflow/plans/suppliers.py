@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import suppliers as sup
 from stockflow.plans import stock_reports
-from stockflow.plans.common import Tables
+from stockflow.plans.common import LEDGER_CTE, Tables, with_ctes
 
 _DELIVERIES_CTE = """
 WITH notes AS (SELECT receipt_id, supplier_order_id FROM delivery_notes
@@ -69,3 +69,31 @@ SELECT a.product_id, l.supplier, CAST(COALESCE(i.incoming, 0) AS BIGINT) AS inco
        CAST(CEIL(a.shortfall - COALESCE(i.incoming, 0)) AS BIGINT) AS quantity
 FROM alerts a LEFT JOIN incoming i ON i.product_id = a.product_id LEFT JOIN latest l ON l.product_id = a.product_id
 WHERE CEIL(a.shortfall - COALESCE(i.incoming, 0)) > 0"""
+
+
+def peak_load_while_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full the warehouse got and how low the product ran before each supplier order's first delivery."""
+    t = Tables(spark, data_dir)
+    return sup.peak_load_while_waiting(t.ledger, t.goods, t.supplier_orders, t.receipts, t.delivery_notes)
+
+
+PEAK_LOAD_WHILE_WAITING_SQL = _DELIVERIES_CTE + "," + with_ctes(LEDGER_CTE, """
+waits AS (SELECT o.supplier_order_id, o.product_id, o.ordered_at, MIN(d.received_at) AS arrived_at
+          FROM supplier_orders o JOIN deliveries d
+            ON d.supplier_order_id = o.supplier_order_id AND d.product_id = o.product_id AND d.quantity > 0
+          GROUP BY ALL HAVING MIN(d.received_at) > o.ordered_at),
+volumes AS (SELECT moved_at, SUM(SUM(delta * unit_volume)) OVER (ORDER BY moved_at) AS volume
+            FROM ledger JOIN goods USING (product_id) GROUP BY 1),
+stocks AS (SELECT product_id, moved_at, SUM(SUM(delta)) OVER (PARTITION BY product_id ORDER BY moved_at) AS units
+           FROM ledger GROUP BY 1, 2),
+full_at AS (SELECT w.supplier_order_id, MAX(v.volume) AS most FROM waits w
+            JOIN volumes v ON v.moved_at > w.ordered_at AND v.moved_at < w.arrived_at GROUP BY 1),
+low_at AS (SELECT w.supplier_order_id, MIN(s.units) AS least FROM waits w
+           JOIN stocks s ON s.product_id = w.product_id AND s.moved_at > w.ordered_at AND s.moved_at < w.arrived_at
+           GROUP BY 1),
+opened AS (SELECT w.*, COALESCE(v.volume, 0) AS volume FROM waits w ASOF LEFT JOIN volumes v ON w.ordered_at >= v.moved_at),
+stocked AS (SELECT w.*, COALESCE(s.units, 0) AS units FROM opened w
+            ASOF LEFT JOIN stocks s ON w.product_id = s.product_id AND w.ordered_at >= s.moved_at)""", body="""
+SELECT supplier_order_id, arrived_at, CAST(GREATEST(volume, COALESCE(most, volume)) AS BIGINT) AS peak_volume,
+       CAST(LEAST(units, COALESCE(least, units)) AS BIGINT) AS lowest_on_hand
+FROM stocked LEFT JOIN full_at USING (supplier_order_id) LEFT JOIN low_at USING (supplier_order_id)""").removeprefix("WITH ")
