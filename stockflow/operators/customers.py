@@ -8,10 +8,12 @@ task or on the driver.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import name_key, trimmed_name
+from stockflow.functions.columns import day_of, name_key, trimmed_name
 from stockflow.functions.scan import running_sum
 from stockflow.session import shared_dir
 
@@ -177,3 +179,19 @@ def similar_customer_names(persons: DataFrame) -> DataFrame:
         F.when(first, F.col("c2")).otherwise(F.col("c1")).alias("customer_b"),
         F.when(first, F.col("n1")).otherwise(F.col("n2")).alias("name_a"),
         F.when(first, F.col("n2")).otherwise(F.col("n1")).alias("name_b"))
+
+
+def inactive_clients(persons: DataFrame, placed_orders: DataFrame, since: date) -> DataFrame:
+    """``customer_id`` of clients who registered before ``since`` and haven't bought anything from then on."""
+    start = F.lit(since)
+    buyers = placed_orders.filter(day_of("ordered_at") >= start).select("customer_id").distinct()
+    return persons.filter(day_of("registered_at") < start).select("customer_id").distinct() \
+        .join(buyers, "customer_id", "left_anti")
+
+
+def anonymised(persons: DataFrame, inactive: DataFrame) -> DataFrame:
+    """``persons`` with ``anonymised``; those in ``inactive`` lose name, phone and email, and keep their id."""
+    gone = F.coalesce("_gone", F.lit(False))
+    return persons.join(inactive.select("customer_id", F.lit(True).alias("_gone")), "customer_id", "left").select(
+        "customer_id", F.when(gone, F.lit("")).otherwise(F.col("name")).alias("name"),
+        *(F.when(~gone, F.col(c)).alias(c) for c in ("phone", "email")), "registered_at", gone.alias("anonymised"))

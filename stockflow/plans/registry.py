@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from stockflow.plans.common import Run, Tables
 from stockflow.sources.tables import (AppendableTable, BatchStore, claim_batch, load_table, save_table,
                                       table_path, write_new)
 
+#: Clients whose last purchase, or else registration, lies before this day are inactive: three years to 2026-05-31.
+INACTIVE_BEFORE = date(2023, 6, 1)
+
 
 def registry(spark: SparkSession, data_dir: str, run: Run) -> AppendableTable:
     """The client registry of a data folder, with this run's registrations appended."""
@@ -143,6 +148,32 @@ SELECT g.stays AS customer_id, arg_min(name, customer_id) AS name,
 FROM g LEFT JOIN o ON o.stays = g.stays GROUP BY g.stays"""
 
 
+def write_anonymised(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    """Write the client table without the personal data of inactive clients into the folder of ``run``.
+
+    The ids of these clients are written first, alone, and the table is made from them, so
+    nothing that is written holds removed data.
+    """
+    t = Tables(spark, data_dir)
+    inactive = spark.read.parquet(write_new(
+        cust.inactive_clients(t.persons, t.placed_orders, INACTIVE_BEFORE), run.path("anonymised_ids")))
+    save_table(cust.anonymised(t.persons, inactive), "persons", run.path("persons"))
+    return cust.anonymised(load_table(spark, run.path("persons"), "persons"), inactive)
+
+
+def anonymise_inactive_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove name, phone and email of clients who bought nothing for three years."""
+    return write_anonymised(spark, data_dir, Run(spark, "anonymise-clients"))
+
+
+ANONYMISE_INACTIVE_CLIENTS_SQL = """
+WITH judged AS (SELECT p.*, registered_at < DATE '2023-06-01' AND NOT EXISTS (
+                           SELECT 1 FROM placed_orders o WHERE o.customer_id = p.customer_id
+                           AND o.ordered_at >= DATE '2023-06-01') AS anonymised FROM persons p)
+SELECT customer_id, CASE WHEN anonymised THEN '' ELSE name END AS name, CASE WHEN NOT anonymised THEN phone END AS phone,
+       CASE WHEN NOT anonymised THEN email END AS email, registered_at, anonymised FROM judged"""
+
+
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of clients whose names are one typing error apart."""
     return cust.similar_customer_names(Tables(spark, data_dir).persons)

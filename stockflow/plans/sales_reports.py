@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import sales
+from stockflow.operators import neighbourhoods, sales
 from stockflow.plans.common import Tables
 
 
@@ -160,6 +160,11 @@ SELECT customer_id, COUNT(*) AS gaps, AVG(gap) AS mean_gap_days, MIN(gap) AS min
 FROM g WHERE gap IS NOT NULL GROUP BY 1"""
 
 
+def product_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of products that are bought together, to be stored near each other."""
+    return neighbourhoods.product_neighbourhoods(_sold(spark, data_dir)[1])
+
+
 def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs often bought in the same order."""
     return sales.product_pairs_bought_together(_sold(spark, data_dir)[1], 2, 0.001)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import inventory as inv
+from stockflow.operators import reorder
 from stockflow.operators.store_state import build_store_state
 from stockflow.operators.ledger import dated_movements
 from stockflow.plans.common import LEDGER_CTE, STATE_CTE, Tables, with_ctes
@@ -211,3 +212,8 @@ m AS (SELECT CAST(date_trunc('month', moved_at) AS DATE) AS month,
       FROM ledger GROUP BY 1)""", body="""
 SELECT month, units_received, units_sold, units_received - units_sold AS net,
        products_received, products_sold FROM m""")
+
+
+def simulate_reorder_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year 2025 replayed under the reorder rule: what would have run out, and how much stock it needs."""
+    return reorder.simulate_reorder_policy(Tables(spark, data_dir).ledger, 2025)

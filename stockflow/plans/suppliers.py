@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.operators import fifo, prices, sales
 from stockflow.operators import suppliers as sup
 from stockflow.plans import stock_reports
+from stockflow.plans.analytics import FIFO_RECEIPT_ALLOCATION_SQL
 from stockflow.plans.common import LEDGER_CTE, Tables, with_ctes
 
 _DELIVERIES_CTE = """
@@ -97,3 +99,47 @@ stocked AS (SELECT w.*, COALESCE(s.units, 0) AS units FROM opened w
 SELECT supplier_order_id, arrived_at, CAST(GREATEST(volume, COALESCE(most, volume)) AS BIGINT) AS peak_volume,
        CAST(LEAST(units, COALESCE(least, units)) AS BIGINT) AS lowest_on_hand
 FROM stocked LEFT JOIN full_at USING (supplier_order_id) LEFT JOIN low_at USING (supplier_order_id)""").removeprefix("WITH ")
+
+
+def supplier_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the price paid per unit develops per supplier and product, beside that of all suppliers."""
+    t = Tables(spark, data_dir)
+    return prices.supplier_price_trend(t.supplier_orders, t.supplier_order_prices)
+
+
+SUPPLIER_PRICE_TREND_SQL = """
+WITH paid AS (SELECT o.*, CAST(date_trunc('month', o.ordered_at) AS DATE) AS month, p.unit_price
+              FROM supplier_orders o JOIN supplier_order_prices p USING (supplier_order_id)
+              WHERE o.quantity > 0 AND p.unit_price IS NOT NULL),
+market AS (SELECT product_id, month, SUM(unit_price * quantity)::DOUBLE / SUM(quantity) AS market_price FROM paid GROUP BY 1, 2),
+monthly AS (SELECT supplier, product_id, month, COUNT(*) AS orders, CAST(SUM(quantity) AS BIGINT) AS units,
+                   SUM(unit_price * quantity)::DOUBLE / SUM(quantity) AS mean_price,
+                   MIN(unit_price) AS min_price, MAX(unit_price) AS max_price FROM paid GROUP BY 1, 2, 3),
+trend AS (SELECT *, LAG(mean_price) OVER (PARTITION BY supplier, product_id ORDER BY month) AS previous_price FROM monthly)
+SELECT t.*, mean_price / NULLIF(previous_price, 0) AS price_ratio, market_price
+FROM trend t JOIN market USING (product_id, month)"""
+
+
+def gross_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of sold goods against what suppliers were paid for the same units, per category and month."""
+    t = Tables(spark, data_dir)
+    return prices.gross_margin_monthly(
+        fifo.fifo_receipt_allocation(t.ledger), sales.sold_lines(t.order_lines, t.placed_orders), t.goods, t.receipts,
+        t.delivery_notes, t.supplier_orders, t.supplier_order_prices)
+
+
+GROSS_MARGIN_MONTHLY_SQL = _DELIVERIES_CTE + f"""
+, allocation AS ({FIFO_RECEIPT_ALLOCATION_SQL}),
+costs AS (SELECT 'R:' || d.receipt_id AS receipt_id, p.unit_price FROM deliveries d
+          JOIN supplier_orders o ON o.supplier_order_id = d.supplier_order_id AND o.product_id = d.product_id AND d.quantity > 0
+          JOIN supplier_order_prices p ON p.supplier_order_id = o.supplier_order_id),
+lines AS (SELECT 'O:' || l.order_id || ':' || l.line_no AS sale_id, l.amount::DOUBLE / l.quantity AS each,
+                 CAST(date_trunc('month', o.ordered_at) AS DATE) AS month
+          FROM order_lines l JOIN placed_orders o USING (order_id) WHERE l.quantity > 0),
+sums AS (SELECT g.category, l.month, CAST(SUM(a.units) AS BIGINT) AS units,
+                CAST(COALESCE(SUM(a.units) FILTER (WHERE c.unit_price IS NOT NULL), 0) AS BIGINT) AS costed_units,
+                COALESCE(SUM(a.units * l.each) FILTER (WHERE c.unit_price IS NOT NULL), 0) AS revenue,
+                COALESCE(SUM(a.units * c.unit_price), 0) AS cost
+         FROM allocation a JOIN lines l ON l.sale_id = a.sale_id LEFT JOIN costs c ON c.receipt_id = a.receipt_id
+         LEFT JOIN goods g ON g.product_id = a.product_id GROUP BY 1, 2)
+SELECT *, (revenue - cost::DOUBLE) / NULLIF(revenue, 0) AS margin_share FROM sums"""

@@ -54,6 +54,8 @@ SCHEMAS: dict[str, StructType] = {
     "supplier_orders": _schema(
         ("supplier_order_id", LongType()), ("supplier", StringType()), ("product_id", LongType()),
         ("quantity", LongType()), ("ordered_at", TimestampNTZType())),
+    # the price per unit agreed for a supplier order
+    "supplier_order_prices": _schema(("supplier_order_id", LongType()), ("unit_price", MONEY_PRICE)),
     # which supplier order a receipt was delivered for
     "delivery_notes": _schema(
         ("note_id", LongType()), ("receipt_id", StringType()), ("supplier_order_id", LongType())),

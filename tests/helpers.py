@@ -13,7 +13,7 @@ import pandas as pd
 
 TABLES = ("goods", "persons", "person_requests", "placed_orders", "order_lines",
           "order_requests", "receipts", "stock_events", "supplier_orders",
-          "delivery_notes", "orders", "lineitem")
+          "delivery_notes", "supplier_order_prices", "orders", "lineitem")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
