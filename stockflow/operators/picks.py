@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -15,6 +16,8 @@ from stockflow.session import shared_dir
 LONGEST_WAIT = timedelta(hours=48)
 
 _GROUP = ["product_id", "units", "period"]
+_ORDER = ["at", "is_pick", "order_id", "line_no", "event_id"]
+_ROW = [*_GROUP, *_ORDER, "own_period", "taken"]
 _MATCH = "product_id bigint, units bigint, period bigint, order_id bigint, line_no int, event_id string, pick_period bigint"
 
 
@@ -22,23 +25,25 @@ def _micros(at: str) -> Column:
     return micros_between(ntz_literal(datetime(1970, 1, 1)), at)
 
 
-def _server(wait: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Serves the lines of one period in order, each with the first pick that fits and is left."""
-    def serve(rows: pd.DataFrame) -> pd.DataFrame:
-        lines = rows[~rows["is_pick"]].sort_values(["at", "order_id", "line_no"])
-        picks = rows[rows["is_pick"]].sort_values(["at", "event_id"])
-        times, place, served, used = picks["at"].to_numpy(), int(rows["taken"].iloc[0]), [], []
-        for number, at in enumerate(lines["at"].to_numpy()):
-            # Later lines start no earlier, so a pick that is too early for this one is for all of them.
-            place = max(place, int(times.searchsorted(at)))
-            if place < len(times) and times[place] <= at + wait:
-                served.append(number)
-                used.append(place)
-                place += 1
-        found = lines.iloc[served][[*_GROUP, "order_id", "line_no"]].reset_index(drop=True)
-        found["event_id"] = picks["event_id"].to_numpy()[used]
-        found["pick_period"] = picks["own_period"].to_numpy()[used]
-        return found
+def _server(wait: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Gives each pick to the line that has waited longest, over rows sorted by group and time."""
+    def serve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, waiting, gone = None, deque(), 0
+        for batch in batches:
+            found = []
+            for *key, at, is_pick, order_id, line_no, event_id, own_period, taken in batch[_ROW].itertuples(index=False, name=None):
+                if key != group:
+                    group, waiting, gone = key, deque(), taken
+                if not is_pick:
+                    waiting.append((at, order_id, line_no))
+                elif gone:
+                    gone -= 1
+                else:
+                    while waiting and waiting[0][0] < at - wait:
+                        waiting.popleft()
+                    if waiting:
+                        found.append((*key, *waiting.popleft()[1:], event_id, own_period))
+            yield pd.DataFrame(found, columns=[*_GROUP, "order_id", "line_no", "event_id", "pick_period"])
     return serve
 
 
@@ -51,7 +56,8 @@ def match_picks(lines: DataFrame, picks: DataFrame, longest_wait: timedelta = LO
 
     Time is cut into periods as long as the wait, so a line's pick lies in its own period or the next. All periods
     are served at once, as if none had lost picks to the one before. Those that did are served again without
-    these picks, until nothing changes. A task thus holds one product and quantity over two periods, however long its history.
+    these picks, until nothing changes. Even a product with a large share of all picks is thus spread over many tasks,
+    and a task holds no more than the lines that wait at one moment.
     """
     shared_dir(lines.sparkSession)
     wait = int(longest_wait.total_seconds() * MICROS_PER_SECOND)
@@ -67,7 +73,7 @@ def match_picks(lines: DataFrame, picks: DataFrame, longest_wait: timedelta = LO
     rows = asked.unionByName(made.join(asked.select(*_GROUP).distinct(), _GROUP, "left_semi")).checkpoint()
 
     def served(part: DataFrame) -> DataFrame:
-        return part.groupBy(*_GROUP).applyInPandas(_server(wait), _MATCH)
+        return part.repartition(*_GROUP).sortWithinPartitions(*_GROUP, *_ORDER).mapInPandas(_server(wait), _MATCH)
 
     def taken_by_earlier(found: DataFrame) -> DataFrame:
         return found.filter("pick_period > period").groupBy("product_id", "units", F.col("pick_period").alias("period")) \
