@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import MICROS_PER_DAY, day_of, micros_between, month_of
 from stockflow.functions.frames import top_k_per_group
 from stockflow.functions.scan import ordered_scan, running_sum
+from stockflow.session import shared_dir
 
 
 def sold_lines(order_lines: DataFrame, placed_orders: DataFrame) -> DataFrame:
@@ -83,30 +84,35 @@ def abc_product_classes(sold: DataFrame, start: date, end: date,
                               F.lit(None).cast("string").alias("abc_class")).limit(0)
     ranked = running_sum(revenue, [], [F.col("revenue").desc(), F.col("product_id").asc()],
                          "revenue", "_running")
-    before = F.col("_running") - F.col("revenue")
-    tot = F.lit(total)
-    cls = (F.when(before < tot * F.lit(a_share).cast("decimal(3,2)"), F.lit("A"))
-           .when(before < tot * F.lit(b_share).cast("decimal(3,2)"), F.lit("B"))
-           .otherwise(F.lit("C")))
     return ranked.select("product_id", "revenue",
                          (F.col("_running").cast("double") / F.lit(float(total))).alias("cum_share"),
-                         cls.alias("abc_class"))
+                         _abc_class(F.lit(total), a_share, b_share).alias("abc_class"))
+
+
+def _abc_class(total: Column, a_share: str = "0.80", b_share: str = "0.95") -> Column:
+    """Class of a product by the share of ``total`` that the products before it have, from ``_running`` and ``revenue``."""
+    before = F.col("_running") - F.col("revenue")
+    return (F.when(before < total * F.lit(a_share).cast("decimal(3,2)"), F.lit("A"))
+            .when(before < total * F.lit(b_share).cast("decimal(3,2)"), F.lit("B"))
+            .otherwise(F.lit("C")))
 
 
 def category_abc_trend(sold: DataFrame, placed_orders: DataFrame, goods: DataFrame) -> DataFrame:
     """Products per category that went from one ABC class to another from year to year.
 
-    ``none`` stands for a year without revenue; products without any in both years are left out.
+    ``none`` stands for a year without revenue; products without any in both years are left out. The lines are
+    added up once for all years, and the years' products are ranked together.
     """
     first, last = placed_orders.agg(F.min(F.year("ordered_at")), F.max(F.year("ordered_at"))).first()
-    classes = None
-    for year in range(first or 0, (last or -1) + 1):
-        one = abc_product_classes(sold, date(year, 1, 1), date(year, 12, 31)) \
-            .select("product_id", F.lit(year).alias("year"), "abc_class")
-        classes = one if classes is None else classes.unionByName(one)
-    if classes is None:
+    if first is None:
         return goods.limit(0).select("category", F.lit(0).alias("year"), F.lit("").alias("class_before"),
                                      F.lit("").alias("class_after"), F.lit(0).cast("bigint").alias("products"))
+    shared_dir(sold.sparkSession)
+    revenue = sold.groupBy("product_id", F.year("ordered_at").alias("year")).agg(F.sum("amount").alias("revenue")) \
+        .filter("revenue > 0 AND year IS NOT NULL").checkpoint()
+    totals = revenue.groupBy("year").agg(F.sum("revenue").alias("_total"))
+    classes = running_sum(revenue, ["year"], [F.col("revenue").desc(), F.col("product_id").asc()], "revenue", "_running") \
+        .join(F.broadcast(totals), "year").select("product_id", "year", _abc_class(F.col("_total")).alias("abc_class"))
     # A class counts as the one after in its own year and as the one before in the next.
     sides = classes.select("product_id", "year", F.lit(None).cast("string").alias("before"), F.col("abc_class").alias("after")) \
         .unionByName(classes.select("product_id", (F.col("year") + 1).alias("year"), F.col("abc_class").alias("before"),
