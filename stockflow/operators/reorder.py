@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 
 import numpy as np
@@ -14,6 +14,8 @@ from stockflow.functions.columns import day_of, negative_part
 
 DEMAND_DAYS = 28
 LEAD_DAYS = 14
+#: Products replayed at once; a task holds a few numbers for each of their days.
+TOGETHER = 1000
 
 
 def simulate_reorder_policy(movements: DataFrame, year: int) -> DataFrame:
@@ -22,7 +24,7 @@ def simulate_reorder_policy(movements: DataFrame, year: int) -> DataFrame:
     Each product starts with its book stock, at least 0, and nothing on order. Each day, what was ordered
     ``LEAD_DAYS`` ago arrives, demand is served as far as stock reaches, and stock plus goods on order is filled up to half
     the demand of the last ``DEMAND_DAYS``. A product enters with one number a day, so any number of movements does;
-    a batch of products is replayed together, day by day.
+    ``TOGETHER`` products are replayed at once, day by day.
     """
     first, last = date(year, 1, 1), date(year, 12, 31)
     before, days = DEMAND_DAYS - 1, (last - first).days + 1
@@ -37,8 +39,14 @@ def simulate_reorder_policy(movements: DataFrame, year: int) -> DataFrame:
             F.collect_list(F.when(seen, F.datediff("day", F.lit(first)) + before)).alias("places"),
             F.collect_list(F.when(seen, F.col("demand"))).alias("units")).filter("in_year > 0")
 
+    return asked.mapInPandas(_replayer(before, days), "product_id bigint, demand bigint, served bigint, ordered bigint, "
+                                                      "empty_days bigint, mean_units double")
+
+
+def _replayer(before: int, days: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Replays ``days`` days, with the demand of ``before`` earlier ones, for up to ``TOGETHER`` products at a time."""
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole.iloc[at:at + TOGETHER] for whole in batches for at in range(0, len(whole), TOGETHER)):
             demand = np.zeros((before + days, len(batch)), np.int64)
             for number, (places, units) in enumerate(zip(batch["places"], batch["units"])):
                 demand[places, number] = units
@@ -61,4 +69,4 @@ def simulate_reorder_policy(movements: DataFrame, year: int) -> DataFrame:
                 held += stock
             yield pd.DataFrame({"product_id": batch["product_id"], "demand": demand[before:].sum(axis=0), "served": served,
                                 "ordered": ordered.sum(axis=0), "empty_days": empty, "mean_units": held / days})
-    return asked.mapInPandas(replay, "product_id bigint, demand bigint, served bigint, ordered bigint, empty_days bigint, mean_units double")
+    return replay

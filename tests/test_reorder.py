@@ -1,9 +1,14 @@
 """The reorder rule replayed by the operator, against one product and one day at a time."""
 
 import math
+import tracemalloc
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
+import numpy as np
+import pandas as pd
+
+from stockflow.operators import reorder
 from stockflow.operators.reorder import simulate_reorder_policy
 from stockflow.plans.common import Tables
 
@@ -51,3 +56,17 @@ def test_negative_book_stock_and_leap_year(spark):
     df = spark.createDataFrame(moves, "product_id long, moved_at timestamp_ntz, delta long")
     assert found(simulate_reorder_policy(df, 2024)) == replay(moves, 2024)
     assert simulate_reorder_policy(df.limit(0), 2024).count() == 0
+
+
+def test_memory_does_not_follow_the_number_of_products():
+    def peak(products):
+        batch = pd.DataFrame({"product_id": np.arange(products), "opening": 5, "places": [np.array([30])] * products,
+                              "units": [np.array([4])] * products})
+        tracemalloc.start()
+        rows = sum(len(out) for out in reorder._replayer(27, 366)(iter([batch])))
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == products
+        return used
+
+    assert peak(10_000) < 2 * peak(1_000)
