@@ -30,8 +30,11 @@ def split_receipts(receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    """Each event once: rows sharing an event_id are exact copies."""
-    return events.dropDuplicates(["event_id"])
+    """Each event once: rows sharing an event_id are exact copies.
+
+    Copies are few, so looking for them in each input file first would only sort the whole file.
+    """
+    return events.repartition("event_id").dropDuplicates(["event_id"])
 
 
 def event_problem() -> F.Column:
