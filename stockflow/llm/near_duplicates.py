@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import components, in_blocks, spanning_links, stored
+from stockflow.llm.tables import components, in_blocks, likely_among, spanning_links, stored
 from stockflow.llm.text import U64, RunHasher, Words, mix, signed, slices, windows
 from stockflow.sources.tables import table_path
 
@@ -206,7 +206,8 @@ def near_duplicates(documents: DataFrame, threshold: int = 80) -> DataFrame:
                             ["set_key", "doc_id"], "left_semi")
                       .select("doc_id", "n_shingles", "bands", "sketch").dropDuplicates(["doc_id"]), "class-sketches")
     families = _families(sketches, threshold)
-    members = texts.join(families.withColumnRenamed("node", "doc_id"), "doc_id").join(
+    members = likely_among(texts, "doc_id", families.select("node")).join(
+        families.withColumnRenamed("node", "doc_id"), "doc_id").join(
         sketches.select("doc_id", "n_shingles"), "doc_id").dropDuplicates(["doc_id"])
     links = (in_blocks(members, "component", F.greatest("n_shingles", F.lit(500)), BLOCK_SHINGLES)
              .applyInArrow(_links_in_block(threshold), "a long, b long"))

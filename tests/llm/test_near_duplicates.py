@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from stockflow.llm.near_duplicates import estimated_similarity, near_duplicates, registers
+from stockflow.llm.tables import likely_among
 from stockflow.llm.text import mix
 
 from .brute import by_id, documents, lower_ascii, prose, reachable, words
@@ -69,3 +70,11 @@ def test_short_texts_with_a_word_added(spark):
     _, group = expected(texts, 80)
     assert group[1] == 0
     assert {i: r.component_id for i, r in by_id(near_duplicates(documents(spark, texts), 80)).items()} == group
+
+
+def test_rows_without_a_partner_stay_out_of_the_join(spark):
+    rows = spark.range(-2000, 20000).selectExpr("cast(id as int) doc_id", "'text' text")
+    wanted = [-1999, -1, 0, 5, 63, 64, 19999]
+    found = likely_among(rows, "doc_id", spark.createDataFrame([(i,) for i in wanted * 2], "node long"))
+    ids = [r.doc_id for r in found.collect()]
+    assert found.columns == ["doc_id", "text"] and set(wanted) <= set(ids) and len(ids) == len(set(ids)) < 20
