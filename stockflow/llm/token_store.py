@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.tables import stored, write_file
+from stockflow.llm.tables import read_file, stored, write_file
 from stockflow.llm.text import SLICE_BYTES, slices
 from stockflow.session import new_run_dir
 from stockflow.sources.tables import table_path
@@ -261,19 +261,20 @@ def write_token_shards(documents: DataFrame, tokenizer_json: str, folder: str,
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Decode every document of a folder of shards: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``start`` counts the tokens of all documents before it.
+    ``start`` counts the tokens of all documents before it. Tasks get the names of files and open one
+    after the other, so that none holds the content of several.
     """
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, data in zip(batch.path, batch.content):
-                shard = Shard(data)
+            for path in batch.path:
+                shard = Shard(read_file(folder, path.rsplit("/", 1)[1]))
                 ids = shard.tokens(0, shard.bounds[-1]).astype("<u4")
                 yield pd.DataFrame({
                     "path": path, "doc_id": pd.array(shard.doc_ids, "Int64"),
                     "place": shard.bounds[:-1], "n_tokens": np.diff(shard.bounds),
                     "ids_crc32": [binascii.crc32(ids[a:b]) for a, b in zip(shard.bounds[:-1], shard.bounds[1:])]})
 
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").load(folder).select("path")
     documents = stored(files.mapInPandas(
         decode, "path string, doc_id long, place long, n_tokens long, ids_crc32 long"), "decoded")
     # One row per file goes into this window, not one per document.

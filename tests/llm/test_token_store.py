@@ -79,3 +79,14 @@ def test_long_copies_and_runs_shrink_to_few_ids():
         assert len(short) < 100
         data = t.Shard(t.to_bytes([1], [ids], 1000))
         assert (data.document(0) == ids).all()
+
+
+def test_reading_passes_no_whole_file_through_spark(spark, scratch, tokenizer_json):
+    folder = os.path.join(scratch, "large")
+    t.write_token_shards(documents(spark, {1: "some words", 2: "more"}), tokenizer_json, folder)
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "10")
+    try:
+        assert sorted(r.doc_id for r in t.read_token_shards(spark, folder).collect()) == [1, 2]
+    finally:
+        spark.conf.unset(limit)
