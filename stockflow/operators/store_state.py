@@ -53,8 +53,9 @@ def update_store_state(state: DataFrame, new_movements: DataFrame) -> DataFrame:
     """
     batch = daily_flows(new_movements).withColumn("on_hand", F.lit(None).cast("bigint")) \
         .withColumn("_change", F.col("qty_in") - F.col("qty_out"))
+    # Dealt by product at once, the rows needn't be exchanged again for the balances.
     days = state.select(*STATE_COLUMNS, F.lit(0).cast("bigint").alias("_change")).unionByName(batch) \
-        .groupBy("product_id", "day").agg(*[F.sum(c).alias(c) for c in ("qty_in", "qty_out", "on_hand", "_change")])
+        .repartition("product_id").groupBy("product_id", "day").agg(*[F.sum(c).alias(c) for c in ("qty_in", "qty_out", "on_hand", "_change")])
     w = Window.partitionBy("product_id").orderBy(F.col("day").asc_nulls_last()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.coalesce(F.last("on_hand", ignorenulls=True).over(w), F.lit(0))

@@ -9,9 +9,12 @@ that broke off is finished as it was decided, and one that was recorded isn't re
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,14 +80,21 @@ class LastingWarehouse:
 
     def taken_in(self) -> DataFrame:
         """All that recorded runs decided and received, by ``run_day``."""
-        return self._read(*(folder for version, folder in self.taken.items() if self.state.done(version)))
+        return self._read(*self._folders())
+
+    def _folders(self, below: int = _OPENING) -> list[str]:
+        """Where the rows of recorded runs are, and of all runs before ``below``."""
+        return [folder for version, folder in self.taken.items() if version < below or self.state.done(version)]
 
     def _read(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(_TAKEN_IN).parquet(*folders) if folders else self.spark.createDataFrame([], _TAKEN_IN)
 
     def table(self, name: str) -> DataFrame:
         """A growing table as the last run left it, or ``refused_sign_ups`` or ``refused_orders``."""
-        rows = _rows(self.taken_in(), name) if any(map(self.state.done, self.taken)) else None
+        return self._table(name, self.taken_in() if self._folders() else None)
+
+    def _table(self, name: str, taken_in: DataFrame | None) -> DataFrame:
+        rows = None if taken_in is None else _rows(taken_in, name)
         opening = self.opening.get(name)
         return opening.union(rows) if opening is not None and rows is not None else rows if opening is None else opening
 
@@ -98,42 +108,64 @@ class LastingWarehouse:
 
         Days must come in order. A recorded day is left as it is, whatever rows are passed.
         """
-        version, recorded = day.toordinal(), self.state.versions()
-        if version in recorded:
-            return
-        for earlier in sorted(self.taken):
-            if earlier not in recorded and earlier < version:
-                self._record(earlier)
-        if version < max(recorded):
-            raise ValueError(f"{day} comes before {date.fromordinal(max(recorded))}, which is recorded already")
-        if version not in self.taken:
-            decided = self._decide(sign_ups, purchases, receipts).withColumn("run_day", F.lit(day))
-            self.taken[version] = snapshots.publish(decided, self.taken_root, version)
-        self._record(version)
-
-    def _decide(self, sign_ups: DataFrame | None, purchases: DataFrame | None, receipts: DataFrame | None) -> DataFrame:
-        found = []
+        news = {"sign_ups": sign_ups, "purchases": purchases, "receipts": receipts}
+        self.run_all([(day, {name: rows for name, rows in news.items() if rows is not None})])
+
+    def run_all(self, days: Iterable[tuple[date, dict[str, DataFrame]]]) -> None:
+        """Run one day after the other, each with its rows by the names that :meth:`run` has for them.
+
+        While a day is recorded, the next is decided already, against all that the days before took in.
+        """
+        record, recording = inheritable_thread_target(self.spark)(self._record_until), None
+        with ThreadPoolExecutor(1) as recorder:
+            for day, news in days:
+                version = day.toordinal()
+                if self.state.done(version):
+                    continue
+                if version not in self.taken:
+                    last = max({*self.taken, *self.state.versions()})
+                    if version < last:
+                        raise ValueError(f"{day} comes before {date.fromordinal(last)}, which has been run already")
+                    decided = self._decide(version, **news).withColumn("run_day", F.lit(day))
+                    self.taken[version] = snapshots.publish(decided, self.taken_root, version)
+                if recording:
+                    recording.result()
+                recording = recorder.submit(record, version)
+            if recording:
+                recording.result()
+
+    def _decide(self, version: int, sign_ups: DataFrame | None = None, purchases: DataFrame | None = None,
+                receipts: DataFrame | None = None) -> DataFrame:
+        folders, found = self._folders(version), []
+        earlier = self._read(*folders) if folders else None
         if sign_ups is not None:
-            outcomes = cust.numbered_outcomes(self.table("persons"), sign_ups)
+            outcomes = cust.numbered_outcomes(self._table("persons", earlier), sign_ups)
             found.append(outcomes.selectExpr("struct(request_id, outcome, customer_id, name, phone, requested_at) AS sign_ups"))
         if purchases is not None:
             goods = self.opening["goods"]
-            verdicts = ord_ops.order_verdicts(purchases, self.table("placed_orders"), self.table("persons"), goods)
+            verdicts = ord_ops.order_verdicts(purchases, self._table("placed_orders", earlier),
+                                              self._table("persons", earlier), goods)
             lines = ord_ops.priced_requests(purchases, goods).groupBy("order_id").agg(F.expr(
                 "collect_list(struct(line_no, product_id, quantity, CAST(quantity * unit_price AS DECIMAL(18, 2)) AS amount)) AS lines"))
             found.append(verdicts.join(lines, "order_id").selectExpr(
                 "struct(order_id, outcome, customer_id, ordered_at, total, lines) AS orders"))
         if receipts is not None:
-            new = unique_receipts(receipts).join(self.table("receipts").select("receipt_id"), "receipt_id", "left_anti")
+            new = unique_receipts(receipts).join(self._table("receipts", earlier).select("receipt_id"), "receipt_id", "left_anti")
             found.append(new.select(F.struct(*SCHEMAS["receipts"].names).alias("receipts")))
         if not found:
             return self._read().drop("run_day")
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
 
+    def _record_until(self, version: int) -> None:
+        """Record all runs up to ``version`` that aren't yet, in order."""
+        for taken in sorted(self.taken):
+            if taken <= version and not self.state.done(taken):
+                self._record(taken)
+
     def _record(self, version: int) -> None:
         """Refresh the state with what a run took in, which records its day."""
         movements = self._movements(self._read(self.taken[version]))
-        touched = self.state.read().join(movements.select("product_id").distinct(), "product_id", "left_semi")
+        touched = self.state.read(keys=movements.select("product_id").distinct())
         self.state.publish(update_store_state(touched, movements), version)
 
     def _movements(self, taken_in: DataFrame) -> DataFrame:
@@ -194,8 +226,8 @@ def run_lasting_warehouse(spark: SparkSession, data_dir: str, root: str | None =
     before = F.col("loaded_at") < ntz_literal(datetime.combine(first, time()))
     opening = {name: t.read(name) for name in (*GROWING, "goods")} | {"receipts": t.receipts.filter(before)}
     warehouse = LastingWarehouse(spark, Run(spark, "lasting-warehouse", root).root, opening)
-    for day in sorted(day for day in set().union(*dates.values()) if day >= first):
-        warehouse.run(day, **{name: df.filter(_on(at, day)) for name, (df, at) in sources.items() if day in dates[name]})
+    warehouse.run_all((day, {name: df.filter(_on(at, day)) for name, (df, at) in sources.items() if day in dates[name]})
+                      for day in sorted(set().union(*dates.values())) if day >= first)
     return warehouse.report()
 
 

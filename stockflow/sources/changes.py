@@ -53,20 +53,26 @@ class ChangeTable:
         last = max(whole, default=None)
         return whole.get(last), [f for v, f in kept(self.versions()).items() if last is None or v > last]
 
-    def _read(self, below: int | None) -> DataFrame:
+    def _read(self, below: int | None, keys: DataFrame | None = None) -> DataFrame:
         whole, changes = self._folders(below)
         folders = [whole, *changes] if whole else changes
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*folders)
+        if keys is not None:
+            # Other keys' rows then stay out of the exchange. A change has few keys beside all their rows.
+            rows = rows.join(F.broadcast(keys), self.key, "left_semi")
         if len(folders) == 1:
             return rows
         newest = F.max(_VERSION).over(Window.partitionBy(self.key))
         return rows.withColumn("_newest", newest).filter(F.col(_VERSION) == F.col("_newest")).drop("_newest")
 
-    def read(self, below: int | None = None) -> DataFrame:
-        """The table after its newest version, or after the newest one lower than ``below``."""
-        return self._read(below).select(*self.columns)
+    def read(self, below: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table after its newest version, or after the newest one lower than ``below``.
+
+        With ``keys``, a table of one column named like the key, only the rows of these.
+        """
+        return self._read(below, keys).select(*self.columns)
 
     def publish(self, changed: DataFrame, version: int) -> None:
         """Save all rows of the keys that ``version`` changed; a finished version is left as it is."""

@@ -43,12 +43,12 @@ def folder_size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def _attempts(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    """``(version, folder, finished)`` for every write attempt under ``root``."""
+def _attempts(spark: SparkSession, root: str, version: int | None = None) -> list[tuple[int, str, bool]]:
+    """``(version, folder, finished)`` for every write attempt under ``root``, or for those of one version."""
     found = []
     for name in list_names(spark, root):
         m = _VERSION.match(name)
-        if m:
+        if m and version in (None, int(m.group(1))):
             folder = f"{root.rstrip('/')}/{name}"
             found.append((int(m.group(1)), folder, path_exists(spark, f"{folder}/_SUCCESS")))
     return found
@@ -65,7 +65,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def is_finished(spark: SparkSession, root: str, version: int) -> bool:
-    return version in finished_versions(spark, root)
+    return any(done for _, _, done in _attempts(spark, root, version))
 
 
 def publish(df: DataFrame, root: str, version: int, token: str | None = None) -> str:

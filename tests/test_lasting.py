@@ -1,6 +1,7 @@
 """A warehouse run day by day over small tables; all clients, orders and receipts are made up for the test."""
 
 import os
+import time
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 from helpers import assert_same, spark_rows
 from stockflow.operators.store_state import build_store_state
 from stockflow.plans import lasting
+from stockflow.sources import snapshots
 from stockflow.sources.schemas import SCHEMAS
 
 AT = lambda day, hour=9, month=6: datetime(2026, month, day, hour)
@@ -87,6 +89,22 @@ def test_a_run_that_breaks_off_is_finished_by_the_next_call(spark, data, scratch
     assert sorted(os.listdir(after.taken_root)) == files
 
 
+def test_the_next_day_is_decided_while_one_is_recorded(spark, data, scratch, monkeypatch):
+    root, publish, decided = os.path.join(scratch, "warehouse"), lasting.ChangeTable.publish, []
+    first, second = (date(2026, 6, day).toordinal() for day in (1, 3))
+
+    def waiting(table, rows, version):
+        until = time.monotonic() + 60
+        while version == first and not decided and time.monotonic() < until:
+            decided.extend([second] * snapshots.is_finished(spark, f"{root}/taken_in", second))
+            time.sleep(0.05)
+        publish(table, rows, version)
+
+    monkeypatch.setattr(lasting.ChangeTable, "publish", waiting)
+    assert sorted(map(tuple, lasting.run_lasting_warehouse(spark, data, root).collect())) == WANT
+    assert decided == [second]
+
+
 def test_without_requests_there_is_no_first_day(spark, data):
     for name in ("person_requests", "order_requests"):
         write(spark.createDataFrame([], SCHEMAS[name]), data, name)
