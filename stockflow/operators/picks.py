@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, ntz_literal
@@ -18,7 +19,8 @@ LONGEST_WAIT = timedelta(hours=48)
 _GROUP = ["product_id", "units", "period"]
 _ORDER = ["at", "is_pick", "order_id", "line_no", "event_id"]
 _ROW = [*_GROUP, *_ORDER, "own_period", "taken"]
-_MATCH = "product_id bigint, units bigint, period bigint, order_id bigint, line_no int, event_id string, pick_period bigint"
+_MATCH = ("product_id bigint, units bigint, period bigint, order_id bigint, line_no int, waited bigint, event_id string, "
+          "pick_period bigint")
 
 
 def _micros(at: str) -> Column:
@@ -42,8 +44,9 @@ def _server(wait: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
                     while waiting and waiting[0][0] < at - wait:
                         waiting.popleft()
                     if waiting:
-                        found.append((*key, *waiting.popleft()[1:], event_id, own_period))
-            yield pd.DataFrame(found, columns=[*_GROUP, "order_id", "line_no", "event_id", "pick_period"])
+                        asked_at, order, line = waiting.popleft()
+                        found.append((*key, order, line, at - asked_at, event_id, own_period))
+            yield pd.DataFrame(found, columns=[*_GROUP, "order_id", "line_no", "waited", "event_id", "pick_period"])
     return serve
 
 
@@ -70,30 +73,43 @@ def match_picks(lines: DataFrame, picks: DataFrame, longest_wait: timedelta = LO
                         F.lit(0).cast("bigint").alias("order_id"), F.lit(0).alias("line_no"), "event_id",
                         F.lit(True).alias("is_pick")).withColumn("own_period", period) \
         .withColumn("period", F.explode(F.array(F.col("own_period"), F.col("own_period") - 1)))
-    rows = asked.unionByName(made.join(asked.select(*_GROUP).distinct(), _GROUP, "left_semi")).checkpoint()
+    # Lines and picks that have none of the other in their period are left out.
+    sides = Window.partitionBy(*_GROUP)
+    rows = (asked.unionByName(made).repartition(*_GROUP).sortWithinPartitions(*_GROUP, *_ORDER)
+            .withColumns({"_any": F.max("is_pick").over(sides), "_all": F.min("is_pick").over(sides)})
+            .filter("_any AND NOT _all").drop("_any", "_all").checkpoint())
 
-    def served(part: DataFrame) -> DataFrame:
-        return part.repartition(*_GROUP).sortWithinPartitions(*_GROUP, *_ORDER).mapInPandas(_server(wait), _MATCH)
+    def served(part: DataFrame, step: int) -> DataFrame:
+        return (part.repartition(*_GROUP).sortWithinPartitions(*_GROUP, *_ORDER).mapInPandas(_server(wait), _MATCH)
+                .withColumn("step", F.lit(step)).checkpoint())
 
-    def taken_by_earlier(found: DataFrame) -> DataFrame:
+    def taken_from_next(found: DataFrame) -> DataFrame:
         return found.filter("pick_period > period").groupBy("product_id", "units", F.col("pick_period").alias("period")) \
             .agg(F.count(F.lit(1)).alias("taken"))
 
-    matches = served(rows.withColumn("taken", F.lit(0).cast("bigint"))).checkpoint()
-    known = taken_by_earlier(matches).limit(0)
-    while True:
-        taken = taken_by_earlier(matches)
-        changed = taken.withColumnRenamed("taken", "now").join(known, _GROUP, "full") \
-            .filter(~F.col("now").eqNullSafe(F.col("taken"))) \
-            .select(*_GROUP, F.coalesce("now", F.lit(0)).alias("taken")).checkpoint()
-        if changed.isEmpty():
-            break
-        known = taken
-        matches = matches.join(changed, _GROUP, "left_anti").unionByName(served(rows.join(changed, _GROUP))).checkpoint()
-
-    pairs = matches.select("order_id", "line_no", "event_id").join(picks.select("event_id", "moved_at"), "event_id")
-    hours = micros_between("ordered_at", "moved_at") / F.lit(float(MICROS_PER_HOUR))
-    with_pick = lines.join(pairs, ["order_id", "line_no"], "left").select(
+    def latest(of: list[DataFrame], **columns: Column) -> DataFrame:
+        return together(of).groupBy(*_GROUP).agg(*(column.alias(name) for name, column in columns.items()))
+
+    def together(parts: list[DataFrame]) -> DataFrame:
+        # Saved tables may each be dealt by group in their own way, so their union is dealt again.
+        return reduce(DataFrame.union, parts).repartition(*_GROUP)
+
+    # Each step keeps its own matches, and only what it served anew can change what the next periods lose.
+    steps = [served(rows.withColumn("taken", F.lit(0).cast("bigint")), 0)]
+    changes = [taken_from_next(steps[0]).withColumn("step", F.lit(1)).checkpoint()]
+    while not changes[-1].isEmpty():
+        step = len(steps)
+        steps.append(served(rows.join(changes[-1].drop("step"), _GROUP), step))
+        following = changes[-1].select("product_id", "units", (F.col("period") + 1).alias("period"))
+        now = F.coalesce("taken", F.lit(0))
+        changes.append(following.join(taken_from_next(steps[-1]), _GROUP, "left")
+                       .join(latest(changes, known=F.max_by("taken", "step")), _GROUP, "left")
+                       .filter(now != F.coalesce("known", F.lit(0)))
+                       .select(*_GROUP, now.alias("taken"), F.lit(step + 1).alias("step")).checkpoint())
+    matches = together(steps).join(latest(changes, last=F.max("step")), _GROUP, "left").filter("step = coalesce(last, 0)")
+
+    hours = F.col("waited") / F.lit(float(MICROS_PER_HOUR))
+    with_pick = lines.join(matches.select("order_id", "line_no", "event_id", "waited"), ["order_id", "line_no"], "left").select(
         "order_id", "line_no", "event_id", "product_id", F.col("quantity").alias("units"), hours.alias("wait_hours"))
     left_over = picks.join(matches.select("event_id"), "event_id", "left_anti").select(
         F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("int").alias("line_no"), "event_id", "product_id",

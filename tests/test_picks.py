@@ -1,8 +1,11 @@
 """Picks and order lines matched in periods, against serving one line after the other."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from stockflow.operators.picks import match_picks
 from stockflow.plans.common import Tables
 from stockflow.plans.floor_reports import pick_to_order_matching
@@ -54,10 +57,12 @@ def test_without_lines_or_picks(spark):
         assert as_rows(found) == served_in_turn(some_lines, some_picks)
 
 
-def test_whole_tables(spark, small_dir):
-    t = Tables(spark, small_dir)
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_whole_tables(spark, size):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    t = Tables(spark, folder)
     lines = t.order_lines.join(t.placed_orders, "order_id").select("order_id", "line_no", "product_id", "quantity", "ordered_at")
     picks = good_events(t.stock_events).filter("kind = 'pick'").select("event_id", "product_id", "delta", "moved_at")
     want = served_in_turn([tuple(r) for r in lines.collect()], [tuple(r) for r in picks.collect()])
-    assert as_rows(pick_to_order_matching(spark, small_dir)) == want
+    assert as_rows(pick_to_order_matching(spark, folder)) == want
     assert sum(row[0] is not None and row[2] is not None for row in want) > 0
