@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.frames import top_k_per_group
-from stockflow.llm.tables import stored
+from stockflow.llm.tables import dealt, packed, stored, unpacked
 from stockflow.llm.text import RunHasher, Words, mix, signed, slices, value_hashes
 from stockflow.sources.tables import table_path
 
@@ -36,6 +36,8 @@ SHARDS = 2
 BITS = 1 << 26
 #: Phrases that a task adds up at once.
 HELD = 1 << 21
+#: Hashes are dealt to this many parts, and one more for so many bytes of text.
+LEAST_PARTS, PART_BYTES = 64, 1 << 25
 
 _byte = np.arange(256)
 _ENDS_PIECE = np.isin(_byte, list(b".,;:!?\n\v\f\r"))
@@ -101,7 +103,7 @@ class KeySet:
         return KeySet(self.words | other.words)
 
 
-def _count(sizes: list[int], frequent: KeySet, earlier: KeySet | None):
+def _count(sizes: list[int], frequent: KeySet, earlier: KeySet | None, parts: int):
     """Count the phrases of a shard that have joined in and weren't counted there before.
 
     ``frequent`` has what was found frequent before this step, and ``earlier`` what was before the
@@ -128,17 +130,48 @@ def _count(sizes: list[int], frequent: KeySet, earlier: KeySet | None):
             for size, keys in held.items():
                 keys.append(joined(phrases, size))
                 if sum(map(len, keys)) >= HELD:
-                    yield _totals(size, keys)
+                    yield _totals(size, keys, parts)
                     keys.clear()
         for size, keys in held.items():
-            yield _totals(size, keys)
+            yield _totals(size, keys, parts)
     return count
 
 
-def _totals(size: int, keys: list[np.ndarray]) -> pa.RecordBatch:
+#: Counts of phrases of one size that lie in one part: their hashes as steps from one to the next, and how often each occurs.
+_COUNTS = pa.schema([("size", pa.int32()), ("part", pa.int32()), ("steps", pa.binary()), ("times", pa.binary())])
+_COUNTS_DDL = "size int, part int, steps binary, times binary"
+
+
+def _counts(size: int, part: int, key: np.ndarray, times: np.ndarray) -> dict:
+    return {"size": size, "part": part, "steps": packed(np.diff(key, prepend=np.uint64(0))), "times": packed(times)}
+
+
+def _totals(size: int, keys: list[np.ndarray], parts: int) -> pa.RecordBatch:
     key, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
-    return pa.RecordBatch.from_pydict({"key": pa.array(signed(key)), "size": pa.array(np.full(len(key), size), pa.int32()),
-                                       "times": pa.array(times, pa.int64())})
+    return pa.RecordBatch.from_pylist([_counts(size, part, key[at], times[at])
+                                       for part, at in dealt(key % np.uint64(parts), parts)], _COUNTS)
+
+
+def _summed(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of several counts, in ascending order, and their sums."""
+    keys = np.concatenate([np.cumsum(unpacked(steps)) for steps in counts["steps"].to_pylist()])
+    order = np.argsort(keys)
+    keys = keys[order]
+    start = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[start], np.add.reduceat(np.concatenate([unpacked(t) for t in counts["times"].to_pylist()])[order], start)
+
+
+def _add_up(counts: pa.Table) -> pa.Table:
+    return pa.Table.from_pylist([_counts(counts["size"][0].as_py(), counts["part"][0].as_py(), *_summed(counts))], _COUNTS)
+
+
+def _enough(least: int):
+    """Phrases that occur often enough in all."""
+    def enough(counts: pa.Table) -> pa.Table:
+        key, times = _summed(counts)
+        key, times = key[times >= least], times[times >= least]
+        return pa.table({"key": signed(key), "size": pa.repeat(counts["size"][0], len(key)), "times": times})
+    return enough
 
 
 def _name(longest: int, wanted: KeySet):
@@ -175,19 +208,20 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     found: list[DataFrame] = []
     frequent = [KeySet(np.zeros(BITS >> 6, np.uint64))]
 
-    def added(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("key", "size").agg(F.sum("times").alias("times"))
+    # Hashes are dealt evenly to parts, whose number grows with the texts, and exchanged as arrays.
+    parts = LEAST_PARTS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
 
     for step in range(longest * shards):
         last_step = {size: max(size, 1) * shards - 1 for size in range(longest + 1 if step else 2)}
         sizes = [size for size, last in last_step.items() if step <= last]
-        counts = stored(added(texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
-            _count(sizes, frequent[step], frequent[step - shards] if step >= shards else None),
-            "key long, size int, times long")), "phrase-counts", "size")
+        counts = stored(texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
+            _count(sizes, frequent[step], frequent[step - shards] if step >= shards else None, parts),
+            _COUNTS_DDL).groupBy("size", "part").applyInArrow(_add_up, _COUNTS_DDL), "phrase-counts", "size")
         frequent.append(frequent[step])
         for size in sizes:
             counted[size].append(counts.where(F.col("size") == size))
-            enough = added(reduce(DataFrame.union, counted[size])).where(F.col("times") >= least)
+            enough = (reduce(DataFrame.unionByName, counted[size]).groupBy("size", "part")
+                      .applyInArrow(_enough(least), "key long, size int, times long"))
             if step == last_step[size]:
                 enough = stored(enough, "frequent-keys")
                 found.append(enough)

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,11 @@ def test_any_number_of_shards_counts_alike(spark):
 def test_no_rows(spark):
     assert c.collocations(spark.createDataFrame([], DOCUMENTS)).collect() == []
     assert c.collocations(spark.createDataFrame([(1, None, None, None, None)], DOCUMENTS)).collect() == []
+
+
+def test_counts_of_equal_phrases_add_up():
+    keys = [np.array([7, 1 << 63, 7, 2], np.uint64), np.array([1 << 63, 9], np.uint64)]
+    rows = pa.Table.from_batches([c._totals(2, [k], 1) for k in keys])
+    key, times = c._summed(rows)
+    assert dict(zip(key.tolist(), times.tolist())) == {2: 1, 7: 2, 9: 1, 1 << 63: 2}
+    assert c._enough(2)(rows)["times"].to_pylist() == [2, 2]
